@@ -10,7 +10,6 @@ lines pre-aggregate map-side before any shuffle on a hot key.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from evident.functions.labels import NOT_IN_DATABASE, REPORTED, UNREPORTED
 from evident.functions.variants import chromosome_rank
+from evident import session
 from evident.operators import flatten, snapshot, summary, verdict
 
 VARIANT = ["build", "hgvs_id"]
@@ -26,21 +26,24 @@ SUMMARY_COLUMNS = [
 ]
 
 
-@dataclass
 class Evidence:
-    """Evidence derived from one set of records, as lazy DataFrames.
+    """Evidence derived from the current snapshot of ``records``, as DataFrames.
 
-    ``records`` are raw annotation_records; when ``keys`` is given only the
-    records of those (build, hgvs_id) keys are read.
+    With ``materialize`` the flattened rows, the verdicts and the per-variant
+    table are computed once (see :func:`evident.session.materialize`), so the
+    many outputs built on them plan and run from those tables.
     """
 
-    records: DataFrame
-    keys: DataFrame | None = None
+    def __init__(self, records: DataFrame, materialize: bool = False):
+        self.records = records
+        self._materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return session.materialize(df) if self._materialize else df
 
     @cached_property
     def current(self) -> DataFrame:
-        recs = self.records if self.keys is None else snapshot.restrict_to_keys(self.records, self.keys)
-        return snapshot.current_snapshot(recs)
+        return snapshot.current_snapshot(self.records)
 
     @cached_property
     def condition_rows(self) -> DataFrame:
@@ -49,11 +52,11 @@ class Evidence:
     @cached_property
     def rows(self) -> DataFrame:
         """flatten_evidence: distinct rows."""
-        return self.condition_rows.select(*flatten.EVIDENCE_COLUMNS).distinct()
+        return self._keep(self.condition_rows.select(*flatten.EVIDENCE_COLUMNS).distinct())
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        return verdict.variant_verdict(self.rows)
+        return self._keep(verdict.variant_verdict(self.rows))
 
     @cached_property
     def label_sets(self) -> DataFrame:
@@ -61,20 +64,20 @@ class Evidence:
 
     @cached_property
     def stats(self) -> DataFrame:
-        return summary.variant_stats(self.rows, self.verdicts)
+        return self._keep(summary.variant_stats(self.rows, self.verdicts))
 
     @cached_property
     def per_variant(self) -> DataFrame:
         """Per variant with evidence rows: status, verdict (fan-out), rule, labels."""
         joined = self.label_sets.join(self.verdicts, on=VARIANT, how="left")
         cs = F.coalesce(F.col("clinical_significance"), F.lit(UNREPORTED))
-        return joined.select(
+        return self._keep(joined.select(
             *VARIANT,
             F.lit(REPORTED).alias("status"),
             cs.alias("clinical_significance"),
             F.col("rule"),
             F.when(cs == UNREPORTED, F.array(F.lit(UNREPORTED))).otherwise(F.col("labels")).alias("labels"),
-        )
+        ))
 
 
 def annotated_summary(lines: DataFrame, evidence: Evidence, extra_columns=()) -> DataFrame:

@@ -40,8 +40,13 @@ def check_required_columns(calls: DataFrame) -> None:
 
 
 def distinct_lines(calls: DataFrame) -> DataFrame:
-    """One row per (study_id, line_no); such rows are copies of each other."""
-    return calls.dropDuplicates(["study_id", "line_no"])
+    """One row per (study_id, line_no).
+
+    Rows sharing (study_id, line_no) are exact copies, so a whole-row
+    ``distinct`` (hash aggregate, deduplicated map-side) is the same as
+    keeping one per key.
+    """
+    return calls.distinct()
 
 
 def input_lines(calls: DataFrame, registry: DataFrame) -> DataFrame:

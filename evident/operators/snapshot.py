@@ -31,15 +31,6 @@ def current_snapshot(records: DataFrame) -> DataFrame:
     )
 
 
-def restrict_to_keys(records: DataFrame, keys: DataFrame) -> DataFrame:
-    """Records whose (hgvs_id, build) occurs in ``keys`` (a semi join).
-
-    Used to read only the evidence a set of input variants needs; both sides
-    are shuffled by the key the current-record aggregate then reuses.
-    """
-    return records.join(keys.select(*KEY).distinct(), on=KEY, how="left_semi")
-
-
 def rcv_shape(payload_map) -> F.Column:
     """Submission shape of a payload parsed as ``map<string,string>``."""
     rcv = payload_map.getItem("rcv")

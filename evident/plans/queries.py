@@ -1,9 +1,9 @@
 """Named queries over a data folder holding the four input tables.
 
-Every function takes ``(spark, data_dir)`` and returns a lazy DataFrame over
-the whole tables.  Queries about evidence alone read the whole current
-snapshot; queries about studies read only the evidence of the variants the
-studies carry (a semi join before the current-record aggregate).
+Every function takes ``(spark, data_dir)`` and returns a DataFrame over the
+whole tables.  The layers every query shares (clean lines, flattened
+evidence, verdicts, annotated summary) are materialized once per session and
+data folder, the way the annotation job writes them for the exploration.
 """
 
 from __future__ import annotations
@@ -26,35 +26,39 @@ from evident.operators import (
 )
 from evident.functions.variants import chromosome_rank as chromosome_rank_of
 from evident.operators.annotate import Evidence
+from evident import session
 from evident.sources.tables import InputTables
 
 VARIANT = ["build", "hgvs_id"]
 
 
 class Workspace:
-    """Input tables of one data folder and the shared derived DataFrames."""
+    """Input tables of one data folder and the shared derived DataFrames.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``materialize`` the clean lines, the evidence layers and the
+    annotated summary are computed once and reused by every query.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = False):
         self.spark = spark
         self.tables = InputTables.load(spark, data_dir)
+        self._materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return session.materialize(df) if self._materialize else df
 
     @cached_property
     def lines(self) -> DataFrame:
-        return inputs.input_lines(self.tables.variant_calls, self.tables.study_registry)
+        return self._keep(inputs.input_lines(self.tables.variant_calls, self.tables.study_registry))
 
     @cached_property
     def evidence(self) -> Evidence:
         """Evidence of the whole current snapshot."""
-        return Evidence(self.tables.annotation_records)
-
-    @cached_property
-    def study_evidence(self) -> Evidence:
-        """Evidence of the variants the input lines carry."""
-        return Evidence(self.tables.annotation_records, keys=inputs.lookup_keys(self.lines))
+        return Evidence(self.tables.annotation_records, materialize=self._materialize)
 
     @cached_property
     def annotated(self) -> DataFrame:
-        return annotate.annotated_summary(self.lines, self.study_evidence)
+        return self._keep(annotate.annotated_summary(self.lines, self.evidence))
 
     @cached_property
     def dimension(self) -> DataFrame:
@@ -62,141 +66,152 @@ class Workspace:
 
     @cached_property
     def gene_counts(self) -> DataFrame:
-        return explore.counts_by_gene(self.annotated, self.study_evidence, self.dimension)
+        return explore.counts_by_gene(self.annotated, self.evidence, self.dimension)
 
     @cached_property
     def condition_counts(self) -> DataFrame:
-        return explore.counts_by_condition(self.annotated, self.study_evidence, self.dimension)
+        return explore.counts_by_condition(self.annotated, self.evidence, self.dimension)
+
+
+_WORKSPACES: dict[tuple[str, str], Workspace] = {}
+
+
+def workspace(spark: SparkSession, data_dir: str) -> Workspace:
+    """The session's materialized workspace for ``data_dir`` (built on first use)."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _WORKSPACES:
+        _WORKSPACES[key] = Workspace(spark, data_dir, materialize=True)
+    return _WORKSPACES[key]
 
 
 # -- inputs -----------------------------------------------------------------------
 
 def study_file_format(spark, data_dir):
-    return inputs.study_file_format(Workspace(spark, data_dir).tables.study_registry)
+    return inputs.study_file_format(workspace(spark, data_dir).tables.study_registry)
 
 
 def input_column_projection(spark, data_dir):
-    return inputs.input_column_projection(Workspace(spark, data_dir).tables.study_registry)
+    return inputs.input_column_projection(workspace(spark, data_dir).tables.study_registry)
 
 
 def chromosome_rank(spark, data_dir):
-    return inputs.chromosome_ranks(Workspace(spark, data_dir).tables.variant_calls)
+    return inputs.chromosome_ranks(workspace(spark, data_dir).tables.variant_calls)
 
 
 def variant_id_build(spark, data_dir):
-    return inputs.variant_id_build(Workspace(spark, data_dir).lines)
+    return inputs.variant_id_build(workspace(spark, data_dir).lines)
 
 
 def invalid_call_rows(spark, data_dir):
-    return inputs.invalid_call_rows(Workspace(spark, data_dir).lines)
+    return inputs.invalid_call_rows(workspace(spark, data_dir).lines)
 
 
 def clean_input_lines(spark, data_dir):
-    return Workspace(spark, data_dir).lines
+    return workspace(spark, data_dir).lines
 
 
 def lookup_found(spark, data_dir):
-    ws = Workspace(spark, data_dir)
+    ws = workspace(spark, data_dir)
     return inputs.lookup_found(ws.lines, ws.tables.annotation_records)
 
 
 def lookup_not_found(spark, data_dir):
-    ws = Workspace(spark, data_dir)
+    ws = workspace(spark, data_dir)
     return inputs.lookup_not_found(ws.lines, ws.tables.annotation_records)
 
 
 # -- snapshot ---------------------------------------------------------------------
 
 def current_snapshot(spark, data_dir):
-    return Workspace(spark, data_dir).evidence.current
+    return workspace(spark, data_dir).evidence.current
 
 
 def snapshot_validation(spark, data_dir):
-    return snapshot.snapshot_validation(Workspace(spark, data_dir).evidence.current)
+    return snapshot.snapshot_validation(workspace(spark, data_dir).evidence.current)
 
 
 def snapshot_release_stats(spark, data_dir):
-    return snapshot.snapshot_release_stats(Workspace(spark, data_dir).tables.annotation_records)
+    return snapshot.snapshot_release_stats(workspace(spark, data_dir).tables.annotation_records)
 
 
 # -- evidence -----------------------------------------------------------------------
 
 def flatten_evidence(spark, data_dir):
-    return Workspace(spark, data_dir).evidence.rows
+    return workspace(spark, data_dir).evidence.rows
 
 
 def split_label_lists(spark, data_dir):
-    return flatten.split_label_lists(Workspace(spark, data_dir).evidence.current)
+    return flatten.split_label_lists(workspace(spark, data_dir).evidence.current)
 
 
 def condition_identifiers(spark, data_dir):
-    return flatten.condition_identifiers(Workspace(spark, data_dir).evidence.current)
+    return flatten.condition_identifiers(workspace(spark, data_dir).evidence.current)
 
 
 def gene_symbol_per_variant(spark, data_dir):
-    return flatten.gene_symbol_per_variant(Workspace(spark, data_dir).evidence.current)
+    return flatten.gene_symbol_per_variant(workspace(spark, data_dir).evidence.current)
 
 
 def rcv_condition_names(spark, data_dir):
-    return summary.rcv_condition_names(Workspace(spark, data_dir).evidence.rows)
+    return summary.rcv_condition_names(workspace(spark, data_dir).evidence.rows)
 
 
 def submitters_as_text(spark, data_dir):
-    return summary.submitters_as_text(Workspace(spark, data_dir).evidence.rows)
+    return summary.submitters_as_text(workspace(spark, data_dir).evidence.rows)
 
 
 def label_set_per_variant(spark, data_dir):
-    return Workspace(spark, data_dir).evidence.label_sets
+    return workspace(spark, data_dir).evidence.label_sets
 
 
 def variant_history(spark, data_dir):
-    return summary.variant_history(Workspace(spark, data_dir).evidence.rows)
+    return summary.variant_history(workspace(spark, data_dir).evidence.rows)
 
 
 def variant_collapse(spark, data_dir):
-    ev = Workspace(spark, data_dir).evidence
+    ev = workspace(spark, data_dir).evidence
     return summary.variant_collapse(ev.rows, ev.condition_rows)
 
 
 def variant_stats(spark, data_dir):
-    return Workspace(spark, data_dir).evidence.stats
+    return workspace(spark, data_dir).evidence.stats
 
 
 def flag_duplicated_condition(spark, data_dir):
-    return summary.flag_duplicated_condition(Workspace(spark, data_dir).evidence.rows)
+    return summary.flag_duplicated_condition(workspace(spark, data_dir).evidence.rows)
 
 
 def flag_conflicting_condition(spark, data_dir):
-    return summary.flag_conflicting_condition(Workspace(spark, data_dir).evidence.rows)
+    return summary.flag_conflicting_condition(workspace(spark, data_dir).evidence.rows)
 
 
 def variant_verdict(spark, data_dir):
-    return Workspace(spark, data_dir).evidence.verdicts
+    return workspace(spark, data_dir).evidence.verdicts
 
 
 def pathogenic_family_verdict(spark, data_dir):
-    return verdict.pathogenic_family_verdict(Workspace(spark, data_dir).evidence.rows)
+    return verdict.pathogenic_family_verdict(workspace(spark, data_dir).evidence.rows)
 
 
 def benign_family_verdict(spark, data_dir):
-    return verdict.benign_family_verdict(Workspace(spark, data_dir).evidence.rows)
+    return verdict.benign_family_verdict(workspace(spark, data_dir).evidence.rows)
 
 
 def verdict_by_rule(spark, data_dir):
-    return verdict.verdict_by_rule(Workspace(spark, data_dir).evidence.verdicts)
+    return verdict.verdict_by_rule(workspace(spark, data_dir).evidence.verdicts)
 
 
 def conflict_split(spark, data_dir):
-    ev = Workspace(spark, data_dir).evidence
+    ev = workspace(spark, data_dir).evidence
     return verdict.conflict_split(ev.verdicts, ev.rows)
 
 
 def display_labels(spark, data_dir):
-    return explore.display_labels(Workspace(spark, data_dir).evidence)
+    return explore.display_labels(workspace(spark, data_dir).evidence)
 
 
 def ranked_label_set(spark, data_dir):
-    ws = Workspace(spark, data_dir)
+    ws = workspace(spark, data_dir)
     return rank_labels(ws.evidence.label_sets, ws.dimension)
 
 
@@ -218,14 +233,14 @@ def rank_labels(label_sets: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def review_status_distribution(spark, data_dir):
-    rows = Workspace(spark, data_dir).evidence.rows.select(*VARIANT, "accession", "review_status").distinct()
+    rows = workspace(spark, data_dir).evidence.rows.select(*VARIANT, "accession", "review_status").distinct()
     return rows.groupBy("build", "review_status").agg(
         F.count("accession").alias("n_submissions"), F.count_distinct("hgvs_id").alias("n_variants")
     )
 
 
 def condition_gene_pairs(spark, data_dir):
-    rows = Workspace(spark, data_dir).evidence.rows.where(
+    rows = workspace(spark, data_dir).evidence.rows.where(
         F.col("condition").isNotNull() & F.col("gene_symbol").isNotNull()
         & ~F.col("condition").isin("not provided", "not specified")
     )
@@ -241,7 +256,7 @@ def condition_gene_pairs(spark, data_dir):
 
 
 def conflicts_by_gene(spark, data_dir):
-    ev = Workspace(spark, data_dir).evidence
+    ev = workspace(spark, data_dir).evidence
     genes = ev.rows.where(F.col("gene_symbol").isNotNull()).select(*VARIANT, "gene_symbol").distinct()
     conf = summary.flag_conflicting_condition(ev.rows).select(*VARIANT, "condition").withColumn("kind", F.lit("c"))
     dup = summary.flag_duplicated_condition(ev.rows).select(*VARIANT, "condition").withColumn("kind", F.lit("d"))
@@ -254,7 +269,7 @@ def conflicts_by_gene(spark, data_dir):
 
 
 def pathogenic_share_by_gene(spark, data_dir):
-    ev = Workspace(spark, data_dir).evidence
+    ev = workspace(spark, data_dir).evidence
     genes = ev.rows.where(F.col("gene_symbol").isNotNull()).select(*VARIANT, "gene_symbol").distinct()
     rows = genes.join(ev.stats.select(*VARIANT, "patho_any", "patho_all"), on=VARIANT)
     return rows.groupBy("build", "gene_symbol").agg(
@@ -265,58 +280,58 @@ def pathogenic_share_by_gene(spark, data_dir):
 
 
 def approx_variants_by_condition(spark, data_dir):
-    return approx.approx_variants_by(Workspace(spark, data_dir).evidence.rows, "condition")
+    return approx.approx_variants_by(workspace(spark, data_dir).evidence.rows, "condition")
 
 
 def approx_variants_by_gene(spark, data_dir):
-    return approx.approx_variants_by(Workspace(spark, data_dir).evidence.rows, "gene_symbol")
+    return approx.approx_variants_by(workspace(spark, data_dir).evidence.rows, "gene_symbol")
 
 
 def approx_top_conditions(spark, data_dir):
-    return approx.approx_top_conditions(Workspace(spark, data_dir).evidence.rows)
+    return approx.approx_top_conditions(workspace(spark, data_dir).evidence.rows)
 
 
 def approx_distinct_variants_per_study(spark, data_dir):
-    return approx.approx_distinct_variants_per_study(Workspace(spark, data_dir).lines)
+    return approx.approx_distinct_variants_per_study(workspace(spark, data_dir).lines)
 
 
 # -- annotation of studies ---------------------------------------------------------------
 
 def annotated_summary(spark, data_dir):
-    return Workspace(spark, data_dir).annotated
+    return workspace(spark, data_dir).annotated
 
 
 def annotated_evidence(spark, data_dir):
-    ws = Workspace(spark, data_dir)
-    return annotate.annotated_evidence(ws.study_evidence, inputs.lookup_found(ws.lines, ws.tables.annotation_records))
+    ws = workspace(spark, data_dir)
+    return annotate.annotated_evidence(ws.evidence, inputs.lookup_found(ws.lines, ws.tables.annotation_records))
 
 
 def unreported_variants(spark, data_dir):
-    ws = Workspace(spark, data_dir)
-    return annotate.unreported_variants(ws.annotated, ws.study_evidence, ws.tables.annotation_records)
+    ws = workspace(spark, data_dir)
+    return annotate.unreported_variants(ws.annotated, ws.evidence, ws.tables.annotation_records)
 
 
 def shared_variants_across_studies(spark, data_dir):
-    ws = Workspace(spark, data_dir)
-    return annotate.shared_variants_across_studies(ws.lines, ws.study_evidence)
+    ws = workspace(spark, data_dir)
+    return annotate.shared_variants_across_studies(ws.lines, ws.evidence)
 
 
 def counts_by_study_label(spark, data_dir):
-    return annotate.counts_by_study_label(Workspace(spark, data_dir).annotated)
+    return annotate.counts_by_study_label(workspace(spark, data_dir).annotated)
 
 
 def strongest_hits_with_verdict(spark, data_dir):
-    ws = Workspace(spark, data_dir)
+    ws = workspace(spark, data_dir)
     return annotate.strongest_hits(ws.lines, ws.annotated)
 
 
 def p_value_quantiles_by_verdict(spark, data_dir):
-    ws = Workspace(spark, data_dir)
+    ws = workspace(spark, data_dir)
     return annotate.p_value_quantiles(ws.lines, ws.annotated)
 
 
 def genome_ordered_summary(spark, data_dir):
-    ws = Workspace(spark, data_dir)
+    ws = workspace(spark, data_dir)
     ids = annotate.genome_ordered_ids(ws.lines)
     order = [F.col("chrom_rank").asc(), F.col("pos").asc(), F.col("hgvs_id").asc()]
     return ordering.position_within_groups(ids, ["study_id"], order, name="order_index").select(
@@ -326,7 +341,7 @@ def genome_ordered_summary(spark, data_dir):
 
 def verdicts_by_chromosome(spark, data_dir):
     """Distinct annotated variants per chromosome rank and verdict, over all studies."""
-    ws = Workspace(spark, data_dir)
+    ws = workspace(spark, data_dir)
     ranks = (
         ws.lines.where(F.col("hgvs_id").isNotNull())
         .groupBy(*VARIANT).agg(F.min(chromosome_rank_of(F.col("chrom"))).alias("chrom_rank"))
@@ -344,61 +359,61 @@ def verdicts_by_chromosome(spark, data_dir):
 # -- exploration ---------------------------------------------------------------------------
 
 def alias_dimension(spark, data_dir):
-    return Workspace(spark, data_dir).dimension
+    return workspace(spark, data_dir).dimension
 
 
 def dataset_summary(spark, data_dir):
-    ws = Workspace(spark, data_dir)
-    return explore.dataset_summary(ws.annotated, ws.study_evidence)
+    ws = workspace(spark, data_dir)
+    return explore.dataset_summary(ws.annotated, ws.evidence)
 
 
 def pathogenic_variants(spark, data_dir):
-    ws = Workspace(spark, data_dir)
-    return explore.pathogenic_variants(ws.annotated, ws.study_evidence)
+    ws = workspace(spark, data_dir)
+    return explore.pathogenic_variants(ws.annotated, ws.evidence)
 
 
 def pathogenic_details(spark, data_dir):
-    ws = Workspace(spark, data_dir)
-    return explore.pathogenic_details(ws.annotated, ws.study_evidence)
+    ws = workspace(spark, data_dir)
+    return explore.pathogenic_details(ws.annotated, ws.evidence)
 
 
 def counts_by_variant_label(spark, data_dir):
-    ws = Workspace(spark, data_dir)
-    return explore.counts_by_variant_label(ws.annotated, ws.study_evidence, ws.dimension)
+    ws = workspace(spark, data_dir)
+    return explore.counts_by_variant_label(ws.annotated, ws.evidence, ws.dimension)
 
 
 def counts_by_rcv_label(spark, data_dir):
-    ws = Workspace(spark, data_dir)
-    return explore.counts_by_rcv_label(ws.annotated, ws.study_evidence, ws.dimension)
+    ws = workspace(spark, data_dir)
+    return explore.counts_by_rcv_label(ws.annotated, ws.evidence, ws.dimension)
 
 
 def counts_by_gene(spark, data_dir):
-    return Workspace(spark, data_dir).gene_counts
+    return workspace(spark, data_dir).gene_counts
 
 
 def counts_by_condition(spark, data_dir):
-    return Workspace(spark, data_dir).condition_counts
+    return workspace(spark, data_dir).condition_counts
 
 
 def top_genes(spark, data_dir):
-    return explore.top_genes(Workspace(spark, data_dir).gene_counts)
+    return explore.top_genes(workspace(spark, data_dir).gene_counts)
 
 
 def top_conditions(spark, data_dir):
-    return explore.top_conditions(Workspace(spark, data_dir).condition_counts)
+    return explore.top_conditions(workspace(spark, data_dir).condition_counts)
 
 
 def top_gene_categories(spark, data_dir):
-    ws = Workspace(spark, data_dir)
+    ws = workspace(spark, data_dir)
     return explore.top_gene_categories(ws.gene_counts, explore.top_genes(ws.gene_counts))
 
 
 def label_shares(spark, data_dir):
-    ws = Workspace(spark, data_dir)
-    counts = explore.counts_by_variant_label(ws.annotated, ws.study_evidence, ws.dimension)
+    ws = workspace(spark, data_dir)
+    counts = explore.counts_by_variant_label(ws.annotated, ws.evidence, ws.dimension)
     return explore.label_shares(counts, ws.dimension)
 
 
 def pinned_condition_order(spark, data_dir):
-    return explore.pinned_condition_order(Workspace(spark, data_dir).condition_counts)
+    return explore.pinned_condition_order(workspace(spark, data_dir).condition_counts)
 

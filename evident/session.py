@@ -57,3 +57,18 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name for one run of a job under :func:`output_root`."""
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage for the plans that reuse it.
+
+    With a shared checkpoint folder the rows are written there (reliable
+    checkpoint: a lost executor costs no recomputation and later plans start
+    from the written table).  Without one the rows are persisted in memory
+    and on local disk, keeping the lineage for recomputation.
+    """
+    from pyspark import StorageLevel
+
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
