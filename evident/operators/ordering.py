@@ -3,8 +3,9 @@
 ``row_number()`` over ``partitionBy(group)`` sorts every row of a group in a
 single task, which does not hold when one study carries a third of all rows.
 Instead the rows are range-partitioned and sorted globally, tagged with
-their partition and a per-partition running id, and checkpointed (so the ids
-are stable if an executor is lost and the stage re-runs).  A small table of
+their partition and a per-partition running id, and materialized (a reliable
+checkpoint when the cluster names a checkpoint folder, so the ids stay fixed
+if an executor is lost and a stage re-runs).  A small table of
 (group, partition) row counts, at most one row per partition boundary and
 group, gives each partition's offset within its group.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from evident.session import require_checkpoint_dir
+from evident.session import materialize
 
 
 def position_within_groups(df: DataFrame, groups: list[str], order: list[Column], name: str = "position") -> DataFrame:
@@ -23,13 +24,11 @@ def position_within_groups(df: DataFrame, groups: list[str], order: list[Column]
     ``order`` must make rows unique within a group, so positions are dense
     and deterministic.
     """
-    require_checkpoint_dir(df.sparkSession)
     sort_keys = [F.col(g).asc() for g in groups] + list(order)
-    tagged = (
+    tagged = materialize(
         df.orderBy(*sort_keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_rid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
