@@ -52,8 +52,13 @@ def distinct_lines(calls: DataFrame) -> DataFrame:
 def input_lines(calls: DataFrame, registry: DataFrame) -> DataFrame:
     """Clean input lines with build and variant id (unregistered studies dropped)."""
     check_required_columns(calls)
-    lines = distinct_lines(calls).join(registry.select("study_id", "build"), on="study_id", how="inner")
-    return lines.withColumn(
+    return with_build_and_id(distinct_lines(calls), registry)
+
+
+def with_build_and_id(lines: DataFrame, registry: DataFrame) -> DataFrame:
+    """Lines of registered studies with their study's build and the variant id."""
+    joined = lines.join(registry.select("study_id", "build"), on="study_id", how="inner")
+    return joined.withColumn(
         "hgvs_id", hgvs_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt"))
     ).select(*LINE_COLUMNS)
 

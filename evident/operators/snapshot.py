@@ -13,10 +13,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from evident.session import require_checkpoint_dir
+from evident.sources.sinks import read_if_exists, write_partitioned
 
 KEY = ["hgvs_id", "build"]
 SNAPSHOT_COLUMNS = ["hgvs_id", "build", "release_date", "ingested_at", "payload"]
 
+# Storage buckets of the snapshot table per build; a merge rewrites only the
+# buckets its batch touches.
+SNAPSHOT_BUCKETS = 64
+SNAPSHOT_TABLE_SCHEMA = T.StructType([
+    T.StructField("hgvs_id", T.StringType()),
+    T.StructField("release_date", T.DateType()),
+    T.StructField("ingested_at", T.TimestampType()),
+    T.StructField("payload", T.StringType()),
+    T.StructField("build", T.StringType()),
+    T.StructField("bucket", T.IntegerType()),
+])
+
 # A record ingested more than this many days after its release is late.
 LATE_INGEST_DAYS = 30
 
@@ -31,6 +47,30 @@ def current_snapshot(records: DataFrame) -> DataFrame:
     )
 
 
+def two_latest_releases(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(previous, latest) record of every key with two or more releases.
+
+    Within a release the record is chosen as in :func:`current_snapshot`.
+    The per-key list holds one entry per release of that key (a handful),
+    so collecting it is bounded; one aggregate replaces a self-join.
+    """
+    per_release = records.groupBy(*KEY, "release_date").agg(
+        F.max(F.struct("ingested_at", "payload")).alias("r")
+    )
+    entry = F.struct("release_date", F.col("r.ingested_at").alias("ingested_at"), F.col("r.payload").alias("payload"))
+    top = (
+        per_release.groupBy(*KEY)
+        .agg(F.slice(F.sort_array(F.collect_list(entry), asc=False), 1, 2).alias("t"))
+        .where(F.size("t") == 2)
+    )
+    def pick(i: int) -> DataFrame:
+        return top.select(*KEY, F.col("t")[i].alias("e")).select(
+            "hgvs_id", "build", "e.release_date", "e.ingested_at", "e.payload"
+        )
+
+    return pick(1), pick(0)
+
+
 def rcv_shape(payload_map) -> F.Column:
     """Submission shape of a payload parsed as ``map<string,string>``."""
     rcv = payload_map.getItem("rcv")
@@ -105,6 +145,45 @@ def snapshot_release_stats(records: DataFrame) -> DataFrame:
     )
 
 
+def bucket_of(hgvs_id: F.Column, buckets: int) -> F.Column:
+    """Storage bucket of a variant id in the snapshot table."""
+    return F.pmod(F.xxhash64(hgvs_id), F.lit(buckets)).cast("int")
+
+
+def merge_into_snapshot_table(spark, batch: DataFrame, path: str, buckets: int = SNAPSHOT_BUCKETS) -> None:
+    """Merge a batch of evidence rows into the current-snapshot table at ``path``.
+
+    The table is partitioned by (build, bucket of hgvs_id).  Only the
+    partitions the batch touches are read, merged with
+    :func:`merge_snapshot` and replaced (dynamic partition overwrite); the
+    rest of the table is not rewritten.  The merged rows are checkpointed to
+    the shared checkpoint folder before the overwrite, so the write never
+    reads the files it replaces.  Merging the same batch again, or re-running
+    a merge that stopped half way, gives the same table.
+    """
+    require_checkpoint_dir(spark)
+    batch = batch.select(*SNAPSHOT_COLUMNS).withColumn("bucket", bucket_of(F.col("hgvs_id"), buckets))
+    existing = read_if_exists(spark, path, SNAPSHOT_TABLE_SCHEMA)
+    if existing is None:
+        merged = current_snapshot(batch)
+    else:
+        # One row per (build, bucket): bounded by builds x buckets.
+        touched: dict[str, list[int]] = {}
+        for r in batch.select("build", "bucket").distinct().collect():
+            touched.setdefault(r["build"], []).append(r["bucket"])
+        cond = F.lit(False)
+        for build, bucket_ids in touched.items():
+            cond = cond | ((F.col("build") == F.lit(build)) & F.col("bucket").isin(*bucket_ids))
+        merged = merge_snapshot(existing.where(cond), batch)
+    merged = merged.withColumn("bucket", bucket_of(F.col("hgvs_id"), buckets)).checkpoint(eager=True)
+    write_partitioned(merged, path, ["build", "bucket"])
+
+
+def read_snapshot_table(spark, path: str) -> DataFrame:
+    """The current-snapshot table written by :func:`merge_into_snapshot_table`."""
+    return spark.read.schema(SNAPSHOT_TABLE_SCHEMA).parquet(path).select(*SNAPSHOT_COLUMNS)
+
+
 def merge_snapshot(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Current snapshot of ``existing`` plus a new ``batch`` of records.
 

@@ -8,9 +8,7 @@ data folder, the way the annotation job writes them for the exploration.
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evident.operators import (
@@ -24,66 +22,15 @@ from evident.operators import (
     summary,
     verdict,
 )
+from evident.functions.labels import UNREPORTED
 from evident.functions.variants import chromosome_rank as chromosome_rank_of
-from evident.operators.annotate import Evidence
 from evident import session
-from evident.sources.tables import InputTables
+from evident.plans import jobs
+from evident.plans.workspace import workspace
 
 VARIANT = ["build", "hgvs_id"]
 
 
-class Workspace:
-    """Input tables of one data folder and the shared derived DataFrames.
-
-    With ``materialize`` the clean lines, the evidence layers and the
-    annotated summary are computed once and reused by every query.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = False):
-        self.spark = spark
-        self.tables = InputTables.load(spark, data_dir)
-        self._materialize = materialize
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return session.materialize(df) if self._materialize else df
-
-    @cached_property
-    def lines(self) -> DataFrame:
-        return self._keep(inputs.input_lines(self.tables.variant_calls, self.tables.study_registry))
-
-    @cached_property
-    def evidence(self) -> Evidence:
-        """Evidence of the whole current snapshot."""
-        return Evidence(self.tables.annotation_records, materialize=self._materialize)
-
-    @cached_property
-    def annotated(self) -> DataFrame:
-        return self._keep(annotate.annotated_summary(self.lines, self.evidence))
-
-    @cached_property
-    def dimension(self) -> DataFrame:
-        return explore.alias_dimension(self.tables.significance_categories)
-
-    @cached_property
-    def gene_counts(self) -> DataFrame:
-        return explore.counts_by_gene(self.annotated, self.evidence, self.dimension)
-
-    @cached_property
-    def condition_counts(self) -> DataFrame:
-        return explore.counts_by_condition(self.annotated, self.evidence, self.dimension)
-
-
-_WORKSPACES: dict[tuple[str, str], Workspace] = {}
-
-
-def workspace(spark: SparkSession, data_dir: str) -> Workspace:
-    """The session's materialized workspace for ``data_dir`` (built on first use)."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _WORKSPACES:
-        _WORKSPACES[key] = Workspace(spark, data_dir, materialize=True)
-    return _WORKSPACES[key]
-
-
 # -- inputs -----------------------------------------------------------------------
 
 def study_file_format(spark, data_dir):
@@ -110,6 +57,11 @@ def clean_input_lines(spark, data_dir):
     return workspace(spark, data_dir).lines
 
 
+def load_variant_calls(spark, data_dir):
+    """Clean input table written by the loading job (and read back)."""
+    return jobs.load_variant_calls(workspace(spark, data_dir), session.new_run_dir(spark, "load-variant-calls"))
+
+
 def lookup_found(spark, data_dir):
     ws = workspace(spark, data_dir)
     return inputs.lookup_found(ws.lines, ws.tables.annotation_records)
@@ -130,6 +82,15 @@ def snapshot_validation(spark, data_dir):
     return snapshot.snapshot_validation(workspace(spark, data_dir).evidence.current)
 
 
+def verdict_changes_between_releases(spark, data_dir):
+    return workspace(spark, data_dir).release_changes
+
+
+def studies_affected_by_release(spark, data_dir):
+    ws = workspace(spark, data_dir)
+    return jobs.studies_affected_by_release(ws.lines, ws.release_changes)
+
+
 def snapshot_release_stats(spark, data_dir):
     return snapshot.snapshot_release_stats(workspace(spark, data_dir).tables.annotation_records)
 
@@ -301,6 +262,25 @@ def annotated_summary(spark, data_dir):
     return workspace(spark, data_dir).annotated
 
 
+def annotate_studies(spark, data_dir):
+    """Variant summary of every study, as written by the annotation job."""
+    return jobs.annotate_studies(workspace(spark, data_dir), session.new_run_dir(spark, "annotate-studies"))
+
+
+def annotate_study(spark, data_dir):
+    """Every study's summary with the pass-through columns it requested."""
+    return jobs.study_annotations(workspace(spark, data_dir))
+
+
+def run_manifest(spark, data_dir):
+    ws = workspace(spark, data_dir)
+    return jobs.run_manifest(ws.lines, ws.tables.study_registry, ws.evidence)
+
+
+def summary_as_text(spark, data_dir):
+    return jobs.summary_as_text(workspace(spark, data_dir).annotated)
+
+
 def annotated_evidence(spark, data_dir):
     ws = workspace(spark, data_dir)
     return annotate.annotated_evidence(ws.evidence, inputs.lookup_found(ws.lines, ws.tables.annotation_records))
@@ -340,19 +320,25 @@ def genome_ordered_summary(spark, data_dir):
 
 
 def verdicts_by_chromosome(spark, data_dir):
-    """Distinct annotated variants per chromosome rank and verdict, over all studies."""
+    """Distinct annotated variants per build, chromosome rank and verdict, over all studies.
+
+    The rank comes from each line's own chromosome spelling; distinct
+    (variant, rank) pairs are formed from the lines first (map-side), then
+    joined once to the per-variant verdicts.
+    """
     ws = workspace(spark, data_dir)
     ranks = (
         ws.lines.where(F.col("hgvs_id").isNotNull())
-        .groupBy(*VARIANT).agg(F.min(chromosome_rank_of(F.col("chrom"))).alias("chrom_rank"))
+        .select(*VARIANT, chromosome_rank_of(F.col("chrom")).alias("chrom_rank"))
+        .distinct()
     )
-    rows = (
-        ws.annotated.where(F.col("hgvs_id").isNotNull())
-        .select(*VARIANT, "clinical_significance").distinct()
-        .join(ranks, on=VARIANT)
+    verdicts = ws.evidence.per_variant.select(*VARIANT, "clinical_significance")
+    rows = ranks.join(verdicts, on=VARIANT, how="left").select(
+        "build", "hgvs_id", "chrom_rank",
+        F.coalesce(F.col("clinical_significance"), F.lit(UNREPORTED)).alias("clinical_significance"),
     )
-    return rows.groupBy("chrom_rank", "clinical_significance").agg(
-        F.count(F.lit(1)).alias("n_variants")
+    return rows.groupBy("build", "chrom_rank", "clinical_significance").agg(
+        F.count_distinct("hgvs_id").alias("n_variants")
     )
 
 
@@ -362,6 +348,15 @@ def alias_dimension(spark, data_dir):
     return workspace(spark, data_dir).dimension
 
 
+def explore_annotations(spark, data_dir):
+    """Data summary of every study, after the exploration job wrote its tables."""
+    return jobs.explore_annotations(workspace(spark, data_dir), session.new_run_dir(spark, "explore-annotations"))
+
+
+def exploration_table_manifest(spark, data_dir):
+    return jobs.exploration_table_manifest(workspace(spark, data_dir))
+
+
 def dataset_summary(spark, data_dir):
     ws = workspace(spark, data_dir)
     return explore.dataset_summary(ws.annotated, ws.evidence)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # scratch folder serves as the checkpoint folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="evident-checkpoints-"))
+        return sc.getCheckpointDir()
     return None
 
 
