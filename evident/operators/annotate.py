@@ -39,7 +39,8 @@ class Evidence:
         self._materialize = materialize
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return session.materialize(df) if self._materialize else df
+        """Materialize a per-variant table, keeping its partitioning by variant."""
+        return session.materialize(df, keep_partitioning=True) if self._materialize else df
 
     @cached_property
     def current(self) -> DataFrame:
@@ -51,8 +52,17 @@ class Evidence:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """flatten_evidence: distinct rows."""
-        return self._keep(self.condition_rows.select(*flatten.EVIDENCE_COLUMNS).distinct())
+        """flatten_evidence: distinct rows, hash-partitioned by variant.
+
+        The explicit partitioning by (build, hgvs_id) with the session's
+        shuffle partition count is kept by the materialized table, so every
+        per-variant aggregate and join built on it (verdicts, statistics,
+        label sets, flags) runs without another shuffle of the evidence.
+        One variant has at most a few hundred rows, so the key is not skewed.
+        """
+        n = int(self.records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = self.condition_rows.select(*flatten.EVIDENCE_COLUMNS).repartition(n, *VARIANT)
+        return self._keep(rows.distinct())
 
     @cached_property
     def verdicts(self) -> DataFrame:

@@ -178,6 +178,22 @@ def wide_counts(counts: DataFrame, group: str, categories: list[str]) -> DataFra
     )
 
 
+def category_order(categories: DataFrame) -> list[str]:
+    """Category labels in display order (the dimension is a fixed, small list)."""
+    rows = (
+        categories.select(F.trim("label").alias("label"), F.trim("sort_order").cast("int").alias("o"))
+        .distinct().orderBy("o", "label").collect()
+    )
+    return [r["label"] for r in rows]
+
+
+def count_matrix(counts: DataFrame, group: str, categories: list[str]) -> DataFrame:
+    """Wide count table ordered by study, total descending, then group name."""
+    return wide_counts(counts, group, categories).orderBy(
+        F.col("study_id").asc(), F.col("Total").desc(), F.col(group).asc()
+    )
+
+
 # -- chart tables ---------------------------------------------------------------
 
 def _top(counts: DataFrame, group: str, exclude=()) -> DataFrame:

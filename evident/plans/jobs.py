@@ -257,10 +257,15 @@ def exploration_tables(ws: Workspace, all_conditions: bool = False) -> dict[str,
 def explore_annotations(ws: Workspace, out_dir: str, skip: tuple[str, ...] = ()) -> DataFrame:
     """Write the exploration tables as tab-separated files per study.
 
-    Tables named in ``skip`` are not written.  Empty evidence gives empty
+    Gene and condition counts are written wide: one column per category in
+    display order, then Total, rows by total descending then name.  Tables
+    named in ``skip`` are not written.  Empty evidence gives empty
     typed tables, never an error.  Returns the data summary of every study.
     """
     tables = exploration_tables(ws)
+    categories = explore.category_order(ws.tables.significance_categories)
+    tables["gene_counts"] = explore.count_matrix(ws.gene_counts, "gene", categories)
+    tables["condition_counts"] = explore.count_matrix(ws.condition_counts, "condition", categories)
     for name in EXPLORATION_TABLES:
         if name in skip:
             continue

@@ -390,6 +390,20 @@ def counts_by_condition(spark, data_dir):
     return workspace(spark, data_dir).condition_counts
 
 
+def gene_count_matrix(spark, data_dir):
+    """Study x gene matrix: one column per category in display order, then Total."""
+    ws = workspace(spark, data_dir)
+    return explore.count_matrix(ws.gene_counts, "gene", explore.category_order(ws.tables.significance_categories))
+
+
+def condition_count_matrix(spark, data_dir):
+    """Study x condition matrix: one column per category in display order, then Total."""
+    ws = workspace(spark, data_dir)
+    return explore.count_matrix(
+        ws.condition_counts, "condition", explore.category_order(ws.tables.significance_categories)
+    )
+
+
 def top_genes(spark, data_dir):
     return explore.top_genes(workspace(spark, data_dir).gene_counts)
 

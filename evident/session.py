@@ -65,16 +65,31 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
+def materialize(df, keep_partitioning: bool = False):
     """Compute ``df`` once and cut its lineage for the plans that reuse it.
 
     With a shared checkpoint folder the rows are written there (reliable
     checkpoint: a lost executor costs no recomputation and later plans start
     from the written table).  Without one the rows are persisted in memory
     and on local disk, keeping the lineage for recomputation.
+
+    ``keep_partitioning`` is for tables already hash-partitioned by their key
+    with an explicit partition count and no skew: the checkpoint job then
+    runs without adaptive re-planning, whose final plan does not report a
+    partitioning, so the written table keeps its hash partitioning and later
+    aggregates and joins on that key need no shuffle.
     """
     from pyspark import StorageLevel
 
-    if checkpoint_dir(df.sparkSession):
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not keep_partitioning:
+        return df.checkpoint(eager=True)
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
         return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        spark.conf.set(key, previous)
