@@ -81,7 +81,11 @@ class Evidence:
         """Per variant with evidence rows: status, verdict (fan-out), rule, labels."""
         joined = self.label_sets.join(self.verdicts, on=VARIANT, how="left")
         cs = F.coalesce(F.col("clinical_significance"), F.lit(UNREPORTED))
-        return self._keep(joined.select(
+        # Joined to the input lines, where one common variant may carry a large
+        # share of all lines: materialized without a reported partitioning, so
+        # both join sides are shuffle stages and AQE can split a skewed one.
+        keep = session.materialize if self._materialize else (lambda df: df)
+        return keep(joined.select(
             *VARIANT,
             F.lit(REPORTED).alias("status"),
             cs.alias("clinical_significance"),

@@ -55,6 +55,22 @@ def input_lines(calls: DataFrame, registry: DataFrame) -> DataFrame:
     return with_build_and_id(distinct_lines(calls), registry)
 
 
+def lines_with_registration(calls: DataFrame, registry: DataFrame) -> DataFrame:
+    """Distinct lines of all studies with build, variant id and ``registered``.
+
+    One pass over the calls serves both the clean lines (registered ones)
+    and the count of skipped lines of unregistered studies.  A registered
+    study always has a build, so a NULL build marks an unregistered one.
+    """
+    check_required_columns(calls)
+    joined = distinct_lines(calls).join(registry.select("study_id", "build"), on="study_id", how="left")
+    return joined.select(
+        *[c for c in LINE_COLUMNS if c != "hgvs_id"],
+        hgvs_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt")).alias("hgvs_id"),
+        F.col("build").isNotNull().alias("registered"),
+    ).select(*LINE_COLUMNS, "registered")
+
+
 def with_build_and_id(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Lines of registered studies with their study's build and the variant id."""
     joined = lines.join(registry.select("study_id", "build"), on="study_id", how="inner")

@@ -139,7 +139,7 @@ def annotate_studies(ws: Workspace, out_dir: str) -> DataFrame:
     spark = ws.spark
     t = ws.tables
     inputs.check_required_columns(t.variant_calls)
-    n_unregistered = inputs.unregistered_line_count(t.variant_calls, t.study_registry).first()[0]
+    n_unregistered = ws.unregistered_line_count()
     if n_unregistered:
         log.warning("skipped %d lines of unregistered studies", n_unregistered)
 

@@ -192,3 +192,62 @@ annotated AS (
            coalesce(p.labels, ['UNREPORTED']) AS labels
     FROM lines l LEFT JOIN pervar p ON l.build = p.build AND l.hgvs_id = p.hgvs_id
 )
+, dim_base AS (
+    SELECT trim(label) AS label, CAST(trim(sort_order) AS INTEGER) AS sort_order, color_rgb,
+           list_filter(list_transform(coalesce(string_split(alias, ','), []), lambda x: trim(x)), lambda x: x <> '') AS aliases
+    FROM significance_categories
+),
+dim AS (
+    SELECT lookup_key, label, sort_order, color_rgb FROM (
+        SELECT label AS lookup_key, label, sort_order, color_rgb FROM dim_base
+        UNION ALL SELECT lower(label), label, sort_order, color_rgb FROM dim_base
+        UNION ALL SELECT a, label, sort_order, color_rgb FROM (SELECT unnest(aliases) AS a, * FROM dim_base)
+        UNION ALL SELECT lower(a), label, sort_order, color_rgb FROM (SELECT unnest(aliases) AS a, * FROM dim_base)
+    )
+    QUALIFY row_number() OVER (PARTITION BY lookup_key ORDER BY sort_order DESC) = 1
+),
+anyp AS (
+    SELECT build, hgvs_id, bool_or(coalesce(contains(label, 'Pathogenic'), FALSE)) AS anyp
+    FROM ev GROUP BY build, hgvs_id
+),
+stats AS (
+    SELECT s.build, s.hgvs_id, s.n_conditions, s.n_accessions, s.n_labels, s.n_patho_conditions,
+           CASE WHEN s.n_conditions = 0 THEN NULL ELSE s.n_patho_conditions / s.n_conditions END AS patho_cond_ratio,
+           s.patho_conditions, s.n_accessions > 1 AS multi_rcv, s.n_patho_conditions > 0 AS patho_any,
+           (s.n_patho_conditions = s.n_conditions) OR coalesce(vp.vpat, FALSE) AS patho_all
+    FROM (
+        SELECT build, hgvs_id,
+               count(DISTINCT condition) AS n_conditions,
+               count(DISTINCT accession) AS n_accessions,
+               count(DISTINCT label) AS n_labels,
+               count(DISTINCT condition) FILTER (WHERE label = 'Pathogenic') AS n_patho_conditions,
+               coalesce(list_sort(list(DISTINCT condition) FILTER (WHERE label = 'Pathogenic' AND condition IS NOT NULL)), [])
+                   AS patho_conditions
+        FROM ev GROUP BY build, hgvs_id
+    ) s
+    LEFT JOIN (SELECT build, hgvs_id, bool_or(lower(trim(clinical_significance)) = 'pathogenic') AS vpat
+               FROM verdicts GROUP BY build, hgvs_id) vp USING (build, hgvs_id)
+),
+-- Display rewrite of verdicts and labels, then the conflict split.
+vdisp AS (
+    SELECT p.build, p.hgvs_id, p.clinical_significance,
+           CASE WHEN r = 'Conflicting'
+                THEN CASE WHEN coalesce(a.anyp, FALSE) THEN 'Conflicting - some pathogenic'
+                          ELSE 'Conflicting - none pathogenic' END
+                ELSE r END AS verdict_display
+    FROM (SELECT DISTINCT build, hgvs_id, clinical_significance,
+                 replace(replace(replace(trim(clinical_significance),
+                     'Conflicting interpretations of pathogenicity', 'Conflicting'),
+                     'Benign/Likely benign', 'Benign / Likely benign'),
+                     'Pathogenic/Likely pathogenic', 'Pathogenic / Likely pathogenic') AS r
+          FROM (SELECT build, hgvs_id, clinical_significance FROM pervar
+                UNION ALL SELECT DISTINCT build, hgvs_id, 'UNREPORTED' FROM lines WHERE hgvs_id IS NOT NULL)) p
+    LEFT JOIN anyp a USING (build, hgvs_id)
+),
+-- Sentence-cased display text ('/ likely' restored to '/ Likely').
+vtext AS (
+    SELECT build, hgvs_id, clinical_significance,
+           replace(upper(substr(verdict_display, 1, 1)) || lower(substr(verdict_display, 2)), '/ likely', '/ Likely') AS vd
+    FROM vdisp
+)
+

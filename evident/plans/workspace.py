@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evident import session
 from evident.operators import annotate, explore, inputs
@@ -32,9 +33,19 @@ class Workspace:
     def _keep(self, df: DataFrame) -> DataFrame:
         return session.materialize(df) if self._materialize else df
 
+    @cached_property
+    def all_lines(self) -> DataFrame:
+        """Distinct lines of every study, flagged ``registered``."""
+        return self._keep(inputs.lines_with_registration(self.tables.variant_calls, self.tables.study_registry))
+
     @cached_property
     def lines(self) -> DataFrame:
-        return self._keep(inputs.input_lines(self.tables.variant_calls, self.tables.study_registry))
+        """Clean input lines of registered studies."""
+        return self.all_lines.where(F.col("registered")).drop("registered")
+
+    def unregistered_line_count(self) -> int:
+        """Number of distinct lines whose study is not registered."""
+        return self.all_lines.where(~F.col("registered")).count()
 
     @cached_property
     def evidence(self) -> Evidence:

@@ -178,3 +178,20 @@ def test_verdict_changes_match_verdicts_of_each_release(spark):
             want.append((k[0], k[1], list(o), list(n)))
     assert want
     assert difference(got, want) == ""
+
+
+def test_unregistered_lines_are_flagged_once(spark):
+    registry = spark.createDataFrame(
+        [("S1", None, "hg19", "s1.txt", None, TS(2024, 1, 1))], STUDY_REGISTRY_SCHEMA
+    )
+    t = TS(2024, 5, 1)
+    rows = [
+        ("S1", 2, "1", 100, "A", "G", None, None, None, None, t),
+        ("S9", 2, "3", 5, "C", "T", None, None, None, None, t),
+        ("S9", 2, "3", 5, "C", "T", None, None, None, None, t),  # re-delivery
+        ("S9", 3, "3", 6, "C", "T", None, None, None, None, t),
+    ]
+    flagged = inputs.lines_with_registration(spark.createDataFrame(rows, VARIANT_CALLS_SCHEMA), registry)
+    assert flagged.where(~F.col("registered")).count() == 2
+    clean = flagged.where(F.col("registered")).drop("registered").collect()
+    assert [(r["study_id"], r["build"], r["hgvs_id"]) for r in clean] == [("S1", "hg19", "chr1:g.100A>G")]
