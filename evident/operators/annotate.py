@@ -100,7 +100,12 @@ def annotated_summary(lines: DataFrame, evidence: Evidence, extra_columns=()) ->
     Variants without evidence rows read status ``NOT in database``, verdict
     ``UNREPORTED`` and labels ``['UNREPORTED']``.
     """
-    joined = lines.join(evidence.per_variant, on=VARIANT, how="left")
+    return annotate_lines(lines, evidence.per_variant, extra_columns)
+
+
+def annotate_lines(lines: DataFrame, per_variant: DataFrame, extra_columns=()) -> DataFrame:
+    """Join lines to a per-variant table (see :attr:`Evidence.per_variant`)."""
+    joined = lines.join(per_variant, on=VARIANT, how="left")
     return joined.select(
         "study_id", "line_no", "build", "hgvs_id",
         F.coalesce(F.col("status"), F.lit(NOT_IN_DATABASE)).alias("status"),

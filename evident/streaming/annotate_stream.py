@@ -3,15 +3,20 @@
 New files in a source folder are read as a stream.  Re-delivered lines
 (same study_id and line_no) are dropped by a keyed deduplication whose state
 lives in the checkpointed state store, so any arrival order and any restart
-give each line once.  Each line is joined to the per-variant evidence table,
-which is computed once before the stream starts (a stream-static join), and
-every micro-batch is written to its own folder named by batch id with
-overwrite: a batch that is re-run after a failure replaces its own output.
+give each line once.  Each micro-batch is annotated against the per-variant
+evidence table, computed once before the stream starts: the batch's distinct
+variant keys are semi-joined to that table first, so a small batch filters
+it (AQE broadcasts the measured key set) instead of shuffling all of it, and
+the lines then join the few matching rows.  Every micro-batch is written to
+its own folder named by batch id with overwrite: a batch that is re-run
+after a failure replaces its own output.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evident.operators import annotate, inputs
@@ -19,18 +24,25 @@ from evident.operators.annotate import Evidence
 from evident.sources.tables import VARIANT_CALLS_SCHEMA
 
 LINE_KEY = ["study_id", "line_no"]
+VARIANT = ["build", "hgvs_id"]
 
 
-def annotated_line_stream(spark: SparkSession, source_path: str, registry: DataFrame, evidence: Evidence,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of annotated summary rows of newly arrived lines."""
+def deduplicated_line_stream(spark: SparkSession, source_path: str, registry: DataFrame,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of newly arrived lines, each (study_id, line_no) once."""
     reader = spark.readStream.schema(VARIANT_CALLS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     calls = reader.parquet(source_path)
     inputs.check_required_columns(calls)
-    lines = inputs.with_build_and_id(calls.dropDuplicates(LINE_KEY), registry)
-    return annotate.annotated_summary(lines, evidence)
+    return inputs.with_build_and_id(calls.dropDuplicates(LINE_KEY), registry)
+
+
+def annotate_batch(lines: DataFrame, per_variant: DataFrame) -> DataFrame:
+    """Annotated summary rows of one batch of lines."""
+    keys = lines.where(F.col("hgvs_id").isNotNull()).select(*VARIANT).distinct()
+    matching = per_variant.join(keys, on=VARIANT, how="left_semi")
+    return annotate.annotate_lines(lines, matching)
 
 
 def start_annotation_stream(spark: SparkSession, source_path: str, registry: DataFrame, evidence: Evidence,
@@ -43,12 +55,17 @@ def start_annotation_stream(spark: SparkSession, source_path: str, registry: Dat
     every micro-batch).  With ``available_now`` the query processes what
     has arrived and stops; otherwise it runs every ``processing_time``.
     """
-    rows = annotated_line_stream(spark, source_path, registry, evidence, max_files_per_trigger)
+    lines = deduplicated_line_stream(spark, source_path, registry, max_files_per_trigger)
+    per_variant = evidence.per_variant
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            annotate_batch(batch, per_variant).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
+    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
