@@ -20,6 +20,20 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+STATE_STORE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless a provider was chosen already.
+
+    The default provider holds all state in executor memory; deduplication
+    state grows with the number of distinct keys, so it belongs on disk.
+    """
+    if spark.conf.get(STATE_STORE_PROVIDER_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_PROVIDER_KEY, RECOMMENDED_CONF[STATE_STORE_PROVIDER_KEY])
+
+
 # Session key naming the shared folder under which jobs write their runs.
 OUTPUT_ROOT_KEY = "evident.output.root"
 

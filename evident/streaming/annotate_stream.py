@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from evident.operators import annotate, inputs
 from evident.operators.annotate import Evidence
+from evident.session import use_disk_backed_state
 from evident.sources.tables import VARIANT_CALLS_SCHEMA
 
 LINE_KEY = ["study_id", "line_no"]
@@ -55,6 +56,7 @@ def start_annotation_stream(spark: SparkSession, source_path: str, registry: Dat
     every micro-batch).  With ``available_now`` the query processes what
     has arrived and stops; otherwise it runs every ``processing_time``.
     """
+    use_disk_backed_state(spark)
     lines = deduplicated_line_stream(spark, source_path, registry, max_files_per_trigger)
     per_variant = evidence.per_variant
 
