@@ -93,11 +93,19 @@ def display_labels(evidence: Evidence) -> DataFrame:
     )
 
 
-def _variant_display(evidence: Evidence) -> DataFrame:
-    """Per variant with evidence: distinct display verdict texts (fan-out kept)."""
+def variant_display(evidence: Evidence, partitions: int | None = None) -> DataFrame:
+    """Per variant with evidence: distinct display verdict texts (fan-out kept).
+
+    With ``partitions`` the result is hash-partitioned by variant into that
+    many partitions (the layout of the evidence rows), so it joins other
+    per-variant tables without a shuffle.
+    """
     anyp = any_pathogenic_label(evidence.rows)
+    verdicts = evidence.per_variant.select(*VARIANT, "clinical_significance")
+    if partitions:
+        verdicts = verdicts.repartition(partitions, *VARIANT)
     return (
-        evidence.per_variant.select(*VARIANT, "clinical_significance")
+        verdicts
         .join(anyp, on=VARIANT, how="left")
         .select(*VARIANT, display_text(verdict_display(F.col("clinical_significance"), F.col("any_pathogenic_label"))).alias("vdisp"))
         .distinct()
@@ -118,14 +126,15 @@ def counts_by_variant_label(annotated: DataFrame, evidence: Evidence, dimension:
     return lookup_category(counts, "label", dimension).select("study_id", "label", "n_variants", "sort_order")
 
 
-def counts_by_rcv_label(annotated: DataFrame, evidence: Evidence, dimension: DataFrame) -> DataFrame:
+def counts_by_rcv_label(annotated: DataFrame, evidence: Evidence, dimension: DataFrame,
+                        pairs: DataFrame | None = None) -> DataFrame:
     """Distinct variants and submissions per study and display submission label."""
     labels = (
         evidence.rows.where(F.col("label").isNotNull())
         .select(*VARIANT, "accession", display_text(display_rewrite(F.col("label"))).alias("label"))
         .distinct()
     )
-    rows = study_variants(annotated).join(labels, on=VARIANT).select("study_id", "label", "hgvs_id", "accession").distinct()
+    rows = _pairs(annotated, pairs).join(labels, on=VARIANT).select("study_id", "label", "hgvs_id", "accession").distinct()
     per_variant = rows.groupBy("study_id", "label", "hgvs_id").agg(F.count("accession").alias("n_acc"))
     counts = per_variant.groupBy("study_id", "label").agg(
         F.count(F.lit(1)).alias("n_variants"), F.sum("n_acc").alias("n_pairs")
@@ -133,12 +142,18 @@ def counts_by_rcv_label(annotated: DataFrame, evidence: Evidence, dimension: Dat
     return lookup_category(counts, "label", dimension).select("study_id", "label", "n_variants", "n_pairs", "sort_order")
 
 
-def _grouped_counts(annotated: DataFrame, evidence: Evidence, dimension: DataFrame, group: str, out: str) -> DataFrame:
+def _pairs(annotated: DataFrame, pairs: DataFrame | None) -> DataFrame:
+    """Distinct (study_id, build, hgvs_id): the given table or computed from ``annotated``."""
+    return pairs if pairs is not None else study_variants(annotated)
+
+
+def _grouped_counts(annotated: DataFrame, evidence: Evidence, dimension: DataFrame, group: str, out: str,
+                    pairs: DataFrame | None = None, display: DataFrame | None = None) -> DataFrame:
     per_variant_group = evidence.rows.where(F.col(group).isNotNull()).select(*VARIANT, F.col(group).alias(out)).distinct()
     d = (
-        study_variants(annotated)
+        _pairs(annotated, pairs)
         .join(per_variant_group, on=VARIANT)
-        .join(_variant_display(evidence), on=VARIANT)
+        .join(display if display is not None else variant_display(evidence), on=VARIANT)
         .select("study_id", out, "vdisp", "hgvs_id")
         .distinct()
     )
@@ -152,14 +167,16 @@ def _grouped_counts(annotated: DataFrame, evidence: Evidence, dimension: DataFra
     )
 
 
-def counts_by_gene(annotated: DataFrame, evidence: Evidence, dimension: DataFrame) -> DataFrame:
+def counts_by_gene(annotated: DataFrame, evidence: Evidence, dimension: DataFrame,
+                   pairs: DataFrame | None = None, display: DataFrame | None = None) -> DataFrame:
     """Distinct variants per study, gene and category, with the gene total."""
-    return _grouped_counts(annotated, evidence, dimension, "gene_symbol", "gene")
+    return _grouped_counts(annotated, evidence, dimension, "gene_symbol", "gene", pairs, display)
 
 
-def counts_by_condition(annotated: DataFrame, evidence: Evidence, dimension: DataFrame) -> DataFrame:
+def counts_by_condition(annotated: DataFrame, evidence: Evidence, dimension: DataFrame,
+                        pairs: DataFrame | None = None, display: DataFrame | None = None) -> DataFrame:
     """Distinct variants per study, condition and category, with the condition total."""
-    return _grouped_counts(annotated, evidence, dimension, "condition", "condition")
+    return _grouped_counts(annotated, evidence, dimension, "condition", "condition", pairs, display)
 
 
 def wide_counts(counts: DataFrame, group: str, categories: list[str]) -> DataFrame:
@@ -306,9 +323,10 @@ def dataset_summary(annotated: DataFrame, evidence: Evidence) -> DataFrame:
     )
 
 
-def _flagged_pairs(annotated: DataFrame, evidence: Evidence, all_conditions: bool) -> DataFrame:
+def _flagged_pairs(annotated: DataFrame, evidence: Evidence, all_conditions: bool,
+                   pairs: DataFrame | None = None) -> DataFrame:
     flag = "patho_all" if all_conditions else "patho_any"
-    return study_variants(annotated).join(
+    return _pairs(annotated, pairs).join(
         evidence.stats.where(F.col(flag)).select(*VARIANT), on=VARIANT, how="left_semi"
     )
 
@@ -328,9 +346,10 @@ def pathogenic_variants(annotated: DataFrame, evidence: Evidence, all_conditions
     )
 
 
-def pathogenic_details(annotated: DataFrame, evidence: Evidence, all_conditions: bool = False) -> DataFrame:
+def pathogenic_details(annotated: DataFrame, evidence: Evidence, all_conditions: bool = False,
+                       pairs: DataFrame | None = None) -> DataFrame:
     """Evidence rows of each study's pathogenic-flagged variants."""
-    pairs = _flagged_pairs(annotated, evidence, all_conditions)
+    pairs = _flagged_pairs(annotated, evidence, all_conditions, pairs)
     rows = evidence.rows.select(*VARIANT, "accession", "condition", "label", "review_status", "last_evaluated")
     return pairs.join(rows, on=VARIANT).select(
         "study_id", "hgvs_id", "accession", "condition", "label", "review_status", "last_evaluated"

@@ -369,7 +369,7 @@ def pathogenic_variants(spark, data_dir):
 
 def pathogenic_details(spark, data_dir):
     ws = workspace(spark, data_dir)
-    return explore.pathogenic_details(ws.annotated, ws.evidence)
+    return explore.pathogenic_details(ws.annotated, ws.evidence, pairs=ws.study_pairs)
 
 
 def counts_by_variant_label(spark, data_dir):
@@ -379,7 +379,7 @@ def counts_by_variant_label(spark, data_dir):
 
 def counts_by_rcv_label(spark, data_dir):
     ws = workspace(spark, data_dir)
-    return explore.counts_by_rcv_label(ws.annotated, ws.evidence, ws.dimension)
+    return explore.counts_by_rcv_label(ws.annotated, ws.evidence, ws.dimension, ws.study_pairs)
 
 
 def counts_by_gene(spark, data_dir):

@@ -67,13 +67,36 @@ class Workspace:
     def dimension(self) -> DataFrame:
         return explore.alias_dimension(self.tables.significance_categories)
 
+    def _partitions(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    @cached_property
+    def study_pairs(self) -> DataFrame:
+        """Distinct (study_id, build, hgvs_id) of the annotated lines, partitioned by variant.
+
+        Made distinct first (map-side, keyed by study and variant, so a very
+        common variant is spread), then laid out by variant: a variant then
+        holds at most one row per study, and per-variant tables join it
+        without a shuffle.
+        """
+        pairs = explore.study_variants(self.annotated).repartition(self._partitions(), "build", "hgvs_id")
+        return session.materialize(pairs, keep_partitioning=True) if self._materialize else pairs
+
+    @cached_property
+    def variant_display(self) -> DataFrame:
+        """Display verdict texts per variant, partitioned by variant."""
+        shown = explore.variant_display(self.evidence, self._partitions())
+        return session.materialize(shown, keep_partitioning=True) if self._materialize else shown
+
     @cached_property
     def gene_counts(self) -> DataFrame:
-        return explore.counts_by_gene(self.annotated, self.evidence, self.dimension)
+        return explore.counts_by_gene(self.annotated, self.evidence, self.dimension,
+                                      self.study_pairs, self.variant_display)
 
     @cached_property
     def condition_counts(self) -> DataFrame:
-        return explore.counts_by_condition(self.annotated, self.evidence, self.dimension)
+        return explore.counts_by_condition(self.annotated, self.evidence, self.dimension,
+                                           self.study_pairs, self.variant_display)
 
 
 _WORKSPACES: dict[tuple[str, str], Workspace] = {}
