@@ -294,11 +294,17 @@ def exploration_table_manifest(ws: Workspace) -> DataFrame:
 
 # -- evidence releases ----------------------------------------------------------------
 
-def verdict_changes_between_releases(records: DataFrame) -> DataFrame:
-    """Variants whose verdict set differs between their two latest releases."""
+def verdict_changes_between_releases(records: DataFrame, current: Evidence | None = None) -> DataFrame:
+    """Variants whose verdict set differs between their two latest releases.
+
+    The latest release's record of a key is its current record, so with
+    ``current`` (evidence of the current snapshot, usually materialized) only
+    the previous releases are flattened and classified here.
+    """
     old, new = snapshot.two_latest_releases(records)
     old_v = verdict_sets(Evidence(old).verdicts, "old_verdicts")
-    new_v = verdict_sets(Evidence(new).verdicts, "new_verdicts")
+    new_verdicts = current.verdicts if current is not None else Evidence(new).verdicts
+    new_v = verdict_sets(new_verdicts.join(new.select(*VARIANT), on=VARIANT, how="left_semi"), "new_verdicts")
     unreported = F.array(F.lit(UNREPORTED))
     pairs = old.select(*VARIANT, F.col("release_date").alias("old_release")).join(
         new.select(*VARIANT, F.col("release_date").alias("new_release")), on=VARIANT

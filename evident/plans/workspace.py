@@ -61,7 +61,7 @@ class Workspace:
         """Variants whose verdict changed between their two latest releases."""
         from evident.plans.jobs import verdict_changes_between_releases
 
-        return self._keep(verdict_changes_between_releases(self.tables.annotation_records))
+        return self._keep(verdict_changes_between_releases(self.tables.annotation_records, self.evidence))
 
     @cached_property
     def dimension(self) -> DataFrame:

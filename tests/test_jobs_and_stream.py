@@ -178,6 +178,10 @@ def test_verdict_changes_match_verdicts_of_each_release(spark):
             want.append((k[0], k[1], list(o), list(n)))
     assert want
     assert difference(got, want) == ""
+    with_current = jobs.verdict_changes_between_releases(records, Evidence(records)).select(
+        "build", "hgvs_id", "old_verdicts", "new_verdicts"
+    ).collect()
+    assert difference(with_current, want) == ""
 
 
 def test_unregistered_lines_are_flagged_once(spark):
