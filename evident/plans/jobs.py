@@ -126,7 +126,7 @@ def run_manifest(lines: DataFrame, registry: DataFrame, evidence: Evidence) -> D
     )
 
 
-def annotate_studies(ws: Workspace, out_dir: str) -> DataFrame:
+def annotate_studies(ws: Workspace, out_dir: str, text_copy: bool = False) -> DataFrame:
     """Annotate every registered study and write its tables under ``out_dir``.
 
     Writes, in order: the quarantine of invalid lines and the variant summary
@@ -134,7 +134,9 @@ def annotate_studies(ws: Workspace, out_dir: str) -> DataFrame:
     manifest row of each study.  Studies that already have a manifest row are
     skipped, so a restart after a stop finishes the remaining studies only.
     Lines of unregistered studies are counted and reported in the log.
-    Returns the variant summary of all studies as written.
+    With ``text_copy`` the summary and evidence tables are also written as
+    tab-separated files with a header (per study and per build).  Returns
+    the variant summary of all studies as written.
     """
     spark = ws.spark
     t = ws.tables
@@ -156,10 +158,16 @@ def annotate_studies(ws: Workspace, out_dir: str) -> DataFrame:
 
     write_partitioned(inputs.invalid_call_rows(lines), f"{out_dir}/quarantine", ["study_id"])
     write_partitioned(annotated.select(*SUMMARY_COLUMNS), f"{out_dir}/summary", ["study_id"])
+    if text_copy:
+        write_summary_text(annotated, f"{out_dir}/summary_text")
     evidence_path = f"{out_dir}/evidence"
     if not path_exists(spark, f"{evidence_path}/_SUCCESS"):
         found = inputs.lookup_found(ws.lines, t.annotation_records)
-        write_partitioned(annotate.annotated_evidence(ws.evidence, found), evidence_path, ["build"], replace_all=True)
+        evidence = annotate.annotated_evidence(ws.evidence, found)
+        write_partitioned(evidence, evidence_path, ["build"], replace_all=True)
+        if text_copy:
+            write_partitioned(text_columns(evidence, keep=["build"]), f"{out_dir}/evidence_text", ["build"],
+                              fmt="csv", header=True, replace_all=True)
     write_partitioned(run_manifest(lines, registry, ws.evidence), manifest_path, ["study_id"])
     return read_summary(spark, f"{out_dir}/summary")
 

@@ -278,7 +278,10 @@ def run_manifest(spark, data_dir):
 
 
 def summary_as_text(spark, data_dir):
-    return jobs.summary_as_text(workspace(spark, data_dir).annotated)
+    """Variant summary as text rows, after writing one tab-separated file set per study."""
+    ws = workspace(spark, data_dir)
+    jobs.write_summary_text(ws.annotated, session.new_run_dir(spark, "summary-text"))
+    return jobs.summary_as_text(ws.annotated)
 
 
 def annotated_evidence(spark, data_dir):
@@ -354,7 +357,10 @@ def explore_annotations(spark, data_dir):
 
 
 def exploration_table_manifest(spark, data_dir):
-    return jobs.exploration_table_manifest(workspace(spark, data_dir))
+    """Rows per study of each exploration table, after the tables were written."""
+    ws = workspace(spark, data_dir)
+    jobs.explore_annotations(ws, session.new_run_dir(spark, "explore-annotations"))
+    return jobs.exploration_table_manifest(ws)
 
 
 def dataset_summary(spark, data_dir):

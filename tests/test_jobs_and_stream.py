@@ -199,3 +199,43 @@ def test_unregistered_lines_are_flagged_once(spark):
     assert flagged.where(~F.col("registered")).count() == 2
     clean = flagged.where(F.col("registered")).drop("registered").collect()
     assert [(r["study_id"], r["build"], r["hgvs_id"]) for r in clean] == [("S1", "hg19", "chr1:g.100A>G")]
+
+
+def _read_tsv(spark, path):
+    return spark.read.option("header", True).option("sep", "\t").csv(path)
+
+
+def test_exploration_tables_are_written_as_text_with_headers(spark):
+    data_dir = str(data_root() / "odd")
+    ws = Workspace(spark, data_dir, materialize=True)
+    out = tempfile.mkdtemp(prefix="run-explore-")
+    summary = jobs.explore_annotations(ws, out, skip=("pathogenic_details",))
+    written = _read_tsv(spark, f"{out}/data_summary")
+    assert written.count() == summary.count()
+    assert set(written.columns) == {"study_id", "category", "label", "n", "order_index"}
+    categories = explore_categories(ws)
+    wide = _read_tsv(spark, f"{out}/gene_counts")
+    assert wide.columns[:1] == ["gene"] and wide.columns[-2:] == ["Total", "study_id"]
+    assert wide.columns[1:-2] == categories
+    assert not jobs.path_exists(spark, f"{out}/pathogenic_details")
+    manifest = {(r.study_id, r.table_name): r.n_rows for r in jobs.exploration_table_manifest(ws).collect()}
+    per_study = {r.study_id: r["count"] for r in summary.groupBy("study_id").count().collect()}
+    for study, n in per_study.items():
+        assert manifest[(study, "data_summary")] == n
+
+
+def explore_categories(ws):
+    from evident.operators import explore
+
+    return explore.category_order(ws.tables.significance_categories)
+
+
+def test_annotation_text_copy_has_header_and_all_rows(spark):
+    data_dir = str(data_root() / "odd")
+    ws = Workspace(spark, data_dir, materialize=True)
+    out = tempfile.mkdtemp(prefix="run-annotate-text-")
+    jobs.annotate_studies(ws, out, text_copy=True)
+    text = _read_tsv(spark, f"{out}/summary_text")
+    assert text.count() == ws.annotated.count()
+    assert "clinical_significance" in text.columns and "labels" in text.columns
+    assert _read_tsv(spark, f"{out}/evidence_text").count() == spark.read.parquet(f"{out}/evidence").count()
