@@ -239,3 +239,21 @@ def test_annotation_text_copy_has_header_and_all_rows(spark):
     assert text.count() == ws.annotated.count()
     assert "clinical_significance" in text.columns and "labels" in text.columns
     assert _read_tsv(spark, f"{out}/evidence_text").count() == spark.read.parquet(f"{out}/evidence").count()
+
+
+def test_stream_with_bounded_redelivery_window(spark):
+    registry = spark.createDataFrame([("S1", None, "hg19", "s1.txt", None, TS(2024, 1, 1))], STUDY_REGISTRY_SCHEMA)
+    v1 = "chr1:g.100A>G"
+    records = _records(spark, [(v1, "hg19", D(2024, 1, 1), TS(2024, 1, 2), _payload(v1, "Benign"))])
+    t = TS(2024, 5, 1)
+    first = [("S1", 2, "1", 100, "A", "G", None, None, None, None, t)]
+    second = first + [("S1", 3, "1", 100, "A", "G", None, None, None, None, t)]
+    run = tempfile.mkdtemp(prefix="run-stream-window-")
+    source, out, ckpt = f"{run}/in", f"{run}/out", f"{run}/ckpt"
+    evidence = Evidence(records, materialize=True)
+    for wave in (first, second):
+        spark.createDataFrame(wave, VARIANT_CALLS_SCHEMA).write.mode("append").parquet(source)
+        start_annotation_stream(spark, source, registry, evidence, out, ckpt,
+                                redelivery_within="7 days").awaitTermination()
+    got = sorted((r.study_id, r.line_no, r.clinical_significance) for r in read_stream_output(spark, out).collect())
+    assert got == [("S1", 2, "Benign"), ("S1", 3, "Benign")]
