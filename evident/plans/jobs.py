@@ -21,7 +21,7 @@ from evident.functions.variants import invalid_reason
 from evident.operators import annotate, explore, inputs, snapshot
 from evident.operators.annotate import Evidence
 from evident.plans.workspace import Workspace
-from evident.sources.sinks import read_if_exists, text_columns, write_partitioned, write_table
+from evident.sources.sinks import genome_ordered, read_if_exists, text_columns, write_partitioned, write_table
 from evident.sources.tables import InputTables
 
 log = logging.getLogger(__name__)
@@ -130,7 +130,8 @@ def annotate_studies(ws: Workspace, out_dir: str, text_copy: bool = False) -> Da
     """Annotate every registered study and write its tables under ``out_dir``.
 
     Writes, in order: the quarantine of invalid lines and the variant summary
-    per study, the evidence table of the looked-up variants (once), then the
+    per study (rows in genome order: chromosome rank, position, line), the
+    evidence table of the looked-up variants (once), then the
     manifest row of each study.  Studies that already have a manifest row are
     skipped, so a restart after a stop finishes the remaining studies only.
     Lines of unregistered studies are counted and reported in the log.
@@ -148,7 +149,7 @@ def annotate_studies(ws: Workspace, out_dir: str, text_copy: bool = False) -> Da
     manifest_path = f"{out_dir}/manifest"
     done = read_if_exists(spark, manifest_path)
     lines = ws.lines
-    annotated = ws.annotated
+    annotated = ws.annotated_lines
     registry = t.study_registry
     if done is not None:
         done_ids = done.select("study_id").distinct()
@@ -157,9 +158,10 @@ def annotate_studies(ws: Workspace, out_dir: str, text_copy: bool = False) -> Da
         registry = registry.join(done_ids, on="study_id", how="left_anti")
 
     write_partitioned(inputs.invalid_call_rows(lines), f"{out_dir}/quarantine", ["study_id"])
-    write_partitioned(annotated.select(*SUMMARY_COLUMNS), f"{out_dir}/summary", ["study_id"])
+    ordered = genome_ordered(annotated)
+    write_partitioned(ordered.select(*SUMMARY_COLUMNS), f"{out_dir}/summary", ["study_id"], presorted=True)
     if text_copy:
-        write_summary_text(annotated, f"{out_dir}/summary_text")
+        write_summary_text(ordered, f"{out_dir}/summary_text", presorted=True)
     evidence_path = f"{out_dir}/evidence"
     if not path_exists(spark, f"{evidence_path}/_SUCCESS"):
         found = inputs.lookup_found(ws.lines, t.annotation_records)
@@ -240,10 +242,10 @@ def summary_as_text(annotated: DataFrame) -> DataFrame:
     return text_columns(annotated.select(*cols))
 
 
-def write_summary_text(annotated: DataFrame, path: str) -> None:
+def write_summary_text(annotated: DataFrame, path: str, presorted: bool = False) -> None:
     """One tab-separated file set with a header row per study."""
     write_partitioned(text_columns(annotated.select(*SUMMARY_COLUMNS), keep=["study_id"]).drop("build"),
-                      path, ["study_id"], fmt="csv", header=True)
+                      path, ["study_id"], fmt="csv", header=True, presorted=presorted)
 
 
 # -- exploration --------------------------------------------------------------------

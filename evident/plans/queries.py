@@ -27,6 +27,7 @@ from evident.functions.variants import chromosome_rank as chromosome_rank_of
 from evident import session
 from evident.plans import jobs
 from evident.plans.workspace import workspace
+from evident.sources.sinks import genome_ordered
 
 VARIANT = ["build", "hgvs_id"]
 
@@ -280,7 +281,8 @@ def run_manifest(spark, data_dir):
 def summary_as_text(spark, data_dir):
     """Variant summary as text rows, after writing one tab-separated file set per study."""
     ws = workspace(spark, data_dir)
-    jobs.write_summary_text(ws.annotated, session.new_run_dir(spark, "summary-text"))
+    jobs.write_summary_text(genome_ordered(ws.annotated_lines), session.new_run_dir(spark, "summary-text"),
+                            presorted=True)
     return jobs.summary_as_text(ws.annotated)
 
 

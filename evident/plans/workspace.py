@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evident import session
+from evident.functions.variants import chromosome_rank
 from evident.operators import annotate, explore, inputs
 from evident.operators.annotate import Evidence
 from evident.sources.tables import InputTables
@@ -52,9 +53,15 @@ class Workspace:
         """Evidence of the whole current snapshot."""
         return Evidence(self.tables.annotation_records, materialize=self._materialize)
 
+    @cached_property
+    def annotated_lines(self) -> DataFrame:
+        """Annotated summary rows plus each line's chromosome rank and position."""
+        place = [chromosome_rank(F.col("chrom")).alias("chrom_rank"), F.col("pos")]
+        return self._keep(annotate.annotated_summary(self.lines, self.evidence, extra_columns=place))
+
     @cached_property
     def annotated(self) -> DataFrame:
-        return self._keep(annotate.annotated_summary(self.lines, self.evidence))
+        return self.annotated_lines.select(*annotate.SUMMARY_COLUMNS)
 
     @cached_property
     def release_changes(self) -> DataFrame:

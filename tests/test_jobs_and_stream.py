@@ -257,3 +257,25 @@ def test_stream_with_bounded_redelivery_window(spark):
                                 redelivery_within="7 days").awaitTermination()
     got = sorted((r.study_id, r.line_no, r.clinical_significance) for r in read_stream_output(spark, out).collect())
     assert got == [("S1", 2, "Benign"), ("S1", 3, "Benign")]
+
+
+def test_study_summary_files_are_in_genome_order(spark):
+    import pyarrow.parquet as pq
+    from pathlib import Path
+
+    data_dir = str(data_root() / "odd")
+    ws = Workspace(spark, data_dir, materialize=True)
+    out = tempfile.mkdtemp(prefix="run-annotate-order-")
+    jobs.annotate_studies(ws, out)
+    study = ws.tables.study_registry.orderBy("study_id").first()["study_id"]
+    files = sorted(Path(out, "summary", f"study_id={study}").glob("part-*.parquet"))
+    in_files = [(r["line_no"], r["clinical_significance"])
+                for f in files for r in pq.read_table(f, columns=["line_no", "clinical_significance"]).to_pylist()]
+    rows = ws.annotated_lines.where(F.col("study_id") == study).collect()
+
+    def genome_key(r):
+        return (r.chrom_rank if r.chrom_rank is not None else 1 << 30,
+                r.pos if r.pos is not None else 1 << 62, r.line_no, r.clinical_significance)
+
+    want = [(r.line_no, r.clinical_significance) for r in sorted(rows, key=genome_key)]
+    assert in_files == want
