@@ -268,19 +268,28 @@ def explore_annotations(ws: Workspace, out_dir: str, skip: tuple[str, ...] = ())
     """Write the exploration tables as tab-separated files per study.
 
     Gene and condition counts are written wide: one column per category in
-    display order, then Total, rows by total descending then name.  Tables
+    display order, then Total, rows by total descending then name; label
+    counts are written in category order and the data summary in its row
+    order.  Tables
     named in ``skip`` are not written.  Empty evidence gives empty
     typed tables, never an error.  Returns the data summary of every study.
     """
     tables = exploration_tables(ws)
     categories = explore.category_order(ws.tables.significance_categories)
-    tables["gene_counts"] = explore.count_matrix(ws.gene_counts, "gene", categories)
-    tables["condition_counts"] = explore.count_matrix(ws.condition_counts, "condition", categories)
+    by_category = [F.col("study_id"), F.col("sort_order").asc_nulls_last(), F.col("label")]
+    ordered = {
+        "data_summary": tables["data_summary"].orderBy("study_id", "order_index"),
+        "variant_label_counts": tables["variant_label_counts"].orderBy(*by_category),
+        "rcv_label_counts": tables["rcv_label_counts"].orderBy(*by_category),
+        "gene_counts": explore.count_matrix(ws.gene_counts, "gene", categories),
+        "condition_counts": explore.count_matrix(ws.condition_counts, "condition", categories),
+    }
     for name in EXPLORATION_TABLES:
         if name in skip:
             continue
-        write_partitioned(text_columns(tables[name], keep=["study_id"]), f"{out_dir}/{name}", ["study_id"],
-                          fmt="csv", header=True, replace_all=True)
+        table = ordered.get(name, tables[name])
+        write_partitioned(text_columns(table, keep=["study_id"]), f"{out_dir}/{name}", ["study_id"],
+                          fmt="csv", header=True, replace_all=True, presorted=name in ordered)
     return tables["data_summary"]
 
 

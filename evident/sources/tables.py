@@ -84,3 +84,16 @@ class InputTables:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "InputTables":
         return cls(*(read_table(spark, data_dir, n) for n in SCHEMAS))
+
+
+def read_categories_file(spark: SparkSession, path: str) -> DataFrame:
+    """Category settings from a tab-separated file with a header row.
+
+    Columns are taken by position (label, sort order, colour, aliases) and
+    read as text, like the ``significance_categories`` table; trimming and
+    the integer reading of the sort order happen in the dimension builder.
+    """
+    return (
+        spark.read.option("header", True).option("sep", "\t").option("enforceSchema", True)
+        .schema(SIGNIFICANCE_CATEGORIES_SCHEMA).csv(path)
+    )

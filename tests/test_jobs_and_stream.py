@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 import tempfile
 
 import pytest
@@ -279,3 +280,33 @@ def test_study_summary_files_are_in_genome_order(spark):
 
     want = [(r.line_no, r.clinical_significance) for r in sorted(rows, key=genome_key)]
     assert in_files == want
+
+
+def test_category_settings_file_gives_the_same_dimension(spark):
+    from evident.operators import explore
+    from evident.sources.tables import read_categories_file
+
+    categories = InputTables.load(spark, str(data_root() / "sf0.001")).significance_categories
+    rows = categories.collect()
+    path = Path(tempfile.mkdtemp(prefix="run-categories-")) / "settings.txt"
+    text = "label\tsort_order\tcolor_rgb\talias\n" + "".join(
+        f"{r.label}\t{r.sort_order}\t{r.color_rgb}\t{r.alias or ''}\n" for r in rows
+    )
+    path.write_text(text)
+    from_file = explore.alias_dimension(read_categories_file(spark, str(path))).collect()
+    assert difference(from_file, explore.alias_dimension(categories).collect()) == ""
+
+
+def test_label_count_text_is_in_category_order(spark):
+    data_dir = str(data_root() / "odd")
+    ws = Workspace(spark, data_dir, materialize=True)
+    out = tempfile.mkdtemp(prefix="run-explore-order-")
+    jobs.explore_annotations(ws, out, skip=("pathogenic_details", "pathogenic_variants"))
+    study = ws.tables.study_registry.orderBy("study_id").first()["study_id"]
+    files = sorted(Path(out, "variant_label_counts", f"study_id={study}").glob("part-*"))
+    texts = [f.read_text().splitlines() for f in files]
+    texts = [t for t in texts if t]
+    column = texts[0][0].split("\t").index("sort_order")
+    values = [ln.split("\t")[column] for t in texts for ln in t[1:]]
+    orders = [int(v) if v else 1 << 30 for v in values]
+    assert orders and orders == sorted(orders)
