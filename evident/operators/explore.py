@@ -180,7 +180,7 @@ def counts_by_condition(annotated: DataFrame, evidence: Evidence, dimension: Dat
 
 
 def wide_counts(counts: DataFrame, group: str, categories: list[str]) -> DataFrame:
-    """Group x category matrix: one column per category in the given order, then Total.
+    """Group x category matrix: Total, then one column per category in the given order.
 
     ``categories`` are the dimension labels in sort order; passing them to
     ``pivot`` skips the value-discovery job.
@@ -191,7 +191,7 @@ def wide_counts(counts: DataFrame, group: str, categories: list[str]) -> DataFra
         .agg(F.first("n_variants"))
         .na.fill(0, subset=categories)
         .withColumnRenamed("total", "Total")
-        .select("study_id", group, *categories, "Total")
+        .select("study_id", group, "Total", *categories)
     )
 
 

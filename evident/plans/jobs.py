@@ -45,6 +45,19 @@ EXPLORATION_TABLES = (
     "condition_counts",
 )
 
+# Column headers of the written label-count tables, by table.
+DISPLAY_HEADERS = {
+    "variant_label_counts": {
+        "label": "Variant clinical significance",
+        "n_variants": "# of distinct Variants",
+    },
+    "rcv_label_counts": {
+        "label": "RCV-level clinical significance",
+        "n_variants": "# of Variants",
+        "n_pairs": "# of distinct Variant-RCV pairs",
+    },
+}
+
 LINE_SCHEMA = T.StructType([
     T.StructField("study_id", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -267,10 +280,10 @@ def exploration_tables(ws: Workspace, all_conditions: bool = False) -> dict[str,
 def explore_annotations(ws: Workspace, out_dir: str, skip: tuple[str, ...] = ()) -> DataFrame:
     """Write the exploration tables as tab-separated files per study.
 
-    Gene and condition counts are written wide: one column per category in
-    display order, then Total, rows by total descending then name; label
-    counts are written in category order and the data summary in its row
-    order.  Tables
+    Gene and condition counts are written wide: Total, then one column per
+    category in display order, rows by total descending then name; label
+    counts are written in category order under display headers, and the
+    data summary in its row order.  Tables
     named in ``skip`` are not written.  Empty evidence gives empty
     typed tables, never an error.  Returns the data summary of every study.
     """
@@ -287,7 +300,7 @@ def explore_annotations(ws: Workspace, out_dir: str, skip: tuple[str, ...] = ())
     for name in EXPLORATION_TABLES:
         if name in skip:
             continue
-        table = ordered.get(name, tables[name])
+        table = ordered.get(name, tables[name]).withColumnsRenamed(DISPLAY_HEADERS.get(name, {}))
         write_partitioned(text_columns(table, keep=["study_id"]), f"{out_dir}/{name}", ["study_id"],
                           fmt="csv", header=True, replace_all=True, presorted=name in ordered)
     return tables["data_summary"]

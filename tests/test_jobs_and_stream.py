@@ -216,8 +216,10 @@ def test_exploration_tables_are_written_as_text_with_headers(spark):
     assert set(written.columns) == {"study_id", "category", "label", "n", "order_index"}
     categories = explore_categories(ws)
     wide = _read_tsv(spark, f"{out}/gene_counts")
-    assert wide.columns[:1] == ["gene"] and wide.columns[-2:] == ["Total", "study_id"]
-    assert wide.columns[1:-2] == categories
+    assert wide.columns[:2] == ["gene", "Total"] and wide.columns[-1] == "study_id"
+    assert wide.columns[2:-1] == categories
+    labels = _read_tsv(spark, f"{out}/rcv_label_counts")
+    assert labels.columns[:3] == ["RCV-level clinical significance", "# of Variants", "# of distinct Variant-RCV pairs"]
     assert not jobs.path_exists(spark, f"{out}/pathogenic_details")
     manifest = {(r.study_id, r.table_name): r.n_rows for r in jobs.exploration_table_manifest(ws).collect()}
     per_study = {r.study_id: r["count"] for r in summary.groupBy("study_id").count().collect()}
@@ -307,6 +309,7 @@ def test_label_count_text_is_in_category_order(spark):
     texts = [f.read_text().splitlines() for f in files]
     texts = [t for t in texts if t]
     column = texts[0][0].split("\t").index("sort_order")
+    assert texts[0][0].split("\t")[:2] == ["Variant clinical significance", "# of distinct Variants"]
     values = [ln.split("\t")[column] for t in texts for ln in t[1:]]
     orders = [int(v) if v else 1 << 30 for v in values]
     assert orders and orders == sorted(orders)
