@@ -78,7 +78,7 @@ def rcv_shape(payload_map) -> F.Column:
     return (
         F.when(trimmed.startswith("["), F.lit("array"))
         .when(trimmed.startswith("{"), F.lit("object"))
-        .when(F.array_contains(F.map_keys(payload_map), F.lit("rcv.accession")), F.lit("flat"))
+        .when(rcv.isNull() & F.array_contains(F.map_keys(payload_map), F.lit("rcv.accession")), F.lit("flat"))
         .otherwise(F.lit("none"))
     )
 

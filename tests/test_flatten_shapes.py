@@ -72,3 +72,23 @@ def test_invalid_payload_is_quarantined(spark):
     valid, bad = snapshot.split_valid(current)
     assert [r["hgvs_id"] for r in valid.collect()] == ["a"]
     assert sorted(r["hgvs_id"] for r in bad.collect()) == ["b", "c"]
+
+
+def test_rcv_shape_is_flat_only_without_rcv(spark):
+    from evident.operators.snapshot import snapshot_validation
+
+    # Made-up payloads: flat keys beside a scalar 'rcv', beside a null 'rcv', and alone.
+    rows = [
+        ("chr1:g.1A>G", "hg19", '{"_id": "chr1:g.1A>G", "rcv": "x", "rcv.accession": "RCV000000001"}'),
+        ("chr1:g.2A>G", "hg19", '{"_id": "chr1:g.2A>G", "rcv": null, "rcv.accession": "RCV000000002"}'),
+        ("chr1:g.3A>G", "hg19", '{"_id": "chr1:g.3A>G", "rcv.accession": "RCV000000003"}'),
+        ("chr1:g.4A>G", "hg19", '[1, 2]'),
+    ]
+    df = spark.createDataFrame(rows, "hgvs_id string, build string, payload string")
+    got = {r.hgvs_id: (r.valid, r.rcv_shape, r.n_submissions) for r in snapshot_validation(df).collect()}
+    assert got == {
+        "chr1:g.1A>G": (True, "none", 0),
+        "chr1:g.2A>G": (True, "flat", 1),
+        "chr1:g.3A>G": (True, "flat", 1),
+        "chr1:g.4A>G": (False, "none", 0),
+    }
