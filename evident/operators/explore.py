@@ -283,26 +283,38 @@ def pinned_condition_order(condition_counts: DataFrame) -> DataFrame:
 
 # -- study summaries --------------------------------------------------------------
 
-def dataset_summary(annotated: DataFrame, evidence: Evidence) -> DataFrame:
-    """Per study: input variants, found / not found, distinct conditions and genes."""
-    per_variant = (
-        annotated.where(F.col("hgvs_id").isNotNull())
-        .groupBy("study_id", *VARIANT)
-        .agg(F.bool_or(F.col("status") == "reported").alias("rep"))
-    )
-    ids = per_variant.groupBy("study_id").agg(
-        F.count(F.lit(1)).alias("total"), F.count(F.when(F.col("rep"), True)).alias("n_rep")
+def dataset_summary(annotated: DataFrame, evidence: Evidence, pairs: DataFrame | None = None) -> DataFrame:
+    """Per study: input variants, found / not found, distinct conditions and genes.
+
+    A variant is found when it has evidence rows (one row in the per-variant
+    statistics).  Conditions and genes are counted in one pass: each
+    variant's distinct (kind, value) facets are joined to the study's
+    variants, made distinct per study and counted per kind.
+    """
+    sv = _pairs(annotated, pairs)
+    found = evidence.stats.select(*VARIANT, F.lit(True).alias("rep"))
+    ids = sv.join(found, on=VARIANT, how="left").groupBy("study_id").agg(
+        F.count(F.lit(1)).alias("total"), F.count("rep").alias("n_rep")
     )
-    sv = per_variant.select("study_id", *VARIANT)
-    conds = (
-        sv.join(evidence.rows.where(F.col("condition").isNotNull()).select(*VARIANT, "condition").distinct(), on=VARIANT)
-        .groupBy("study_id").agg(F.count_distinct("condition").alias("n_cond"))
+    facet = F.explode(F.array(
+        F.struct(F.lit("condition").alias("kind"), F.col("condition").alias("value")),
+        F.struct(F.lit("gene").alias("kind"), F.col("gene_symbol").alias("value")),
+    ))
+    facets = (
+        evidence.rows.select(*VARIANT, facet.alias("f"))
+        .select(*VARIANT, "f.kind", "f.value")
+        .where(F.col("value").isNotNull())
+        .distinct()
     )
-    genes = (
-        sv.join(evidence.rows.where(F.col("gene_symbol").isNotNull()).select(*VARIANT, "gene_symbol").distinct(), on=VARIANT)
-        .groupBy("study_id").agg(F.count_distinct("gene_symbol").alias("n_gene"))
+    per_study = (
+        sv.join(facets, on=VARIANT).select("study_id", "kind", "value").distinct()
+        .groupBy("study_id").agg(
+            F.count(F.when(F.col("kind") == "condition", True)).alias("n_cond"),
+            F.count(F.when(F.col("kind") == "gene", True)).alias("n_gene"),
+        )
     )
-    wide = ids.join(conds, on="study_id", how="left").join(genes, on="study_id", how="left")
+    wide = ids.join(per_study, on="study_id", how="left")
+
     def entry(category, label, n, order_index):
         return F.struct(
             F.lit(category).alias("category"), F.lit(label).alias("label"),

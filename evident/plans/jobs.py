@@ -267,7 +267,7 @@ def exploration_tables(ws: Workspace, all_conditions: bool = False) -> dict[str,
     """The per-study exploration tables by name (lazy DataFrames)."""
     a, ev, dim = ws.annotated, ws.evidence, ws.dimension
     return {
-        "data_summary": explore.dataset_summary(a, ev),
+        "data_summary": explore.dataset_summary(a, ev, ws.study_pairs),
         "pathogenic_variants": explore.pathogenic_variants(a, ev, all_conditions),
         "pathogenic_details": explore.pathogenic_details(a, ev, all_conditions, pairs=ws.study_pairs),
         "variant_label_counts": explore.counts_by_variant_label(a, ev, dim),
@@ -290,10 +290,17 @@ def explore_annotations(ws: Workspace, out_dir: str, skip: tuple[str, ...] = ())
     tables = exploration_tables(ws)
     categories = explore.category_order(ws.tables.significance_categories)
     by_category = [F.col("study_id"), F.col("sort_order").asc_nulls_last(), F.col("label")]
+
+    def per_study(df: DataFrame, *order) -> DataFrame:
+        # Summary and label-count tables hold a handful of rows per study
+        # (bounded by the summary lines and the label vocabulary), so one
+        # task per study writes one ordered file without a sampling pass.
+        return df.repartition("study_id").sortWithinPartitions(*order)
+
     ordered = {
-        "data_summary": tables["data_summary"].orderBy("study_id", "order_index"),
-        "variant_label_counts": tables["variant_label_counts"].orderBy(*by_category),
-        "rcv_label_counts": tables["rcv_label_counts"].orderBy(*by_category),
+        "data_summary": per_study(tables["data_summary"], "study_id", "order_index"),
+        "variant_label_counts": per_study(tables["variant_label_counts"], *by_category),
+        "rcv_label_counts": per_study(tables["rcv_label_counts"], *by_category),
         "gene_counts": explore.count_matrix(ws.gene_counts, "gene", categories),
         "condition_counts": explore.count_matrix(ws.condition_counts, "condition", categories),
     }

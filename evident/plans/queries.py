@@ -367,7 +367,7 @@ def exploration_table_manifest(spark, data_dir):
 
 def dataset_summary(spark, data_dir):
     ws = workspace(spark, data_dir)
-    return explore.dataset_summary(ws.annotated, ws.evidence)
+    return explore.dataset_summary(ws.annotated, ws.evidence, ws.study_pairs)
 
 
 def pathogenic_variants(spark, data_dir):

@@ -97,13 +97,15 @@ class Workspace:
 
     @cached_property
     def gene_counts(self) -> DataFrame:
-        return explore.counts_by_gene(self.annotated, self.evidence, self.dimension,
-                                      self.study_pairs, self.variant_display)
+        """Per study, gene and category counts; read by the count, top-25 and matrix tables."""
+        return self._keep(explore.counts_by_gene(self.annotated, self.evidence, self.dimension,
+                                                 self.study_pairs, self.variant_display))
 
     @cached_property
     def condition_counts(self) -> DataFrame:
-        return explore.counts_by_condition(self.annotated, self.evidence, self.dimension,
-                                           self.study_pairs, self.variant_display)
+        """Per study, condition and category counts; read by the count, top-25 and order tables."""
+        return self._keep(explore.counts_by_condition(self.annotated, self.evidence, self.dimension,
+                                                      self.study_pairs, self.variant_display))
 
 
 _WORKSPACES: dict[tuple[str, str], Workspace] = {}
