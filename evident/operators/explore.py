@@ -114,14 +114,20 @@ def variant_display(evidence: Evidence, partitions: int | None = None) -> DataFr
 
 # -- per-study counts ---------------------------------------------------------
 
-def counts_by_variant_label(annotated: DataFrame, evidence: Evidence, dimension: DataFrame) -> DataFrame:
-    """Distinct variants per study and display verdict, with category order."""
-    ids = annotated.where(F.col("hgvs_id").isNotNull()).select("study_id", *VARIANT, "clinical_significance").distinct()
-    anyp = any_pathogenic_label(evidence.rows)
-    shown = ids.join(anyp, on=VARIANT, how="left").select(
-        "study_id", "hgvs_id",
-        display_text(verdict_display(F.col("clinical_significance"), F.col("any_pathogenic_label"))).alias("label"),
-    ).distinct()
+def counts_by_variant_label(annotated: DataFrame, evidence: Evidence, dimension: DataFrame,
+                            pairs: DataFrame | None = None, display: DataFrame | None = None) -> DataFrame:
+    """Distinct variants per study and display verdict, with category order.
+
+    A study's variants without evidence rows read the display text of
+    ``UNREPORTED``.
+    """
+    shown_verdicts = display if display is not None else variant_display(evidence)
+    unreported = display_text(verdict_display(F.lit(None).cast("string"), F.lit(False)))
+    shown = (
+        _pairs(annotated, pairs).join(shown_verdicts, on=VARIANT, how="left")
+        .select("study_id", "hgvs_id", F.coalesce(F.col("vdisp"), unreported).alias("label"))
+        .distinct()
+    )
     counts = shown.groupBy("study_id", "label").agg(F.count(F.lit(1)).alias("n_variants"))
     return lookup_category(counts, "label", dimension).select("study_id", "label", "n_variants", "sort_order")
 

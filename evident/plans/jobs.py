@@ -270,7 +270,7 @@ def exploration_tables(ws: Workspace, all_conditions: bool = False) -> dict[str,
         "data_summary": explore.dataset_summary(a, ev, ws.study_pairs),
         "pathogenic_variants": explore.pathogenic_variants(a, ev, all_conditions),
         "pathogenic_details": explore.pathogenic_details(a, ev, all_conditions, pairs=ws.study_pairs),
-        "variant_label_counts": explore.counts_by_variant_label(a, ev, dim),
+        "variant_label_counts": explore.counts_by_variant_label(a, ev, dim, ws.study_pairs, ws.variant_display),
         "rcv_label_counts": explore.counts_by_rcv_label(a, ev, dim, ws.study_pairs),
         "gene_counts": ws.gene_counts,
         "condition_counts": ws.condition_counts,

@@ -382,7 +382,7 @@ def pathogenic_details(spark, data_dir):
 
 def counts_by_variant_label(spark, data_dir):
     ws = workspace(spark, data_dir)
-    return explore.counts_by_variant_label(ws.annotated, ws.evidence, ws.dimension)
+    return explore.counts_by_variant_label(ws.annotated, ws.evidence, ws.dimension, ws.study_pairs, ws.variant_display)
 
 
 def counts_by_rcv_label(spark, data_dir):
@@ -427,7 +427,7 @@ def top_gene_categories(spark, data_dir):
 
 def label_shares(spark, data_dir):
     ws = workspace(spark, data_dir)
-    counts = explore.counts_by_variant_label(ws.annotated, ws.evidence, ws.dimension)
+    counts = explore.counts_by_variant_label(ws.annotated, ws.evidence, ws.dimension, ws.study_pairs, ws.variant_display)
     return explore.label_shares(counts, ws.dimension)
 
 
