@@ -44,7 +44,8 @@ class Evidence:
 
     @cached_property
     def current(self) -> DataFrame:
-        return snapshot.current_snapshot(self.records)
+        """Current snapshot, hash-partitioned by (build, hgvs_id)."""
+        return self._keep(snapshot.current_snapshot(self.records))
 
     @cached_property
     def condition_rows(self) -> DataFrame:
@@ -54,14 +55,15 @@ class Evidence:
     def rows(self) -> DataFrame:
         """flatten_evidence: distinct rows, hash-partitioned by variant.
 
-        The explicit partitioning by (build, hgvs_id) with the session's
-        shuffle partition count is kept by the materialized table, so every
-        per-variant aggregate and join built on it (verdicts, statistics,
-        label sets, flags) runs without another shuffle of the evidence.
-        One variant has at most a few hundred rows, so the key is not skewed.
+        The current snapshot is already partitioned by (build, hgvs_id); the
+        decode and explodes keep that layout and the distinct runs within
+        it, so the rows need no shuffle of their own.  The materialized table
+        keeps the layout, so every per-variant aggregate and join built on it
+        (verdicts, statistics, label sets, flags) runs without another
+        shuffle.  One variant has at most a few hundred rows, so the key is
+        not skewed.
         """
-        n = int(self.records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = self.condition_rows.select(*flatten.EVIDENCE_COLUMNS).repartition(n, *VARIANT)
+        rows = self.condition_rows.select(*flatten.EVIDENCE_COLUMNS)
         return self._keep(rows.distinct())
 
     @cached_property

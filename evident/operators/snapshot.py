@@ -6,7 +6,7 @@ then payload text, so a late-ingested row of an older release never beats a
 newer release and exact duplicates collapse.  All of it is one keyed
 aggregate: a ``max`` over a struct compares field by field, partial
 aggregation runs map-side, and the output stays hash-partitioned by
-(hgvs_id, build) for the per-variant work that follows.
+(build, hgvs_id) for the per-variant work that follows.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def current_snapshot(records: DataFrame) -> DataFrame:
     """Latest version of every evidence record per (hgvs_id, build)."""
     latest = F.max(F.struct("release_date", "ingested_at", "payload")).alias("r")
     return (
-        records.groupBy(*KEY)
+        records.groupBy("build", "hgvs_id")
         .agg(latest)
         .select("hgvs_id", "build", "r.release_date", "r.ingested_at", "r.payload")
     )
