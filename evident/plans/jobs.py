@@ -21,6 +21,7 @@ from evident.functions.variants import invalid_reason
 from evident.operators import annotate, explore, inputs, snapshot
 from evident.operators.annotate import Evidence
 from evident.plans.workspace import Workspace
+from evident.session import materialize
 from evident.sources.sinks import genome_ordered, read_if_exists, text_columns, write_partitioned, write_table
 from evident.sources.tables import InputTables
 
@@ -192,15 +193,15 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*SUMMARY_COLUMNS)
 
 
-def with_pass_through(annotated: DataFrame, lines: DataFrame, registry: DataFrame) -> DataFrame:
+def with_pass_through(annotated: DataFrame, registry: DataFrame) -> DataFrame:
     """Study summary rows with the pass-through columns each study requested.
 
-    A column its study did not request reads NULL; a missing or empty
-    request list means none.
+    ``annotated`` carries the lines' pass-through values; a column its study
+    did not request reads NULL, and a missing or empty request list means
+    none.  The registry side is one row per study.
     """
     wanted = inputs.requested_columns(registry)
-    values = lines.select("study_id", "line_no", *PASS_THROUGH)
-    rows = annotated.join(values, on=["study_id", "line_no"], how="left").join(wanted, on="study_id", how="left")
+    rows = annotated.join(wanted, on="study_id", how="left")
     return rows.select(
         "study_id", "line_no", "hgvs_id", "status", "clinical_significance", "rule", "labels",
         *[F.when(F.coalesce(F.col(f"want_{c}"), F.lit(False)), F.col(c)).alias(c) for c in PASS_THROUGH],
@@ -209,18 +210,19 @@ def with_pass_through(annotated: DataFrame, lines: DataFrame, registry: DataFram
 
 def study_annotations(ws: Workspace) -> DataFrame:
     """Study summaries with requested pass-through columns, for every study."""
-    return with_pass_through(ws.annotated, ws.lines, ws.tables.study_registry)
+    return with_pass_through(ws.annotated_lines, ws.tables.study_registry)
 
 
 def annotate_study(spark: SparkSession, tables: InputTables, study_id: str, build: str | None = None,
                    out_dir: str | None = None) -> DataFrame:
     """Annotate one study's variant file and return its summary.
 
-    The study's lines are read with a pushed-down filter; only the evidence
-    records of its variants are resolved.  ``build`` overrides the study's
-    registered genome build.  Requested pass-through columns the file lacks
-    are logged.  With ``out_dir`` the summary and evidence tables are written
-    under that run folder.  An unknown study fails naming it.
+    The study's lines are read with a pushed-down filter and materialized
+    once; only the evidence records of its variants are resolved, also
+    once.  ``build`` overrides the study's registered genome build.
+    Requested pass-through columns the file lacks are logged.  With
+    ``out_dir`` the summary and evidence tables are written under that run
+    folder.  An unknown study fails naming it.
     """
     reg = tables.study_registry.where(F.col("study_id") == F.lit(study_id))
     found = reg.select("build", "pass_through").collect()
@@ -233,11 +235,11 @@ def annotate_study(spark: SparkSession, tables: InputTables, study_id: str, buil
             log.warning("study %s requested column %r that its file lacks", study_id, name)
     if build is not None:
         reg = reg.withColumn("build", F.lit(build))
-    lines = inputs.input_lines(tables.variant_calls.where(F.col("study_id") == F.lit(study_id)), reg)
+    lines = materialize(inputs.input_lines(tables.variant_calls.where(F.col("study_id") == F.lit(study_id)), reg))
     keys = inputs.lookup_keys(lines)
-    evidence = Evidence(tables.annotation_records.join(keys, on=VARIANT, how="left_semi"))
-    annotated = annotate.annotated_summary(lines, evidence)
-    result = with_pass_through(annotated, lines, reg)
+    evidence = Evidence(tables.annotation_records.join(keys, on=VARIANT, how="left_semi"), materialize=True)
+    annotated = annotate.annotated_summary(lines, evidence, extra_columns=[F.col(c) for c in PASS_THROUGH])
+    result = with_pass_through(annotated, reg)
     if out_dir is not None:
         write_partitioned(result, f"{out_dir}/summary", ["study_id"])
         found_keys = inputs.lookup_found(lines, tables.annotation_records)

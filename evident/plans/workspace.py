@@ -55,9 +55,10 @@ class Workspace:
 
     @cached_property
     def annotated_lines(self) -> DataFrame:
-        """Annotated summary rows plus each line's chromosome rank and position."""
-        place = [chromosome_rank(F.col("chrom")).alias("chrom_rank"), F.col("pos")]
-        return self._keep(annotate.annotated_summary(self.lines, self.evidence, extra_columns=place))
+        """Annotated summary rows plus each line's chromosome rank, position and pass-through values."""
+        carried = [chromosome_rank(F.col("chrom")).alias("chrom_rank"), F.col("pos"),
+                   *[F.col(c) for c in inputs.PASS_THROUGH_COLUMNS.values()]]
+        return self._keep(annotate.annotated_summary(self.lines, self.evidence, extra_columns=carried))
 
     @cached_property
     def annotated(self) -> DataFrame:
