@@ -9,15 +9,11 @@ registry side is small.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evident.functions.variants import chromosome_rank, hgvs_id, invalid_reason
 
-log = logging.getLogger(__name__)
-
 REQUIRED_COLUMNS = ("chrom", "pos", "ref", "alt")
 # File column names of the optional pass-through fields, and their table names.
 PASS_THROUGH_COLUMNS = {
@@ -79,14 +75,6 @@ def with_build_and_id(lines: DataFrame, registry: DataFrame) -> DataFrame:
     ).select(*LINE_COLUMNS)
 
 
-def unregistered_line_count(calls: DataFrame, registry: DataFrame) -> DataFrame:
-    """Number of distinct lines whose study is not registered (one row)."""
-    return (
-        distinct_lines(calls).join(registry.select("study_id"), on="study_id", how="left_anti")
-        .agg(F.count(F.lit(1)).alias("n_unregistered_lines"))
-    )
-
-
 def variant_id_build(lines: DataFrame) -> DataFrame:
     """Distinct (build, hgvs_id) with its position and number of lines."""
     return (
@@ -102,11 +90,6 @@ def invalid_call_rows(lines: DataFrame) -> DataFrame:
     return lines.select("study_id", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def valid_lines(lines: DataFrame) -> DataFrame:
-    """Lines whose coordinates can form a variant id."""
-    return lines.where(invalid_reason(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt")).isNull())
-
-
 def chromosome_ranks(calls: DataFrame) -> DataFrame:
     """Rank of every distinct chromosome spelling (NULL excluded)."""
     return (
@@ -132,16 +115,6 @@ def input_column_projection(registry: DataFrame) -> DataFrame:
     )
 
 
-def warn_missing_columns(projection_rows) -> None:
-    """Log one warning per requested column a study file lacks.
-
-    ``projection_rows`` are collected rows of :func:`input_column_projection`
-    restricted to ``present = false`` (bounded by studies x requests).
-    """
-    for r in projection_rows:
-        log.warning("study %s requested column %r that its file lacks", r["study_id"], r["column_name"])
-
-
 def requested_columns(registry: DataFrame) -> DataFrame:
     """Per study, which of the pass-through table columns were requested."""
     req = F.coalesce(F.col("pass_through"), F.array().cast("array<string>"))

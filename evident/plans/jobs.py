@@ -30,9 +30,6 @@ log = logging.getLogger(__name__)
 VARIANT = ["build", "hgvs_id"]
 SUMMARY_COLUMNS = annotate.SUMMARY_COLUMNS
 PASS_THROUGH = list(inputs.PASS_THROUGH_COLUMNS.values())
-STUDY_SUMMARY_COLUMNS = [
-    "study_id", "line_no", "hgvs_id", "status", "clinical_significance", "rule", "labels", *PASS_THROUGH,
-]
 MANIFEST_COLUMNS = ["study_id", "build", "n_lines", "n_invalid", "n_variants", "n_reported", "n_pathogenic_any"]
 
 # Exploration tables written per study, in writing order.

@@ -62,3 +62,18 @@ def test_unrequested_columns_read_null(spark, files):
 def test_missing_variant_column_fails_naming_it(spark, files):
     with pytest.raises(ValueError, match="POS"):
         read_variant_files(spark, [VariantFile("S2", str(files / "s2.csv"))])
+
+
+def test_registered_files_resolve_under_a_folder(spark):
+    from evident.sources.tables import STUDY_REGISTRY_SCHEMA
+    from evident.sources.variant_files import files_of_registry
+
+    registry = spark.createDataFrame(
+        [("S1", None, "hg19", "s1.txt", ["P-value"], None), ("S2", None, "hg38", "s2.csv", None, None)],
+        STUDY_REGISTRY_SCHEMA,
+    )
+    files = sorted(files_of_registry(registry, "/in/"), key=lambda f: f.study_id)
+    assert [(f.study_id, f.path, f.pass_through, f.delimiter) for f in files] == [
+        ("S1", "/in/s1.txt", ("P-value",), "\t"),
+        ("S2", "/in/s2.csv", (), ","),
+    ]
