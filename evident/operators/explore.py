@@ -123,9 +123,12 @@ def counts_by_variant_label(annotated: DataFrame, evidence: Evidence, dimension:
     """
     shown_verdicts = display if display is not None else variant_display(evidence)
     unreported = display_text(verdict_display(F.lit(None).cast("string"), F.lit(False)))
+    # A study has one build, so distinct (study, build, variant, label) rows
+    # count distinct variants; keeping the build lets the distinct run inside
+    # the variant layout of the pairs without a shuffle.
     shown = (
         _pairs(annotated, pairs).join(shown_verdicts, on=VARIANT, how="left")
-        .select("study_id", "hgvs_id", F.coalesce(F.col("vdisp"), unreported).alias("label"))
+        .select("study_id", *VARIANT, F.coalesce(F.col("vdisp"), unreported).alias("label"))
         .distinct()
     )
     counts = shown.groupBy("study_id", "label").agg(F.count(F.lit(1)).alias("n_variants"))
@@ -140,10 +143,16 @@ def counts_by_rcv_label(annotated: DataFrame, evidence: Evidence, dimension: Dat
         .select(*VARIANT, "accession", display_text(display_rewrite(F.col("label"))).alias("label"))
         .distinct()
     )
-    rows = _pairs(annotated, pairs).join(labels, on=VARIANT).select("study_id", "label", "hgvs_id", "accession").distinct()
-    per_variant = rows.groupBy("study_id", "label", "hgvs_id").agg(F.count("accession").alias("n_acc"))
+    # Accessions are collected per (variant, study, label) inside the variant
+    # layout (bounded by a variant's submissions); a study has one build, so
+    # one row per variant there counts distinct variants per study.
+    per_variant = (
+        _pairs(annotated, pairs).join(labels, on=VARIANT)
+        .groupBy(*VARIANT, "study_id", "label")
+        .agg(F.size(F.collect_set("accession")).alias("n_acc"))
+    )
     counts = per_variant.groupBy("study_id", "label").agg(
-        F.count(F.lit(1)).alias("n_variants"), F.sum("n_acc").alias("n_pairs")
+        F.count(F.lit(1)).alias("n_variants"), F.sum("n_acc").cast("bigint").alias("n_pairs")
     )
     return lookup_category(counts, "label", dimension).select("study_id", "label", "n_variants", "n_pairs", "sort_order")
 
@@ -160,7 +169,7 @@ def _grouped_counts(annotated: DataFrame, evidence: Evidence, dimension: DataFra
         _pairs(annotated, pairs)
         .join(per_variant_group, on=VARIANT)
         .join(display if display is not None else variant_display(evidence), on=VARIANT)
-        .select("study_id", out, "vdisp", "hgvs_id")
+        .select("study_id", *VARIANT, out, "vdisp")
         .distinct()
     )
     n = d.groupBy("study_id", out, "vdisp").agg(F.count(F.lit(1)).alias("n"))
