@@ -40,7 +40,14 @@ class Evidence:
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Materialize a per-variant table, keeping its partitioning by variant."""
-        return session.materialize(df, keep_partitioning=True) if self._materialize else df
+        if not self._materialize:
+            return df
+        return session.materialize(df, keep_partitioning=True, partitions=self.partitions)
+
+    @cached_property
+    def partitions(self) -> int:
+        """Partition count of the variant layout, sized from the evidence records."""
+        return session.layout_partitions(self.records)
 
     @cached_property
     def current(self) -> DataFrame:

@@ -76,7 +76,8 @@ class Workspace:
         return explore.alias_dimension(self.tables.significance_categories)
 
     def _partitions(self) -> int:
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        """Partition count of the variant layout shared with the evidence tables."""
+        return self.evidence.partitions
 
     @cached_property
     def study_pairs(self) -> DataFrame:
@@ -87,14 +88,16 @@ class Workspace:
         holds at most one row per study, and per-variant tables join it
         without a shuffle.
         """
-        pairs = explore.study_variants(self.annotated).repartition(self._partitions(), "build", "hgvs_id")
-        return session.materialize(pairs, keep_partitioning=True) if self._materialize else pairs
+        n = self._partitions()
+        pairs = explore.study_variants(self.annotated).repartition(n, "build", "hgvs_id")
+        return session.materialize(pairs, keep_partitioning=True, partitions=n) if self._materialize else pairs
 
     @cached_property
     def variant_display(self) -> DataFrame:
         """Display verdict texts per variant, partitioned by variant."""
-        shown = explore.variant_display(self.evidence, self._partitions())
-        return session.materialize(shown, keep_partitioning=True) if self._materialize else shown
+        n = self._partitions()
+        shown = explore.variant_display(self.evidence, n)
+        return session.materialize(shown, keep_partitioning=True, partitions=n) if self._materialize else shown
 
     @cached_property
     def gene_counts(self) -> DataFrame:

@@ -79,7 +79,26 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, keep_partitioning: bool = False):
+def layout_partitions(df) -> int:
+    """Partition count for a keyed layout of ``df``, from its estimated size.
+
+    The optimizer's size estimate of the plan (file sizes for a scan) is cut
+    into pieces of ``spark.sql.adaptive.advisoryPartitionSizeInBytes``,
+    at least one and at most ``spark.sql.shuffle.partitions``: what adaptive
+    coalescing would choose, fixed up front so that every table laid out by
+    the same key gets the same count.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    advisory = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
+    )
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-size // max(1, advisory))))
+
+
+def materialize(df, keep_partitioning: bool = False, partitions: int | None = None):
     """Compute ``df`` once and cut its lineage for the plans that reuse it.
 
     With a shared checkpoint folder the rows are written there (reliable
@@ -87,11 +106,11 @@ def materialize(df, keep_partitioning: bool = False):
     from the written table).  Without one the rows are persisted in memory
     and on local disk, keeping the lineage for recomputation.
 
-    ``keep_partitioning`` is for tables already hash-partitioned by their key
-    with an explicit partition count and no skew: the checkpoint job then
-    runs without adaptive re-planning, whose final plan does not report a
-    partitioning, so the written table keeps its hash partitioning and later
-    aggregates and joins on that key need no shuffle.
+    ``keep_partitioning`` is for tables hash-partitioned by their key with no
+    skew: the checkpoint job then runs without adaptive re-planning, whose
+    final plan does not report a partitioning, so the written table keeps
+    its hash partitioning and later aggregates and joins on that key need no
+    shuffle.  ``partitions`` sets the shuffle partition count of that job.
     """
     from pyspark import StorageLevel
 
@@ -100,10 +119,14 @@ def materialize(df, keep_partitioning: bool = False):
         return df.persist(StorageLevel.MEMORY_AND_DISK)
     if not keep_partitioning:
         return df.checkpoint(eager=True)
-    key = "spark.sql.adaptive.enabled"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    settings = {"spark.sql.adaptive.enabled": "false"}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         return df.checkpoint(eager=True)
     finally:
-        spark.conf.set(key, previous)
+        for k, v in previous.items():
+            spark.conf.set(k, v)
