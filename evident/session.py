@@ -83,10 +83,11 @@ def layout_partitions(df) -> int:
     """Partition count for a keyed layout of ``df``, from its estimated size.
 
     The optimizer's size estimate of the plan (file sizes for a scan) is cut
-    into pieces of ``spark.sql.adaptive.advisoryPartitionSizeInBytes``,
-    at least one and at most ``spark.sql.shuffle.partitions``: what adaptive
-    coalescing would choose, fixed up front so that every table laid out by
-    the same key gets the same count.
+    into pieces of ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, but
+    never fewer than the cluster's default parallelism (the decode of
+    compressed JSON is CPU-bound, so every core gets a share) and never more
+    than ``spark.sql.shuffle.partitions``.  It is fixed up front so that
+    every table laid out by the same key gets the same count.
     """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
@@ -95,7 +96,8 @@ def layout_partitions(df) -> int:
         spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
     )
     cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, -(-size // max(1, advisory))))
+    by_size = -(-size // max(1, advisory))
+    return max(1, min(cap, max(spark.sparkContext.defaultParallelism, by_size)))
 
 
 def materialize(df, keep_partitioning: bool = False, partitions: int | None = None):
