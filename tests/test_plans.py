@@ -63,3 +63,22 @@ def test_hot_variant_join_is_split_by_adaptive_execution(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_layout_partitions_between_parallelism_and_shuffle_partitions(spark):
+    from evident.session import layout_partitions
+
+    small = spark.range(10)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "64")
+        assert layout_partitions(small) == spark.sparkContext.defaultParallelism
+        spark.conf.set("spark.sql.shuffle.partitions", "2")
+        assert layout_partitions(small) == 2
+        spark.conf.set("spark.sql.shuffle.partitions", "64")
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+        big = spark.range(100_000)
+        assert layout_partitions(big) == 64
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
