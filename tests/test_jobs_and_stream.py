@@ -313,3 +313,29 @@ def test_label_count_text_is_in_category_order(spark):
     values = [ln.split("\t")[column] for t in texts for ln in t[1:]]
     orders = [int(v) if v else 1 << 30 for v in values]
     assert orders and orders == sorted(orders)
+
+
+def test_loading_twice_gives_the_same_tables(spark):
+    data_dir = str(data_root() / "odd")
+    ws = Workspace(spark, data_dir, materialize=True)
+    out = tempfile.mkdtemp(prefix="run-load-")
+    first = jobs.load_variant_calls(ws, out).collect()
+    second = jobs.load_variant_calls(ws, out).collect()
+    assert difference(first, second) == ""
+    assert difference(first, ws.lines.collect()) == ""
+    quarantine = spark.read.parquet(f"{out}/quarantine").select("study_id", "line_no", "reason").collect()
+    assert difference(quarantine, inputs.invalid_call_rows(ws.lines).collect()) == ""
+
+
+def test_single_study_build_override_changes_the_lookup(spark):
+    data_dir = str(data_root() / "odd")
+    tables = InputTables.load(spark, data_dir)
+    reg = tables.study_registry.orderBy("study_id").first()
+    other = "hg38" if reg["build"] == "hg19" else "hg19"
+    registered = jobs.annotate_study(spark, tables, reg["study_id"]).collect()
+    overridden = jobs.annotate_study(spark, tables, reg["study_id"], build=other).collect()
+    assert {r.line_no for r in registered} == {r.line_no for r in overridden}
+    records = tables.annotation_records.where(F.col("build") == other).select("hgvs_id").distinct()
+    found = {r.hgvs_id for r in records.collect()}
+    # Evidence is looked up in the overriding build only.
+    assert all(r.hgvs_id in found for r in overridden if r.status == "reported")
