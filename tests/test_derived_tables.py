@@ -87,3 +87,116 @@ def test_approx_top_conditions_estimates(spark):
     cut = min(r.approx_variants for r in got)
     names = {r.condition for r in got}
     assert all(c in names for c, n in exact.items() if n > cut * 1.1 + 1)
+
+
+def test_pinned_condition_order(spark):
+    groups = defaultdict(set)
+    for r in queries.counts_by_condition(spark, _dir()).collect():
+        groups[r.study_id].add(r.condition)
+    want = {}
+    for study, names in groups.items():
+        pinned = [c for c in ("not provided", "not specified") if c in names]
+        if pinned:
+            rest = sorted((c for c in names if c not in pinned), reverse=True)
+            order = pinned + rest
+        else:
+            order = sorted(names)
+        for i, c in enumerate(order, start=1):
+            want[(study, c)] = i
+    got = {(r.study_id, r.condition): r.position for r in queries.pinned_condition_order(spark, _dir()).collect()}
+    assert got == want
+
+
+def test_ranked_label_set(spark):
+    dim = {r.lookup_key: r.sort_order for r in queries.alias_dimension(spark, _dir()).collect()}
+
+    def rank(label):
+        if label in dim:
+            return dim[label]
+        return dim.get(label.lower())
+
+    want = {}
+    for r in queries.label_set_per_variant(spark, _dir()).collect():
+        ordered = sorted(r.labels, key=lambda x: (rank(x) if rank(x) is not None else 24, x))
+        want[(r.build, r.hgvs_id)] = (ordered, [x for x in ordered if rank(x) is not None])
+    got = {(r.build, r.hgvs_id): (list(r.ranked_labels), list(r.known_labels))
+           for r in queries.ranked_label_set(spark, _dir()).collect()}
+    assert got == want
+
+
+def test_gene_count_matrix_matches_long_counts(spark):
+    long = queries.counts_by_gene(spark, _dir()).collect()
+    matrix = queries.gene_count_matrix(spark, _dir())
+    categories = matrix.columns[3:]
+    cells = {(r.study_id, r.gene, r.category): r.n_variants for r in long}
+    totals = {(r.study_id, r.gene): r.total for r in long}
+    rows = matrix.collect()
+    assert len(rows) == len(totals)
+    for r in rows:
+        assert r["Total"] == totals[(r.study_id, r.gene)]
+        for c in categories:
+            assert r[c] == cells.get((r.study_id, r.gene, c), 0)
+
+
+def test_pathogenic_share_by_gene(spark):
+    stats = {(r.build, r.hgvs_id): r for r in queries.variant_stats(spark, _dir()).collect()}
+    genes = {(r.build, r.hgvs_id, r.gene_symbol)
+             for r in queries.flatten_evidence(spark, _dir()).where(F.col("gene_symbol").isNotNull()).collect()}
+    acc = defaultdict(lambda: [0, 0, 0])
+    for build, hgvs_id, gene in genes:
+        s = stats[(build, hgvs_id)]
+        a = acc[(build, gene)]
+        a[0] += 1
+        a[1] += int(bool(s.patho_any))
+        a[2] += int(bool(s.patho_all))
+    want = {k: (v[0], v[1], v[2], v[1] / v[0]) for k, v in acc.items()}
+    got = {(r.build, r.gene_symbol): (r.n_variants, r.n_patho_any, r.n_patho_all, r.share_any)
+           for r in queries.pathogenic_share_by_gene(spark, _dir()).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k][:3] == v[:3] and abs(got[k][3] - v[3]) < 1e-9
+
+
+def test_conflicts_by_gene(spark):
+    genes = defaultdict(set)
+    for r in queries.flatten_evidence(spark, _dir()).where(F.col("gene_symbol").isNotNull()).collect():
+        genes[(r.build, r.hgvs_id)].add(r.gene_symbol)
+    conf = {(r.build, r.hgvs_id, r.condition) for r in queries.flag_conflicting_condition(spark, _dir()).collect()}
+    dup = {(r.build, r.hgvs_id, r.condition) for r in queries.flag_duplicated_condition(spark, _dir()).collect()}
+    acc = defaultdict(lambda: (set(), set(), set()))
+    for kind, flags in ((0, conf), (1, dup)):
+        for build, hgvs_id, condition in flags:
+            for g in genes.get((build, hgvs_id), ()):
+                a = acc[(build, g)]
+                a[kind].add((hgvs_id, condition))
+                a[2].add(hgvs_id)
+    want = {k: (len(v[0]), len(v[1]), len(v[2])) for k, v in acc.items()}
+    got = {(r.build, r.gene_symbol): (r.n_conflicting, r.n_duplicated, r.n_variants_flagged)
+           for r in queries.conflicts_by_gene(spark, _dir()).collect()}
+    assert got == want
+
+
+def test_counts_by_rcv_label(spark):
+    from evident.functions.labels import DISPLAY_REWRITES
+
+    def shown(label):
+        t = label.strip()
+        for old, new in DISPLAY_REWRITES:
+            t = t.replace(old, new)
+        t = t[:1].upper() + t[1:].lower()
+        return t.replace("/ likely", "/ Likely")
+
+    pairs = {(r.study_id, r.build, r.hgvs_id) for r in queries.annotated_summary(spark, _dir()).collect()
+             if r.hgvs_id is not None}
+    by_variant = defaultdict(set)
+    for r in queries.flatten_evidence(spark, _dir()).where(F.col("label").isNotNull()).collect():
+        by_variant[(r.build, r.hgvs_id)].add((shown(r.label), r.accession))
+    variants, accs = defaultdict(set), defaultdict(set)
+    for study, build, hgvs_id in pairs:
+        for label, accession in by_variant.get((build, hgvs_id), ()):
+            variants[(study, label)].add(hgvs_id)
+            if accession is not None:
+                accs[(study, label)].add((hgvs_id, accession))
+    want = {k: (len(v), len(accs[k])) for k, v in variants.items()}
+    got = {(r.study_id, r.label): (r.n_variants, r.n_pairs) for r in queries.counts_by_rcv_label(spark, _dir()).collect()}
+    assert got == want
