@@ -200,3 +200,43 @@ def test_counts_by_rcv_label(spark):
     want = {k: (len(v), len(accs[k])) for k, v in variants.items()}
     got = {(r.study_id, r.label): (r.n_variants, r.n_pairs) for r in queries.counts_by_rcv_label(spark, _dir()).collect()}
     assert got == want
+
+
+def test_variant_collapse_lists(spark):
+    acc = defaultdict(lambda: (set(), set(), set(), set()))
+    for r in queries.flatten_evidence(spark, _dir()).collect():
+        a = acc[(r.build, r.hgvs_id)]
+        for i, v in enumerate((r.gene_symbol, r.rsid, r.condition, r.accession)):
+            if v is not None:
+                a[i].add(v)
+    want = {k: (sorted(v[0]), sorted(v[1]), sorted(v[2]), len(v[3])) for k, v in acc.items()}
+    got = {(r.build, r.hgvs_id): (list(r.gene_symbols), list(r.rsids), list(r.conditions), r.n_accessions)
+           for r in queries.variant_collapse(spark, _dir()).collect()}
+    assert got == want
+
+
+def test_flag_duplicated_condition_entries(spark):
+    rows = queries.flatten_evidence(spark, _dir()).collect()
+    names = defaultdict(set)
+    accs = defaultdict(set)
+    for r in rows:
+        if r.condition is not None and r.accession is not None:
+            names[(r.build, r.hgvs_id, r.accession)].add(r.condition)
+            accs[(r.build, r.hgvs_id, r.condition)].add(r.accession)
+    want = {
+        k: {a: "; ".join(sorted(names[(k[0], k[1], a)])) for a in v}
+        for k, v in accs.items() if len(v) >= 2
+    }
+    got = {(r.build, r.hgvs_id, r.condition): dict(r.entries)
+           for r in queries.flag_duplicated_condition(spark, _dir()).collect()}
+    assert got == want
+
+
+def test_approx_variants_by_gene(spark):
+    exact = defaultdict(set)
+    for r in queries.flatten_evidence(spark, _dir()).where(F.col("gene_symbol").isNotNull()).collect():
+        exact[(r.build, r.gene_symbol)].add(r.hgvs_id)
+    got = {(r.build, r.gene_symbol): r.approx_variants for r in queries.approx_variants_by_gene(spark, _dir()).collect()}
+    assert got.keys() == exact.keys()
+    for k, ids in exact.items():
+        assert abs(got[k] - len(ids)) <= max(1, 0.05 * len(ids))
