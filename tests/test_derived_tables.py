@@ -240,3 +240,29 @@ def test_approx_variants_by_gene(spark):
     assert got.keys() == exact.keys()
     for k, ids in exact.items():
         assert abs(got[k] - len(ids)) <= max(1, 0.05 * len(ids))
+
+
+def test_genome_ordered_summary(spark):
+    import re
+
+    def rank(chrom):
+        c = re.sub(r"^chr", "", chrom.strip().lower())
+        if c.isdigit():
+            return int(c)
+        return {"x": 24, "y": 25, "mt": 26}.get(c, 30)
+
+    best = {}
+    for r in queries.clean_input_lines(spark, _dir()).where(F.col("hgvs_id").isNotNull()).collect():
+        key = (r.study_id, r.hgvs_id)
+        cur = best.get(key, (1 << 30, 1 << 62))
+        best[key] = (min(cur[0], rank(r.chrom)), min(cur[1], r.pos))
+    by_study = defaultdict(list)
+    for (study, hgvs_id), (rk, pos) in best.items():
+        by_study[study].append((rk, pos, hgvs_id))
+    want = {}
+    for study, items in by_study.items():
+        for i, (rk, pos, hgvs_id) in enumerate(sorted(items), start=1):
+            want[(study, hgvs_id)] = (rk, pos, i)
+    got = {(r.study_id, r.hgvs_id): (r.chrom_rank, r.pos, r.order_index)
+           for r in queries.genome_ordered_summary(spark, _dir()).collect()}
+    assert got == want
