@@ -266,3 +266,17 @@ def test_genome_ordered_summary(spark):
     got = {(r.study_id, r.hgvs_id): (r.chrom_rank, r.pos, r.order_index)
            for r in queries.genome_ordered_summary(spark, _dir()).collect()}
     assert got == want
+
+
+def test_condition_count_matrix_matches_long_counts(spark):
+    long = queries.counts_by_condition(spark, _dir()).collect()
+    matrix = queries.condition_count_matrix(spark, _dir())
+    assert matrix.columns[:3] == ["study_id", "condition", "Total"]
+    categories = matrix.columns[3:]
+    cells = {(r.study_id, r.condition, r.category): r.n_variants for r in long}
+    totals = {(r.study_id, r.condition): r.total for r in long}
+    rows = matrix.collect()
+    assert len(rows) == len(totals)
+    for r in rows:
+        assert r["Total"] == totals[(r.study_id, r.condition)]
+        assert all(r[c] == cells.get((r.study_id, r.condition, c), 0) for c in categories)
