@@ -1,7 +1,7 @@
 """Removing long passages that occur more than once in a corpus.
 
 Every byte is removed that lies in a string of 200 bytes which also starts
-elsewhere.  Each such string is led by an anchor, the 32 bytes in it whose hash
+elsewhere.  Each such string is led by an anchor, the 24 bytes in it whose hash
 is smallest: equal strings have equal anchors, so only suffixes behind anchors
 that occur twice are indexed.  Stretches of text around an anchor that recur as a
 whole need no index; what is left goes into a family of suffix arrays.  New
@@ -27,7 +27,7 @@ from evident.llm.batches import cells, gathered
 from evident.llm.storage import written
 
 LENGTH = 200
-ANCHOR = 32
+ANCHOR = 24
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(32)
 PLACE_BITS = np.uint64(31)
@@ -247,7 +247,8 @@ def without_repeated_text(docs: DataFrame) -> DataFrame:
     character).  Null texts count as empty; shorter texts stay whole.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), text.alias("text"))
+    # The digest need only tell rows of one doc_id apart; a short one takes less space in the shuffles.
+    texts = docs.select("doc_id", F.hash("text").cast("long").alias("digest"), text.alias("text"))
     spans = written(repeated_spans(texts)).withColumnsRenamed({"doc_id": "d", "digest": "h"})
     schema = pa.schema([("doc_id", pa.int64()), *((n, pa.int64()) for n in ("n_bytes", "n_removed", "n_spans")), ("kept", pa.binary())])
 
