@@ -35,10 +35,11 @@ def chromosome_rank(chrom: Column) -> Column:
     """Genome-order rank of a chromosome name.
 
     Trimmed and lower-cased, one leading ``chr`` stripped; digits give their
-    number, x / y / mt give 24 / 25 / 26, anything else 30.
+    number, x / y / mt give 24 / 25 / 26, anything else (numbers too long for
+    an integer, too) 30.
     """
     c = F.regexp_replace(F.lower(F.trim(chrom)), r"^chr", "")
-    rank = F.when(c.rlike(r"^[0-9]+$"), c.cast("int"))
+    rank = F.when(c.rlike(r"^[0-9]+$"), F.coalesce(c.try_cast("int"), F.lit(OTHER_CONTIG_RANK)))
     for name, value in SEX_AND_MITO_RANKS.items():
         rank = rank.when(c == F.lit(name), F.lit(value))
     return rank.otherwise(F.lit(OTHER_CONTIG_RANK)).cast("int")

@@ -76,14 +76,14 @@ def parse_payloads(current: DataFrame) -> DataFrame:
     flat_ids = F.transform_keys(
         F.map_filter(F.from_json("payload", "map<string,string>"),
                      lambda k, v: k.startswith(FLAT_IDENTIFIER_PREFIX) & v.isNotNull()),
-        lambda k, v: F.substring(k, len(FLAT_IDENTIFIER_PREFIX) + 1, 1 << 20),
+        lambda k, v: F.substring(k, F.lit(len(FLAT_IDENTIFIER_PREFIX) + 1), F.length(k)),
     )
     is_flat = rcv.isNull() & flat_present
     gene = F.col("p.gene")
     return base.select(
         "build",
         "hgvs_id",
-        F.col("p.variant_id").cast("double").cast("bigint").alias("variant_id"),
+        F.col("p.variant_id").try_cast("double").try_cast("bigint").alias("variant_id"),
         F.col("p.rsid").alias("rsid"),
         F.when(_json_shape(gene) == "object", F.from_json(gene, "struct<symbol string>").getField("symbol")).alias("gene_symbol"),
         F.when(_json_shape(gene) == "object", F.lit("object"))
@@ -124,7 +124,7 @@ def submissions(parsed: DataFrame) -> DataFrame:
         F.col("s.clinical_significance").alias("clinical_significance"),
         F.lower(F.trim(F.col("s.review_status"))).alias("review_status"),
         F.col("s.last_evaluated").alias("last_evaluated"),
-        F.col("s.number_submitters").cast("double").cast("bigint").alias("number_submitters"),
+        F.col("s.number_submitters").try_cast("double").try_cast("bigint").alias("number_submitters"),
         conditions.alias("conditions"),
     )
 

@@ -132,7 +132,8 @@ def snapshot_release_stats(records: DataFrame) -> DataFrame:
     first_release = (
         per_key_release.groupBy("build", "hgvs_id").agg(F.min("release_date").alias("first_release"))
     )
-    late_cutoff = F.col("release_date").cast("timestamp") + F.expr(f"INTERVAL {LATE_INGEST_DAYS} DAYS")
+    # Counted in whole UTC days, whatever time zone the session has.
+    late_cutoff = F.timestamp_seconds((F.unix_date("release_date") + LATE_INGEST_DAYS) * F.lit(86400).cast("bigint"))
     joined = per_key_release.join(first_release, on=["build", "hgvs_id"])
     return (
         joined.groupBy("build", "release_date")

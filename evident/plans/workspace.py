@@ -81,16 +81,13 @@ class Workspace:
 
     @cached_property
     def study_pairs(self) -> DataFrame:
-        """Distinct (study_id, build, hgvs_id) of the annotated lines, partitioned by variant.
+        """Distinct (study_id, build, hgvs_id) of the annotated lines.
 
-        Made distinct first (map-side, keyed by study and variant, so a very
-        common variant is spread), then laid out by variant: a variant then
-        holds at most one row per study, and per-variant tables join it
-        without a shuffle.
+        Kept without a layout by variant: a variant that most studies carry
+        has a row for each of them, and joins to its conditions and labels can
+        only be split where they shuffle.
         """
-        n = self._partitions()
-        pairs = explore.study_variants(self.annotated).repartition(n, "build", "hgvs_id")
-        return session.materialize(pairs, keep_partitioning=True, partitions=n) if self._materialize else pairs
+        return self._keep(explore.study_variants(self.annotated))
 
     @cached_property
     def variant_display(self) -> DataFrame:

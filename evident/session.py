@@ -85,9 +85,10 @@ def layout_partitions(df) -> int:
     The optimizer's size estimate of the plan (file sizes for a scan) is cut
     into pieces of ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, but
     never fewer than the cluster's default parallelism (the decode of
-    compressed JSON is CPU-bound, so every core gets a share) and never more
-    than ``spark.sql.shuffle.partitions``.  It is fixed up front so that
-    every table laid out by the same key gets the same count.
+    compressed JSON is CPU-bound, so every core gets a share).  The count has
+    no upper limit: tasks stay the same size however large the input is.  It
+    is fixed up front so that every table laid out by the same key gets the
+    same count.
     """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
@@ -95,9 +96,8 @@ def layout_partitions(df) -> int:
     advisory = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
         spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
     )
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_size = -(-size // max(1, advisory))
-    return max(1, min(cap, max(spark.sparkContext.defaultParallelism, by_size)))
+    return max(1, spark.sparkContext.defaultParallelism, by_size)
 
 
 def materialize(df, keep_partitioning: bool = False, partitions: int | None = None):

@@ -67,9 +67,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Columns that a table's file must have itself; others are read as NULL where a file lacks them.
+OWN_COLUMNS = {"variant_calls": ("chrom", "pos", "ref", "alt")}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one input table with its declared schema.
+
+    Required columns that the file lacks stay missing, so that the check of
+    the input can name them.
+    """
+    path = table_path(data_dir, name)
+    required = OWN_COLUMNS.get(name, ())
+    present = spark.read.parquet(path).columns if required else ()
+    fields = [f for f in SCHEMAS[name] if f.name not in required or f.name in present]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -65,20 +65,14 @@ def test_hot_variant_join_is_split_by_adaptive_execution(spark):
                 spark.conf.set(k, v)
 
 
-def test_layout_partitions_between_parallelism_and_shuffle_partitions(spark):
+def test_layout_partitions_grow_with_the_input(spark):
     from evident.session import layout_partitions
 
-    small = spark.range(10)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    assert layout_partitions(spark.range(10)) == spark.sparkContext.defaultParallelism
     try:
-        spark.conf.set("spark.sql.shuffle.partitions", "64")
-        assert layout_partitions(small) == spark.sparkContext.defaultParallelism
-        spark.conf.set("spark.sql.shuffle.partitions", "2")
-        assert layout_partitions(small) == 2
-        spark.conf.set("spark.sql.shuffle.partitions", "64")
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-        big = spark.range(100_000)
-        assert layout_partitions(big) == 64
+        one, ten = (layout_partitions(spark.range(n)) for n in (100_000, 1_000_000))
+        assert one > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert 9 * one <= ten <= 11 * one
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
