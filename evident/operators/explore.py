@@ -71,6 +71,11 @@ def lookup_category(df: DataFrame, key: str, dimension: DataFrame) -> DataFrame:
     )
 
 
+def category_colors(dimension: DataFrame) -> DataFrame:
+    """Colour of each category of the dimension."""
+    return dimension.groupBy(F.col("label").alias("category")).agg(F.max("color_rgb").alias("color_rgb"))
+
+
 # -- display labels -----------------------------------------------------------
 
 def verdict_display(verdict_col, any_patho_col) -> F.Column:
@@ -162,8 +167,13 @@ def _pairs(annotated: DataFrame, pairs: DataFrame | None) -> DataFrame:
     return pairs if pairs is not None else study_variants(annotated)
 
 
-def _grouped_counts(annotated: DataFrame, evidence: Evidence, dimension: DataFrame, group: str, out: str,
-                    pairs: DataFrame | None = None, display: DataFrame | None = None) -> DataFrame:
+def group_counts(annotated: DataFrame, evidence: Evidence, dimension: DataFrame, group: str, out: str,
+                 pairs: DataFrame | None = None, display: DataFrame | None = None) -> DataFrame:
+    """Distinct variants per study, group and category, with the group's total.
+
+    Verdicts without a category are counted in a row of category NULL, so a
+    group that has no other verdict still has its total.
+    """
     per_variant_group = evidence.rows.where(F.col(group).isNotNull()).select(*VARIANT, F.col(group).alias(out)).distinct()
     d = (
         _pairs(annotated, pairs)
@@ -174,24 +184,28 @@ def _grouped_counts(annotated: DataFrame, evidence: Evidence, dimension: DataFra
     )
     n = d.groupBy("study_id", out, "vdisp").agg(F.count(F.lit(1)).alias("n"))
     with_total = n.withColumn("total", F.sum("n").over(Window.partitionBy("study_id", out)))
-    mapped = lookup_category(with_total, "vdisp", dimension).where(F.col("category").isNotNull())
     return (
-        mapped.groupBy("study_id", out, "category", "sort_order", "total")
+        lookup_category(with_total, "vdisp", dimension).groupBy("study_id", out, "category", "sort_order", "total")
         .agg(F.sum("n").alias("n_variants"))
         .select("study_id", out, "category", "sort_order", "n_variants", "total")
     )
 
 
+def with_category(counts: DataFrame) -> DataFrame:
+    """Count rows whose verdict belongs to a display category."""
+    return counts.where(F.col("category").isNotNull())
+
+
 def counts_by_gene(annotated: DataFrame, evidence: Evidence, dimension: DataFrame,
                    pairs: DataFrame | None = None, display: DataFrame | None = None) -> DataFrame:
     """Distinct variants per study, gene and category, with the gene total."""
-    return _grouped_counts(annotated, evidence, dimension, "gene_symbol", "gene", pairs, display)
+    return with_category(group_counts(annotated, evidence, dimension, "gene_symbol", "gene", pairs, display))
 
 
 def counts_by_condition(annotated: DataFrame, evidence: Evidence, dimension: DataFrame,
                         pairs: DataFrame | None = None, display: DataFrame | None = None) -> DataFrame:
     """Distinct variants per study, condition and category, with the condition total."""
-    return _grouped_counts(annotated, evidence, dimension, "condition", "condition", pairs, display)
+    return with_category(group_counts(annotated, evidence, dimension, "condition", "condition", pairs, display))
 
 
 def wide_counts(counts: DataFrame, group: str, categories: list[str]) -> DataFrame:
@@ -250,6 +264,65 @@ def top_conditions(condition_counts: DataFrame) -> DataFrame:
     return _top(condition_counts, "condition", PLACEHOLDER_CONDITIONS)
 
 
+def study_chart_tables(gene_counts: DataFrame, condition_counts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Stacked-bar tables of each study: its top genes and its top conditions.
+
+    Every bar has a row for every category that occurs in its chart, 0 where
+    the bar has none.  A chart has at most 25 bars and one category per
+    display category, so pairing them stays small.
+    """
+    charts = _chart("gene", gene_counts, top_genes(gene_counts), "gene").unionByName(
+        _chart("condition", condition_counts, top_conditions(condition_counts), "condition")
+    )
+    return charts.join(category_colors(dimension), on="category", how="left").select(
+        "study_id", "chart", "name", "position", "total", "category", "sort_order", "color_rgb", "n_variants"
+    )
+
+
+def _chart(chart: str, counts: DataFrame, bars: DataFrame, group: str) -> DataFrame:
+    kept = counts.join(bars.select("study_id", group), on=["study_id", group], how="left_semi")
+    categories = (
+        kept.groupBy("study_id", "category", "sort_order").agg(F.sum("n_variants").alias("n"))
+        .where(F.col("n") > 0).drop("n")
+    )
+    shown = kept.select("study_id", group, "category", "n_variants")
+    return (
+        bars.join(categories, on="study_id")
+        .join(shown, on=["study_id", group, "category"], how="left")
+        .select("study_id", F.lit(chart).alias("chart"), F.col(group).alias("name"), "position", "total",
+                "category", "sort_order", F.coalesce("n_variants", F.lit(0).cast("bigint")).alias("n_variants"))
+    )
+
+
+def gene_condition_verdicts(displayed: DataFrame, found: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Distinct variants per gene, condition and verdict category, over all studies.
+
+    ``displayed`` are display rows of the evidence, ``found`` the keys of the
+    variants that studies carry.  The categories of one variant are listed
+    first, with an entry without category for the total, so that one count
+    gives both and a frequent condition is counted by many tasks.
+    """
+    group = ["build", "gene", "condition"]
+    rows = (
+        displayed.where(F.col("gene_symbol").isNotNull() & F.col("condition").isNotNull())
+        .join(found.select(*VARIANT), on=VARIANT, how="left_semi")
+        .select(*VARIANT, F.col("gene_symbol").alias("gene"), "condition", "verdict_display").distinct()
+    )
+    category = F.when(F.col("category").isNotNull(), F.struct("category", "sort_order"))
+    per_variant = lookup_category(rows, "verdict_display", dimension).groupBy(*VARIANT, "gene", "condition").agg(
+        F.collect_set(category).alias("categories")
+    )
+    nothing = F.array(F.lit(None).cast("struct<category:string,sort_order:int>"))
+    counts = (
+        per_variant.select(*group, F.explode(F.concat(F.col("categories"), nothing)).alias("c"))
+        .groupBy(*group, "c.category", "c.sort_order").agg(F.count(F.lit(1)).alias("n_variants"))
+    )
+    total = F.max(F.when(F.col("category").isNull(), F.col("n_variants"))).over(Window.partitionBy(*group))
+    return counts.withColumn("total", total).where(F.col("category").isNotNull()).select(
+        *group, "category", "sort_order", "n_variants", "total"
+    )
+
+
 def top_gene_categories(gene_counts: DataFrame, top: DataFrame) -> DataFrame:
     """Categories with a non-zero count among each study's kept genes."""
     kept = gene_counts.join(top.select("study_id", "gene"), on=["study_id", "gene"], how="left_semi")

@@ -49,21 +49,24 @@ def _json_shape(text: Column) -> Column:
     return F.when(t.startswith("["), F.lit("list")).when(t.startswith("{"), F.lit("object"))
 
 
-def _text_list(raw: Column) -> Column:
-    """A JSON list of strings as an array, a scalar as a one-element array."""
-    return F.when(_json_shape(raw) == "list", F.from_json(raw, "array<string>")).when(
-        raw.isNotNull(), F.array(raw)
-    )
+def text_list(raw: Column) -> Column:
+    """A JSON list of strings as an array, a scalar as a one-element array.
+
+    Text that only looks like a list (``[Foo] syndrome``) is a scalar.
+    """
+    return F.when(
+        _json_shape(raw) == "list", F.coalesce(F.from_json(raw, "array<string>"), F.array(raw))
+    ).when(raw.isNotNull(), F.array(raw))
 
 
-def parse_payloads(current: DataFrame) -> DataFrame:
-    """Decode the top level of each current payload.
+def parse_payloads(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decode the top level of each payload; columns named in ``keep`` stay beside it.
 
     Output: build, hgvs_id, variant_id, rsid, gene_symbol, gene_shape and
     ``subs``: the submissions as one array, whatever their shape.
     """
     p = F.from_json("payload", PAYLOAD_SCHEMA)
-    base = current.select("build", "hgvs_id", "payload", p.alias("p"))
+    base = current.select("build", "hgvs_id", *keep, "payload", p.alias("p"))
     rcv = F.col("p.rcv")
     nested = F.from_json(rcv, SUBMISSION_SCHEMA)
     flat_present = F.lit(False)
@@ -83,6 +86,7 @@ def parse_payloads(current: DataFrame) -> DataFrame:
     return base.select(
         "build",
         "hgvs_id",
+        *keep,
         F.col("p.variant_id").try_cast("double").try_cast("bigint").alias("variant_id"),
         F.col("p.rsid").alias("rsid"),
         F.when(_json_shape(gene) == "object", F.from_json(gene, "struct<symbol string>").getField("symbol")).alias("gene_symbol"),
@@ -97,7 +101,7 @@ def parse_payloads(current: DataFrame) -> DataFrame:
     )
 
 
-def submissions(parsed: DataFrame) -> DataFrame:
+def submissions(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per submission with its conditions decoded to an array.
 
     Nested submissions without conditions get an empty array (they yield no
@@ -105,7 +109,7 @@ def submissions(parsed: DataFrame) -> DataFrame:
     whose name is NULL when the payload has none.
     """
     s = parsed.select(
-        "build", "hgvs_id", "variant_id", "rsid", "gene_symbol", "is_flat",
+        "build", "hgvs_id", *keep, "variant_id", "rsid", "gene_symbol", "is_flat",
         "flat_condition", "flat_synonyms", "flat_identifiers",
         F.explode("subs").alias("s"),
     )
@@ -119,12 +123,13 @@ def submissions(parsed: DataFrame) -> DataFrame:
                    F.array().cast(CONDITION_SCHEMA))
     )
     return s.select(
-        "build", "hgvs_id", "variant_id", "rsid", "gene_symbol",
+        "build", "hgvs_id", *keep, "variant_id", "rsid", "gene_symbol",
         F.col("s.accession").alias("accession"),
         F.col("s.clinical_significance").alias("clinical_significance"),
         F.lower(F.trim(F.col("s.review_status"))).alias("review_status"),
         F.col("s.last_evaluated").alias("last_evaluated"),
         F.col("s.number_submitters").try_cast("double").try_cast("bigint").alias("number_submitters"),
+        F.col("s.preferred_name").alias("preferred_name"),
         conditions.alias("conditions"),
     )
 
@@ -146,7 +151,7 @@ def condition_rows(subs: DataFrame) -> DataFrame:
         F.col("c.name").alias("condition"),
         F.explode(split_labels(F.col("clinical_significance"))).alias("label"),
         "review_status", "last_evaluated", "number_submitters", "gene_symbol", "rsid", "variant_id",
-        _text_list(F.col("c.synonyms")).alias("synonyms"),
+        text_list(F.col("c.synonyms")).alias("synonyms"),
         F.col("c.identifiers").alias("identifiers"),
     )
 

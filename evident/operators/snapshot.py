@@ -11,7 +11,7 @@ aggregation runs map-side, and the output stays hash-partitioned by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,24 +51,34 @@ def two_latest_releases(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(previous, latest) record of every key with two or more releases.
 
     Within a release the record is chosen as in :func:`current_snapshot`.
-    The per-key list holds one entry per release of that key (a handful),
-    so collecting it is bounded; one aggregate replaces a self-join.
+    """
+    top = latest_release_pairs(records)
+
+    def pick(side: str) -> DataFrame:
+        return top.select(*KEY, f"{side}.release_date", f"{side}.ingested_at", f"{side}.payload")
+
+    return pick("old"), pick("new")
+
+
+def latest_release_pairs(records: DataFrame) -> DataFrame:
+    """``old`` and ``new`` record of every key with two or more releases.
+
+    Releases are ranked per key and only two are kept, so a key's history is
+    never gathered, however long it is.
     """
     per_release = records.groupBy(*KEY, "release_date").agg(
         F.max(F.struct("ingested_at", "payload")).alias("r")
     )
-    entry = F.struct("release_date", F.col("r.ingested_at").alias("ingested_at"), F.col("r.payload").alias("payload"))
-    top = (
-        per_release.groupBy(*KEY)
-        .agg(F.slice(F.sort_array(F.collect_list(entry), asc=False), 1, 2).alias("t"))
-        .where(F.size("t") == 2)
+    record = F.struct("release_date", "r.ingested_at", "r.payload")
+    newest_first = Window.partitionBy(*KEY).orderBy(F.col("release_date").desc())
+    ranked = per_release.select(*KEY, record.alias("record"), F.row_number().over(newest_first).alias("n"))
+    return (
+        ranked.where(F.col("n") <= 2)
+        .groupBy(*KEY)
+        .agg(F.max(F.when(F.col("n") == 2, F.col("record"))).alias("old"),
+             F.max(F.when(F.col("n") == 1, F.col("record"))).alias("new"))
+        .where(F.col("old").isNotNull())
     )
-    def pick(i: int) -> DataFrame:
-        return top.select(*KEY, F.col("t")[i].alias("e")).select(
-            "hgvs_id", "build", "e.release_date", "e.ingested_at", "e.payload"
-        )
-
-    return pick(1), pick(0)
 
 
 def rcv_shape(payload_map) -> F.Column:

@@ -96,6 +96,21 @@ def variant_collapse(evidence: DataFrame, condition_rows: DataFrame) -> DataFram
     )
 
 
+def condition_synonyms(condition_rows: DataFrame) -> DataFrame:
+    """Per variant and condition: its other names as one ', '-separated text.
+
+    Names compare exactly; a condition without synonyms reads NULL.
+    """
+    none = F.array(F.lit(None).cast("string"))
+    rows = condition_rows.where(F.col("condition").isNotNull()).select(
+        *VARIANT, "condition",
+        F.explode(F.when(F.size("synonyms") > 0, F.col("synonyms")).otherwise(none)).alias("synonym"),
+    )
+    return rows.groupBy(*VARIANT, "condition").agg(_sorted_set("synonym").alias("s")).select(
+        *VARIANT, "condition", F.when(F.size("s") > 0, F.array_join("s", ", ")).alias("synonyms")
+    )
+
+
 def variant_stats(evidence: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Counts, pathogenic-condition share and indicator flags per variant.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evident.functions.labels import UNREPORTED
-from evident.functions.variants import invalid_reason
+from evident.functions.variants import chromosome_rank, invalid_reason
 from evident.operators import annotate, explore, inputs, snapshot
 from evident.operators.annotate import Evidence
 from evident.plans.workspace import Workspace
@@ -260,10 +260,34 @@ def write_summary_text(annotated: DataFrame, path: str, presorted: bool = False)
                       path, ["study_id"], fmt="csv", header=True, presorted=presorted)
 
 
+def write_study_reports(ws: Workspace, report: DataFrame, out_dir: str) -> None:
+    """Write each study's lines with the full report of their variants, in genome order.
+
+    Lines without evidence stay, as ``UNREPORTED``.  The pass-through columns
+    that the study requested follow the report's columns.
+    """
+    lines = ws.lines.select("study_id", "line_no", *VARIANT, chromosome_rank(F.col("chrom")).alias("chrom_rank"), "pos",
+                            *PASS_THROUGH)
+    unreported = F.array(F.lit(UNREPORTED))
+    rows = lines.join(report, on=VARIANT, how="left").withColumns({
+        "clinical_significance": F.coalesce("clinical_significance", F.lit(UNREPORTED)),
+        "labels": F.coalesce("labels", unreported),
+    })
+    wanted = inputs.requested_columns(ws.tables.study_registry)
+    rows = genome_ordered(rows.join(wanted, on="study_id", how="left")).select(
+        "study_id", "line_no", *report.columns, *[F.when(F.col(f"want_{c}"), F.col(c)).alias(c) for c in PASS_THROUGH]
+    )
+    write_partitioned(rows, f"{out_dir}/report", ["study_id"], replace_all=True, presorted=True)
+
+
 # -- exploration --------------------------------------------------------------------
 
 def exploration_tables(ws: Workspace, all_conditions: bool = False) -> dict[str, DataFrame]:
-    """The per-study exploration tables by name (lazy DataFrames)."""
+    """The per-study exploration tables by name (lazy DataFrames).
+
+    Of the two count matrices only the rows are listed here; the exploration
+    job adds their columns.
+    """
     a, ev, dim = ws.annotated, ws.evidence, ws.dimension
     return {
         "data_summary": explore.dataset_summary(a, ev, ws.study_pairs),
@@ -271,8 +295,8 @@ def exploration_tables(ws: Workspace, all_conditions: bool = False) -> dict[str,
         "pathogenic_details": explore.pathogenic_details(a, ev, all_conditions, pairs=ws.study_pairs),
         "variant_label_counts": explore.counts_by_variant_label(a, ev, dim, ws.study_pairs, ws.variant_display),
         "rcv_label_counts": explore.counts_by_rcv_label(a, ev, dim, ws.study_pairs),
-        "gene_counts": ws.gene_counts,
-        "condition_counts": ws.condition_counts,
+        "gene_counts": ws.all_gene_counts.select("study_id", "gene").distinct(),
+        "condition_counts": ws.all_condition_counts.select("study_id", "condition").distinct(),
     }
 
 
@@ -300,8 +324,8 @@ def explore_annotations(ws: Workspace, out_dir: str, skip: tuple[str, ...] = ())
         "data_summary": per_study(tables["data_summary"], "study_id", "order_index"),
         "variant_label_counts": per_study(tables["variant_label_counts"], *by_category),
         "rcv_label_counts": per_study(tables["rcv_label_counts"], *by_category),
-        "gene_counts": explore.count_matrix(ws.gene_counts, "gene", categories),
-        "condition_counts": explore.count_matrix(ws.condition_counts, "condition", categories),
+        "gene_counts": explore.count_matrix(ws.all_gene_counts, "gene", categories),
+        "condition_counts": explore.count_matrix(ws.all_condition_counts, "condition", categories),
     }
     for name in EXPLORATION_TABLES:
         if name in skip:

@@ -18,7 +18,9 @@ from evident.operators import (
     flatten,
     inputs,
     ordering,
+    report,
     snapshot,
+    submission_changes,
     summary,
     verdict,
 )
@@ -28,6 +30,7 @@ from evident import session
 from evident.plans import jobs
 from evident.plans.workspace import workspace
 from evident.sources.sinks import genome_ordered
+from evident.sources.tables import read_table
 
 VARIANT = ["build", "hgvs_id"]
 
@@ -135,6 +138,24 @@ def variant_collapse(spark, data_dir):
     return summary.variant_collapse(ev.rows, ev.condition_rows)
 
 
+def condition_synonyms(spark, data_dir):
+    return summary.condition_synonyms(workspace(spark, data_dir).evidence.condition_rows)
+
+
+def variant_report(spark, data_dir):
+    """Full report of every variant, after writing each study's lines with it."""
+    ws = workspace(spark, data_dir)
+    full = session.materialize(report.variant_report(ws.evidence))
+    jobs.write_study_reports(ws, full, session.new_run_dir(spark, "variant-report"))
+    return full
+
+
+def review_status_changes(spark, data_dir):
+    """Submission changes over the snapshot and the release that arrived after it."""
+    records = workspace(spark, data_dir).tables.annotation_records
+    return submission_changes.review_status_changes(records.unionByName(read_table(spark, data_dir, "evidence_updates")))
+
+
 def variant_stats(spark, data_dir):
     return workspace(spark, data_dir).evidence.stats
 
@@ -291,6 +312,11 @@ def annotated_evidence(spark, data_dir):
     return annotate.annotated_evidence(ws.evidence, inputs.lookup_found(ws.lines, ws.tables.annotation_records))
 
 
+def study_liftover(spark, data_dir):
+    ws = workspace(spark, data_dir)
+    return report.study_liftover(ws.study_pairs, ws.evidence.current)
+
+
 def unreported_variants(spark, data_dir):
     ws = workspace(spark, data_dir)
     return annotate.unreported_variants(ws.annotated, ws.evidence, ws.tables.annotation_records)
@@ -401,14 +427,14 @@ def counts_by_condition(spark, data_dir):
 def gene_count_matrix(spark, data_dir):
     """Study x gene matrix: one column per category in display order, then Total."""
     ws = workspace(spark, data_dir)
-    return explore.count_matrix(ws.gene_counts, "gene", explore.category_order(ws.tables.significance_categories))
+    return explore.count_matrix(ws.all_gene_counts, "gene", explore.category_order(ws.tables.significance_categories))
 
 
 def condition_count_matrix(spark, data_dir):
     """Study x condition matrix: one column per category in display order, then Total."""
     ws = workspace(spark, data_dir)
     return explore.count_matrix(
-        ws.condition_counts, "condition", explore.category_order(ws.tables.significance_categories)
+        ws.all_condition_counts, "condition", explore.category_order(ws.tables.significance_categories)
     )
 
 
@@ -420,6 +446,16 @@ def top_conditions(spark, data_dir):
     return explore.top_conditions(workspace(spark, data_dir).condition_counts)
 
 
+def study_chart_tables(spark, data_dir):
+    ws = workspace(spark, data_dir)
+    return explore.study_chart_tables(ws.gene_counts, ws.condition_counts, ws.dimension)
+
+
+def gene_condition_verdicts(spark, data_dir):
+    ws = workspace(spark, data_dir)
+    return explore.gene_condition_verdicts(explore.display_labels(ws.evidence), inputs.lookup_keys(ws.lines), ws.dimension)
+
+
 def top_gene_categories(spark, data_dir):
     ws = workspace(spark, data_dir)
     return explore.top_gene_categories(ws.gene_counts, explore.top_genes(ws.gene_counts))

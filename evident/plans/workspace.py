@@ -96,17 +96,29 @@ class Workspace:
         shown = explore.variant_display(self.evidence, n)
         return session.materialize(shown, keep_partitioning=True, partitions=n) if self._materialize else shown
 
+    def _group_counts(self, group: str, name: str) -> DataFrame:
+        return self._keep(explore.group_counts(self.annotated, self.evidence, self.dimension, group, name,
+                                               self.study_pairs, self.variant_display))
+
+    @cached_property
+    def all_gene_counts(self) -> DataFrame:
+        """Per study, gene and category counts, verdicts without a category included; read by the matrix."""
+        return self._group_counts("gene_symbol", "gene")
+
+    @cached_property
+    def all_condition_counts(self) -> DataFrame:
+        """Per study, condition and category counts, verdicts without a category included; read by the matrix."""
+        return self._group_counts("condition", "condition")
+
     @cached_property
     def gene_counts(self) -> DataFrame:
-        """Per study, gene and category counts; read by the count, top-25 and matrix tables."""
-        return self._keep(explore.counts_by_gene(self.annotated, self.evidence, self.dimension,
-                                                 self.study_pairs, self.variant_display))
+        """Per study, gene and category counts; read by the count, top-25 and chart tables."""
+        return explore.with_category(self.all_gene_counts)
 
     @cached_property
     def condition_counts(self) -> DataFrame:
-        """Per study, condition and category counts; read by the count, top-25 and order tables."""
-        return self._keep(explore.counts_by_condition(self.annotated, self.evidence, self.dimension,
-                                                      self.study_pairs, self.variant_display))
+        """Per study, condition and category counts; read by the count, top-25, order and chart tables."""
+        return explore.with_category(self.all_condition_counts)
 
 
 _WORKSPACES: dict[tuple[str, str], Workspace] = {}

@@ -1,9 +1,10 @@
-"""Declared schemas and readers of the four input tables.
+"""Declared schemas and readers of the input tables.
 
 ``variant_calls``           one row per data line of a submitted variant file
 ``study_registry``          one row per study file (build, file name, requests)
 ``annotation_records``      evidence snapshot, one row per (id, build, release)
 ``significance_categories`` display categories of significance labels
+``evidence_updates``        one later release of evidence, delivered apart
 
 Tables are read from Parquet with their declared schema, so a missing
 column fails at analysis time and no inference pass runs.
@@ -11,7 +12,7 @@ column fails at analysis time and no inference pass runs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -59,6 +60,7 @@ SCHEMAS = {
     "study_registry": STUDY_REGISTRY_SCHEMA,
     "annotation_records": ANNOTATION_RECORDS_SCHEMA,
     "significance_categories": SIGNIFICANCE_CATEGORIES_SCHEMA,
+    "evidence_updates": ANNOTATION_RECORDS_SCHEMA,
 }
 
 
@@ -80,8 +82,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     required = OWN_COLUMNS.get(name, ())
     present = spark.read.parquet(path).columns if required else ()
-    fields = [f for f in SCHEMAS[name] if f.name not in required or f.name in present]
-    return spark.read.schema(T.StructType(fields)).parquet(path)
+    columns = [f for f in SCHEMAS[name] if f.name not in required or f.name in present]
+    return spark.read.schema(T.StructType(columns)).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ class InputTables:
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "InputTables":
-        return cls(*(read_table(spark, data_dir, n) for n in SCHEMAS))
+        return cls(*(read_table(spark, data_dir, f.name) for f in fields(cls)))
 
 
 def read_categories_file(spark: SparkSession, path: str) -> DataFrame:
