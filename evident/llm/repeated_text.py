@@ -1,7 +1,7 @@
 """Removing long passages that occur more than once in a corpus.
 
 Every byte is removed that lies in a string of 200 bytes which also starts
-elsewhere.  Each such string is led by an anchor, the 24 bytes in it whose hash
+elsewhere.  Each such string is led by an anchor, the 32 bytes in it whose hash
 is smallest: equal strings have equal anchors, so only suffixes behind anchors
 that occur twice are indexed.  Stretches of text around an anchor that recur as a
 whole need no index; what is left goes into a family of suffix arrays.  New
@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from evident.llm.batches import cells, gathered
-from evident.llm.storage import written
+from evident.llm.storage import interim, written
 
 LENGTH = 200
-ANCHOR = 24
+ANCHOR = 32
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(32)
 PLACE_BITS = np.uint64(31)
@@ -145,27 +145,34 @@ class SuffixIndex:
         self._levels = [level for level in self._levels if len(level[0])]
 
 
-SUFFIXES = "anchor long, share int, doc_id long, digest long, single boolean, places binary, hashes binary"
+SUFFIXES = "anchor long, share int, doc_id long, digest long, single boolean, start int, piece binary, places binary, hashes binary"
 
 
 def _suffixes(texts: DataFrame) -> DataFrame:
-    """Suffixes of the stretches ``wanted`` in each text, dealt out by hash where their anchor is crowded."""
+    """Suffixes of the stretches ``wanted`` in each text.
+
+    A stretch travels as the ``piece`` of text that holds it, which is smaller
+    than its hashes.  Where its anchor is crowded, its suffixes are dealt out by
+    hash, as ``places`` and ``hashes``.
+    """
     schema = pa.schema([
         ("anchor", pa.int64()), ("share", pa.int32()), ("doc_id", pa.int64()), ("digest", pa.int64()),
-        ("single", pa.bool_()), ("places", pa.binary()), ("hashes", pa.binary()),
+        ("single", pa.bool_()), ("start", pa.int32()), ("piece", pa.binary()), ("places", pa.binary()), ("hashes", pa.binary()),
     ])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for doc_id, digest, text, wanted in cells(batches):
                 for w in wanted:
-                    start, strings = w["start"], w["strings"]
-                    hashes = string_hashes(np.frombuffer(text, np.uint8, strings + LENGTH - 1, start), LENGTH)
-                    places = np.arange(start, start + strings, dtype=np.int32)
+                    start, size = w["start"], w["strings"] + LENGTH - 1
+                    if w["shares"] == 1:
+                        yield w["anchor"], 0, doc_id, digest, w["single"], start, text[start : start + size], None, None
+                        continue
+                    hashes = string_hashes(np.frombuffer(text, np.uint8, size, start), LENGTH)
                     shares = hashes % np.uint64(w["shares"])
-                    for share in np.unique(shares) if w["shares"] > 1 else [0]:
-                        own = shares == share
-                        yield w["anchor"], int(share), doc_id, digest, w["single"], places[own].tobytes(), hashes[own].tobytes()
+                    for share in np.unique(shares):
+                        places = np.flatnonzero(shares == share).astype(np.int32)
+                        yield w["anchor"], int(share), doc_id, digest, w["single"], start, None, places.tobytes(), hashes[places].tobytes()
 
         yield from gathered(rows(), schema)
 
@@ -179,29 +186,31 @@ def _matched(suffixes: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def results(index: SuffixIndex, owners: list[tuple]):
             at = 0
-            for doc_id, digest, single, places in owners:
-                found = np.frombuffer(places, np.int32)[index.twice[at : at + len(places) // 4]]
-                at += len(places) // 4
+            for doc_id, digest, single, start, places, n in owners:
+                found = np.flatnonzero(index.twice[at : at + n])
+                at += n
                 if single and len(found):
+                    found = start + (found if places is None else np.frombuffer(places, np.int32)[found])
                     breaks = np.flatnonzero(np.diff(found) > LENGTH) + 1
                     for run in np.split(found, breaks):
                         yield doc_id, digest, int(run[0]), int(run[-1]) + LENGTH
 
         def rows():
             index, owners, waiting, size, last = SuffixIndex(), [], [], 0, None
-            for anchor, share, doc_id, digest, single, places, hashes in cells(batches):
+            for anchor, share, doc_id, digest, single, start, piece, places, hashes in cells(batches):
                 if size >= ADDED or (len(index.twice) >= ADDED and (anchor, share) != last):
-                    index.add(np.frombuffer(b"".join(waiting), np.uint64))
+                    index.add(np.concatenate(waiting))
                     waiting, size = [], 0
                     if (anchor, share) != last:  # nothing to come can match what is in the index
                         yield from results(index, owners)
                         index, owners = SuffixIndex(), []
-                waiting.append(hashes)
-                size += len(hashes) // 8
-                owners.append((doc_id, digest, single, places))
+                new = np.frombuffer(hashes, np.uint64) if piece is None else string_hashes(np.frombuffer(piece, np.uint8), LENGTH)
+                waiting.append(new)
+                size += len(new)
+                owners.append((doc_id, digest, single, start, places, len(new)))
                 last = anchor, share
             if waiting:
-                index.add(np.frombuffer(b"".join(waiting), np.uint64))
+                index.add(np.concatenate(waiting))
             yield from results(index, owners)
 
         yield from gathered(rows(), schema)
@@ -212,9 +221,9 @@ def _matched(suffixes: DataFrame) -> DataFrame:
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(doc_id, digest, spans) of the rows of ``texts`` (doc_id, digest, text) with bytes to remove."""
-    every = written(all_stretches(texts))
-    shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    recurring = written(every.join(shared, "anchor", "left_semi"))
+    with interim(all_stretches(texts)) as every:
+        shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+        recurring = written(every.join(shared, "anchor", "left_semi"))
     place = F.struct("doc_id", "digest", "start", "strings")
     contents = written(recurring.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")))
     whole = recurring.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi").select(

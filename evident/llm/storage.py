@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +29,26 @@ def written(df: DataFrame) -> DataFrame:
     table in a join if it is below ``spark.sql.autoBroadcastJoinThreshold`` and
     shuffles both sides if not.
     """
+    return _write(df)[0]
+
+
+@contextmanager
+def interim(df: DataFrame) -> Iterator[DataFrame]:
+    """:func:`written`, but the table goes at the end of the ``with`` block.
+
+    For large tables that are no longer read once the next one is written.
+    """
+    table, path = _write(df)
+    try:
+        yield table
+    finally:
+        spark = df.sparkSession
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def _write(df: DataFrame) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = f"{require_checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
