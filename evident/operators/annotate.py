@@ -206,33 +206,29 @@ def counts_by_study_label(annotated: DataFrame) -> DataFrame:
     )
 
 
-def strongest_hits(lines: DataFrame, annotated: DataFrame, k: int = 100) -> DataFrame:
+def strongest_hits(annotated_lines: DataFrame, k: int = 100) -> DataFrame:
     """Each study's k lines with the smallest p-value (ties by line_no).
 
-    The ``row_number() <= k`` filter lets Spark insert a partial per-partition
-    group limit before the shuffle, so a large study sends at most k rows per
-    map task instead of all its lines.
+    ``annotated_lines`` carries the lines' p-value and odds ratio; a line with
+    several verdicts has several rows of one position.  The filter on the rank
+    lets Spark insert a partial per-partition group limit before the shuffle,
+    so a large study sends few rows per map task instead of all its lines.
     """
     w = Window.partitionBy("study_id").orderBy(F.col("p_value").asc(), F.col("line_no").asc())
     top = (
-        lines.where(F.col("p_value").isNotNull())
-        .select("study_id", "line_no", "hgvs_id", "p_value", "odds_ratio")
-        .withColumn("position", F.row_number().over(w))
+        annotated_lines.where(F.col("p_value").isNotNull())
+        .withColumn("position", F.dense_rank().over(w))
         .where(F.col("position") <= k)
     )
-    verdicts = annotated.select("study_id", "line_no", "clinical_significance")
-    return top.join(verdicts, on=["study_id", "line_no"], how="left").select(
+    return top.select(
         "study_id", "line_no", "hgvs_id", "p_value", "odds_ratio", "clinical_significance",
         F.col("position").cast("int").alias("position"),
     )
 
 
-def p_value_quantiles(lines: DataFrame, annotated: DataFrame, accuracy: int = 10000) -> DataFrame:
+def p_value_quantiles(annotated_lines: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p-value quartiles of input lines per verdict."""
-    rows = annotated.select("study_id", "line_no", "clinical_significance").join(
-        lines.where(F.col("p_value").isNotNull()).select("study_id", "line_no", "p_value"),
-        on=["study_id", "line_no"],
-    )
+    rows = annotated_lines.where(F.col("p_value").isNotNull())
     q = F.percentile_approx("p_value", [0.25, 0.5, 0.75], accuracy)
     return rows.groupBy("clinical_significance").agg(F.count(F.lit(1)).alias("n_lines"), q.alias("q")).select(
         "clinical_significance", "n_lines",

@@ -142,7 +142,7 @@ def annotate_studies(ws: Workspace, out_dir: str, text_copy: bool = False) -> Da
 
     Writes, in order: the quarantine of invalid lines and the variant summary
     per study (rows in genome order: chromosome rank, position, line), the
-    evidence table of the looked-up variants (once), then the
+    evidence table of the variants of all studies, then the
     manifest row of each study.  Studies that already have a manifest row are
     skipped, so a restart after a stop finishes the remaining studies only.
     Lines of unregistered studies are counted and reported in the log.
@@ -174,7 +174,7 @@ def annotate_studies(ws: Workspace, out_dir: str, text_copy: bool = False) -> Da
     if text_copy:
         write_summary_text(ordered, f"{out_dir}/summary_text", presorted=True)
     evidence_path = f"{out_dir}/evidence"
-    if not path_exists(spark, f"{evidence_path}/_SUCCESS"):
+    if not registry.isEmpty() or not path_exists(spark, f"{evidence_path}/_SUCCESS"):
         found = inputs.lookup_found(ws.lines, t.annotation_records)
         evidence = annotate.annotated_evidence(ws.evidence, found)
         write_partitioned(evidence, evidence_path, ["build"], replace_all=True)

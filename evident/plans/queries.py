@@ -332,13 +332,11 @@ def counts_by_study_label(spark, data_dir):
 
 
 def strongest_hits_with_verdict(spark, data_dir):
-    ws = workspace(spark, data_dir)
-    return annotate.strongest_hits(ws.lines, ws.annotated)
+    return annotate.strongest_hits(workspace(spark, data_dir).annotated_lines)
 
 
 def p_value_quantiles_by_verdict(spark, data_dir):
-    ws = workspace(spark, data_dir)
-    return annotate.p_value_quantiles(ws.lines, ws.annotated)
+    return annotate.p_value_quantiles(workspace(spark, data_dir).annotated_lines)
 
 
 def genome_ordered_summary(spark, data_dir):

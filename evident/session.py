@@ -79,24 +79,32 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Size that Spark reports for inputs it has no size of.
+UNKNOWN_SIZE = (1 << 63) - 1
+
+
 def layout_partitions(df) -> int:
-    """Partition count for a keyed layout of ``df``, from its estimated size.
+    """Partition count for a keyed layout of ``df``, from the size of its inputs.
 
-    The optimizer's size estimate of the plan (file sizes for a scan) is cut
-    into pieces of ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, but
+    The size of everything the plan reads (file sizes for a scan) is cut into
+    pieces of ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, but
     never fewer than the cluster's default parallelism (the decode of
     compressed JSON is CPU-bound, so every core gets a share).  The count has
     no upper limit: tasks stay the same size however large the input is.  It
     is fixed up front so that every table laid out by the same key gets the
-    same count.
+    same count.  Where Spark does not know the size of an input (checkpointed
+    or local rows), ``spark.sql.shuffle.partitions`` holds.
     """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    if any(size >= UNKNOWN_SIZE for size in sizes):
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
     advisory = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
         spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
     )
-    by_size = -(-size // max(1, advisory))
+    by_size = -(-sum(sizes) // max(1, advisory))
     return max(1, spark.sparkContext.defaultParallelism, by_size)
 
 

@@ -29,27 +29,19 @@ VARIANT = ["build", "hgvs_id"]
 
 
 def deduplicated_line_stream(spark: SparkSession, source_path: str, registry: DataFrame,
-                             max_files_per_trigger: int | None = None,
-                             redelivery_within: str | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of newly arrived lines, each (study_id, line_no) once.
 
-    By default every key ever seen stays in the state store, which is exact
-    for any arrival order.  When re-deliveries are known to arrive within a
-    bounded time of the original load (``redelivery_within``, e.g.
-    ``"7 days"`` of ``loaded_at``), state is kept only that long; lines
-    arriving later than that bound are then dropped by the watermark, so use
-    it only where the bound holds.
+    Every key seen stays in the state store, which is exact for any arrival
+    order.  Lines of unknown studies are left out before that, so they come
+    through when their file is delivered again after the study's registration.
     """
     reader = spark.readStream.schema(VARIANT_CALLS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     calls = reader.parquet(source_path)
     inputs.check_required_columns(calls)
-    if redelivery_within:
-        unique = calls.withWatermark("loaded_at", redelivery_within).dropDuplicatesWithinWatermark(LINE_KEY)
-    else:
-        unique = calls.dropDuplicates(LINE_KEY)
-    return inputs.with_build_and_id(unique, registry)
+    return inputs.with_build_and_id(calls, registry).dropDuplicates(LINE_KEY)
 
 
 def annotate_batch(lines: DataFrame, per_variant: DataFrame) -> DataFrame:
@@ -62,8 +54,7 @@ def annotate_batch(lines: DataFrame, per_variant: DataFrame) -> DataFrame:
 def start_annotation_stream(spark: SparkSession, source_path: str, registry: DataFrame, evidence: Evidence,
                             output_path: str, checkpoint_path: str, available_now: bool = True,
                             max_files_per_trigger: int | None = None,
-                            processing_time: str = "1 minute",
-                            redelivery_within: str | None = None) -> StreamingQuery:
+                            processing_time: str = "1 minute") -> StreamingQuery:
     """Start annotating files arriving under ``source_path`` into ``output_path``.
 
     ``evidence`` should be materialized (its per-variant table is read by
@@ -71,7 +62,7 @@ def start_annotation_stream(spark: SparkSession, source_path: str, registry: Dat
     has arrived and stops; otherwise it runs every ``processing_time``.
     """
     use_disk_backed_state(spark)
-    lines = deduplicated_line_stream(spark, source_path, registry, max_files_per_trigger, redelivery_within)
+    lines = deduplicated_line_stream(spark, source_path, registry, max_files_per_trigger)
     per_variant = evidence.per_variant
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

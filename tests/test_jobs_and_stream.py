@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -225,6 +226,21 @@ def test_exploration_tables_are_written_as_text_with_headers(spark):
     per_study = {r.study_id: r["count"] for r in summary.groupBy("study_id").count().collect()}
     for study, n in per_study.items():
         assert manifest[(study, "data_summary")] == n
+    for r in wide.groupBy("study_id").count().collect():
+        assert manifest[(r.study_id, "gene_counts")] == r["count"]
+
+
+def test_evidence_of_a_study_added_later_is_written(spark):
+    out = tempfile.mkdtemp(prefix="run-annotate-later-")
+    first = Workspace(spark, str(data_root() / "odd"), materialize=True)
+    registry = first.tables.study_registry
+    first.tables = replace(first.tables, study_registry=registry.where("study_id = 'GS0000003'"))
+    jobs.annotate_studies(first, out)
+    before = spark.read.parquet(f"{out}/evidence").count()
+    whole = Workspace(spark, str(data_root() / "odd"), materialize=True)
+    jobs.annotate_studies(whole, out)
+    found = inputs.lookup_found(whole.lines, whole.tables.annotation_records)
+    assert before < spark.read.parquet(f"{out}/evidence").count() == annotate.annotated_evidence(whole.evidence, found).count()
 
 
 def explore_categories(ws):
@@ -244,20 +260,18 @@ def test_annotation_text_copy_has_header_and_all_rows(spark):
     assert _read_tsv(spark, f"{out}/evidence_text").count() == spark.read.parquet(f"{out}/evidence").count()
 
 
-def test_stream_with_bounded_redelivery_window(spark):
+def test_lines_of_a_study_registered_late_come_through_when_delivered_again(spark):
     registry = spark.createDataFrame([("S1", None, "hg19", "s1.txt", None, TS(2024, 1, 1))], STUDY_REGISTRY_SCHEMA)
     v1 = "chr1:g.100A>G"
     records = _records(spark, [(v1, "hg19", D(2024, 1, 1), TS(2024, 1, 2), _payload(v1, "Benign"))])
     t = TS(2024, 5, 1)
-    first = [("S1", 2, "1", 100, "A", "G", None, None, None, None, t)]
-    second = first + [("S1", 3, "1", 100, "A", "G", None, None, None, None, t)]
-    run = tempfile.mkdtemp(prefix="run-stream-window-")
+    lines = [("S1", n, "1", 100, "A", "G", None, None, None, None, t) for n in (2, 3)]
+    run = tempfile.mkdtemp(prefix="run-stream-late-")
     source, out, ckpt = f"{run}/in", f"{run}/out", f"{run}/ckpt"
     evidence = Evidence(records, materialize=True)
-    for wave in (first, second):
-        spark.createDataFrame(wave, VARIANT_CALLS_SCHEMA).write.mode("append").parquet(source)
-        start_annotation_stream(spark, source, registry, evidence, out, ckpt,
-                                redelivery_within="7 days").awaitTermination()
+    for known in (registry.where("false"), registry):
+        spark.createDataFrame(lines, VARIANT_CALLS_SCHEMA).write.mode("append").parquet(source)
+        start_annotation_stream(spark, source, known, evidence, out, ckpt).awaitTermination()
     got = sorted((r.study_id, r.line_no, r.clinical_significance) for r in read_stream_output(spark, out).collect())
     assert got == [("S1", 2, "Benign"), ("S1", 3, "Benign")]
 
