@@ -30,8 +30,9 @@ class Evidence:
     """Evidence derived from the current snapshot of ``records``, as DataFrames.
 
     With ``materialize`` the flattened rows, the verdicts and the per-variant
-    table are computed once (see :func:`evident.session.materialize`), so the
-    many outputs built on them plan and run from those tables.
+    table are written once, in buckets by variant (see
+    :func:`evident.session.materialize_bucketed`), and the many outputs built on
+    them plan and run from those tables.
     """
 
     def __init__(self, records: DataFrame, materialize: bool = False):
@@ -39,20 +40,19 @@ class Evidence:
         self._materialize = materialize
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Materialize a per-variant table, keeping its partitioning by variant."""
-        if not self._materialize:
-            return df
-        return session.materialize(df, keep_partitioning=True, partitions=self.partitions)
+        """Materialize a per-variant table in buckets by variant."""
+        return session.materialize_bucketed(df, VARIANT, self.partitions) if self._materialize else df
 
     @cached_property
     def partitions(self) -> int:
-        """Partition count of the variant layout, sized from the evidence records."""
+        """Number of buckets of the variant layout, sized from the evidence records."""
         return session.layout_partitions(self.records)
 
     @cached_property
     def current(self) -> DataFrame:
         """Current snapshot, hash-partitioned by (build, hgvs_id)."""
-        return self._keep(snapshot.current_snapshot(self.records))
+        records = self.records.repartition(self.partitions, *VARIANT) if self._materialize else self.records
+        return self._keep(snapshot.current_snapshot(records))
 
     @cached_property
     def condition_rows(self) -> DataFrame:
@@ -91,8 +91,8 @@ class Evidence:
         joined = self.label_sets.join(self.verdicts, on=VARIANT, how="left")
         cs = F.coalesce(F.col("clinical_significance"), F.lit(UNREPORTED))
         # Joined to the input lines, where one common variant may carry a large
-        # share of all lines: materialized without a reported partitioning, so
-        # both join sides are shuffle stages and AQE can split a skewed one.
+        # share of all lines: materialized without buckets, so both join sides
+        # are shuffle stages and AQE can split a skewed one.
         keep = session.materialize if self._materialize else (lambda df: df)
         return keep(joined.select(
             *VARIANT,

@@ -3,9 +3,8 @@
 Each job writes its tables under an output folder it is given and returns
 the rows it wrote.  Per-study tables are partitioned by ``study_id`` and
 written with dynamic partition overwrite, and each study's manifest row is
-written last: a restarted annotation run skips studies whose manifest exists
-and rewrites the folders of the others, so it completes without duplicate
-output.
+written last: a restarted annotation run skips studies that have one and
+rewrites the folders of the others, so it completes without duplicate output.
 """
 
 from __future__ import annotations
@@ -32,6 +31,11 @@ SUMMARY_COLUMNS = annotate.SUMMARY_COLUMNS
 PASS_THROUGH = list(inputs.PASS_THROUGH_COLUMNS.values())
 MANIFEST_COLUMNS = ["study_id", "build", "n_lines", "n_invalid", "n_variants", "n_reported", "n_pathogenic_any"]
 
+# A large annotation run finishes its studies in groups of about this many lines, but in no more
+# groups than this: each group reads the annotated lines once.
+GROUP_LINES = 1_000_000_000
+MAX_GROUPS = 8
+
 # Exploration tables written per study, in writing order.
 EXPLORATION_TABLES = (
     "data_summary",
@@ -137,18 +141,17 @@ def run_manifest(lines: DataFrame, registry: DataFrame, evidence: Evidence) -> D
     )
 
 
-def annotate_studies(ws: Workspace, out_dir: str, text_copy: bool = False) -> DataFrame:
+def annotate_studies(ws: Workspace, out_dir: str, text_copy: bool = False, group_lines: int = GROUP_LINES) -> DataFrame:
     """Annotate every registered study and write its tables under ``out_dir``.
 
-    Writes, in order: the quarantine of invalid lines and the variant summary
-    per study (rows in genome order: chromosome rank, position, line), the
-    evidence table of the variants of all studies, then the
-    manifest row of each study.  Studies that already have a manifest row are
-    skipped, so a restart after a stop finishes the remaining studies only.
-    Lines of unregistered studies are counted and reported in the log.
-    With ``text_copy`` the summary and evidence tables are also written as
-    tab-separated files with a header (per study and per build).  Returns
-    the variant summary of all studies as written.
+    Writes for each study the quarantine of its invalid lines, its variant
+    summary (rows in genome order: chromosome rank, position, line) and the
+    evidence of its variants, then its manifest row.  Studies are finished in
+    groups, and those that have a manifest row are skipped: a restart after a
+    stop repeats one group at most.  Lines of unregistered studies are counted
+    and reported in the log.  With ``text_copy`` the summary and evidence tables
+    are also written as tab-separated files with a header.  Returns the variant
+    summary of all studies as written.
     """
     spark = ws.spark
     t = ws.tables
@@ -157,32 +160,37 @@ def annotate_studies(ws: Workspace, out_dir: str, text_copy: bool = False) -> Da
     if n_unregistered:
         log.warning("skipped %d lines of unregistered studies", n_unregistered)
 
-    manifest_path = f"{out_dir}/manifest"
-    done = read_if_exists(spark, manifest_path)
-    lines = ws.lines
-    annotated = ws.annotated_lines
-    registry = t.study_registry
+    done = read_if_exists(spark, f"{out_dir}/manifest")
+    pending = t.study_registry
     if done is not None:
-        done_ids = done.select("study_id").distinct()
-        lines = lines.join(done_ids, on="study_id", how="left_anti")
-        annotated = annotated.join(done_ids, on="study_id", how="left_anti")
-        registry = registry.join(done_ids, on="study_id", how="left_anti")
+        pending = materialize(pending.join(done, on="study_id", how="left_anti"))
+        if pending.isEmpty():
+            return read_summary(spark, f"{out_dir}/summary")
+    evidence = materialize(annotate.annotated_evidence(ws.evidence, inputs.lookup_found(ws.lines, t.annotation_records)))
+    groups = min(MAX_GROUPS, ws.lines.count() // group_lines + 1)
+    for group in range(groups):
+        studies = pending.where(F.pmod(F.xxhash64("study_id"), F.lit(groups)) == group)
+        _annotate_group(ws, studies, evidence, out_dir, text_copy)
+    return read_summary(spark, f"{out_dir}/summary")
 
-    write_partitioned(inputs.invalid_call_rows(lines), f"{out_dir}/quarantine", ["study_id"])
-    ordered = genome_ordered(annotated)
+
+def _annotate_group(ws: Workspace, studies: DataFrame, evidence: DataFrame, out_dir: str, text_copy: bool) -> None:
+    """Write the tables of some ``studies`` (registry rows), their manifest rows last."""
+    def of_studies(rows: DataFrame) -> DataFrame:
+        return rows.join(studies.select("study_id"), on="study_id", how="left_semi")
+
+    lines = of_studies(ws.lines)
+    write_partitioned(inputs.invalid_call_rows(lines), f"{out_dir}/quarantine", ["study_id"], within=["line_no"])
+    ordered = genome_ordered(of_studies(ws.annotated_lines))
     write_partitioned(ordered.select(*SUMMARY_COLUMNS), f"{out_dir}/summary", ["study_id"], presorted=True)
+    carried = evidence.join(of_studies(ws.study_pairs), on=VARIANT)
+    write_partitioned(carried, f"{out_dir}/evidence", ["study_id"], within=VARIANT)
     if text_copy:
         write_summary_text(ordered, f"{out_dir}/summary_text", presorted=True)
-    evidence_path = f"{out_dir}/evidence"
-    if not registry.isEmpty() or not path_exists(spark, f"{evidence_path}/_SUCCESS"):
-        found = inputs.lookup_found(ws.lines, t.annotation_records)
-        evidence = annotate.annotated_evidence(ws.evidence, found)
-        write_partitioned(evidence, evidence_path, ["build"], replace_all=True)
-        if text_copy:
-            write_partitioned(text_columns(evidence, keep=["build"]), f"{out_dir}/evidence_text", ["build"],
-                              fmt="csv", header=True, replace_all=True)
-    write_partitioned(run_manifest(lines, registry, ws.evidence), manifest_path, ["study_id"])
-    return read_summary(spark, f"{out_dir}/summary")
+        write_partitioned(text_columns(carried, keep=["study_id"]), f"{out_dir}/evidence_text", ["study_id"],
+                          fmt="csv", header=True, within=VARIANT)
+    # One row per study, in one file that appears as a whole.
+    run_manifest(lines, studies, ws.evidence).repartition(1).write.mode("append").parquet(f"{out_dir}/manifest")
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:

@@ -94,7 +94,7 @@ class Workspace:
         """Display verdict texts per variant, partitioned by variant."""
         n = self._partitions()
         shown = explore.variant_display(self.evidence, n)
-        return session.materialize(shown, keep_partitioning=True, partitions=n) if self._materialize else shown
+        return session.materialize_bucketed(shown, ["build", "hgvs_id"], n) if self._materialize else shown
 
     def _group_counts(self, group: str, name: str) -> DataFrame:
         return self._keep(explore.group_counts(self.annotated, self.evidence, self.dimension, group, name,
@@ -121,14 +121,20 @@ class Workspace:
         return explore.with_category(self.all_condition_counts)
 
 
-_WORKSPACES: dict[tuple[str, str], Workspace] = {}
+_WORKSPACES: dict[tuple[str, str], tuple[tuple[int, int], Workspace]] = {}
 
 
-def workspace(spark: SparkSession, data_dir: str) -> Workspace:
-    """The session's materialized workspace for ``data_dir`` (built on first use)."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _WORKSPACES:
-        _WORKSPACES[key] = Workspace(spark, data_dir, materialize=True)
-    return _WORKSPACES[key]
+def _contents(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """Bytes and files under ``folder``, which change when its tables do."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path)
+    return found.getLength(), found.getFileCount()
 
 
+def workspace(spark: SparkSession, data_dir: str) -> Workspace:
+    """The session's materialized workspace for ``data_dir``, built on first use and when the folder has changed."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    contents = _contents(spark, data_dir)
+    if key not in _WORKSPACES or _WORKSPACES[key][0] != contents:
+        _WORKSPACES[key] = contents, Workspace(spark, data_dir, materialize=True)
+    return _WORKSPACES[key][1]

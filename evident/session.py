@@ -108,35 +108,30 @@ def layout_partitions(df) -> int:
     return max(1, spark.sparkContext.defaultParallelism, by_size)
 
 
-def materialize(df, keep_partitioning: bool = False, partitions: int | None = None):
-    """Compute ``df`` once and cut its lineage for the plans that reuse it.
-
-    With a shared checkpoint folder the rows are written there (reliable
-    checkpoint: a lost executor costs no recomputation and later plans start
-    from the written table).  Without one the rows are persisted in memory
-    and on local disk, keeping the lineage for recomputation.
-
-    ``keep_partitioning`` is for tables hash-partitioned by their key with no
-    skew: the checkpoint job then runs without adaptive re-planning, whose
-    final plan does not report a partitioning, so the written table keeps
-    its hash partitioning and later aggregates and joins on that key need no
-    shuffle.  ``partitions`` sets the shuffle partition count of that job.
+def materialize(df):
+    """``df`` computed once, as a Parquet table in the shared checkpoint folder.
+
+    Plans that reuse it start there, also after executors are lost.  They read
+    only the columns and row groups they need, and know the table's size.
     """
-    from pyspark import StorageLevel
+    spark = df.sparkSession
+    path = _new_table_path(spark)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_bucketed(df, keys: list[str], buckets: int):
+    """:func:`materialize` with the rows in ``buckets`` buckets by ``keys``.
 
+    Aggregates and joins on ``keys`` between tables of equally many buckets need
+    no shuffle.  Each task writes a file for every bucket it has rows of, so
+    ``df`` should be hash-partitioned by ``keys`` into as many partitions.
+    """
     spark = df.sparkSession
-    if not checkpoint_dir(spark):
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not keep_partitioning:
-        return df.checkpoint(eager=True)
-    settings = {"spark.sql.adaptive.enabled": "false"}
-    if partitions:
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-    previous = {k: spark.conf.get(k) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        for k, v in previous.items():
-            spark.conf.set(k, v)
+    name = f"evident_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, *keys).option("path", _new_table_path(spark)).saveAsTable(name)
+    return spark.table(name)
+
+
+def _new_table_path(spark: SparkSession) -> str:
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"

@@ -4,7 +4,7 @@ New files in a source folder are read as a stream.  Re-delivered lines
 (same study_id and line_no) are dropped by a keyed deduplication whose state
 lives in the checkpointed state store, so any arrival order and any restart
 give each line once.  Each micro-batch is annotated against the per-variant
-evidence table, computed once before the stream starts: the batch's distinct
+evidence table, which may be replaced while the stream runs: the batch's distinct
 variant keys are semi-joined to that table first, so a small batch filters
 it (AQE broadcasts the measured key set) instead of shuffling all of it, and
 the lines then join the few matching rows.  Every micro-batch is written to
@@ -14,6 +14,8 @@ after a failure replaces its own output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,24 +53,27 @@ def annotate_batch(lines: DataFrame, per_variant: DataFrame) -> DataFrame:
     return annotate.annotate_lines(lines, matching)
 
 
-def start_annotation_stream(spark: SparkSession, source_path: str, registry: DataFrame, evidence: Evidence,
+def start_annotation_stream(spark: SparkSession, source_path: str, registry: DataFrame,
+                            evidence: Evidence | Callable[[], Evidence],
                             output_path: str, checkpoint_path: str, available_now: bool = True,
                             max_files_per_trigger: int | None = None,
                             processing_time: str = "1 minute") -> StreamingQuery:
     """Start annotating files arriving under ``source_path`` into ``output_path``.
 
     ``evidence`` should be materialized (its per-variant table is read by
-    every micro-batch).  With ``available_now`` the query processes what
-    has arrived and stops; otherwise it runs every ``processing_time``.
+    every micro-batch).  If it is a function, each micro-batch asks it for the
+    evidence to use, so that new releases reach a running stream.  With
+    ``available_now`` the query processes what has arrived and stops; otherwise
+    it runs every ``processing_time``.
     """
     use_disk_backed_state(spark)
     lines = deduplicated_line_stream(spark, source_path, registry, max_files_per_trigger)
-    per_variant = evidence.per_variant
+    latest = evidence if callable(evidence) else lambda: evidence
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            annotate_batch(batch, per_variant).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+            annotate_batch(batch, latest().per_variant).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
         finally:
             batch.unpersist()
 

@@ -236,11 +236,54 @@ def test_evidence_of_a_study_added_later_is_written(spark):
     registry = first.tables.study_registry
     first.tables = replace(first.tables, study_registry=registry.where("study_id = 'GS0000003'"))
     jobs.annotate_studies(first, out)
-    before = spark.read.parquet(f"{out}/evidence").count()
+    assert [r.study_id for r in spark.read.parquet(f"{out}/evidence").select("study_id").distinct().collect()] == ["GS0000003"]
     whole = Workspace(spark, str(data_root() / "odd"), materialize=True)
     jobs.annotate_studies(whole, out)
     found = inputs.lookup_found(whole.lines, whole.tables.annotation_records)
-    assert before < spark.read.parquet(f"{out}/evidence").count() == annotate.annotated_evidence(whole.evidence, found).count()
+    evidence = annotate.annotated_evidence(whole.evidence, found)
+    pairs = whole.lines.select("study_id", "build", "hgvs_id").distinct()
+    want = evidence.join(pairs, on=["build", "hgvs_id"])
+    assert difference(spark.read.parquet(f"{out}/evidence").select(*want.columns).collect(), want.collect()) == ""
+
+
+def test_a_stopped_annotation_run_keeps_finished_studies(spark, monkeypatch):
+    ws = Workspace(spark, str(data_root() / "odd"), materialize=True)
+    out = tempfile.mkdtemp(prefix="run-annotate-stopped-")
+    manifest, calls = jobs.run_manifest, []
+
+    def stops_at_third(*args):
+        calls.append(args)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        return manifest(*args)
+
+    monkeypatch.setattr(jobs, "run_manifest", stops_at_third)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.annotate_studies(ws, out, group_lines=1)
+    finished = {r.study_id for r in spark.read.parquet(f"{out}/manifest").collect()}
+    files = {f: f.stat().st_mtime_ns for s in finished for f in Path(out, "summary", f"study_id={s}").glob("*.parquet")}
+    assert files
+    again = jobs.annotate_studies(ws, out).collect()
+    assert difference(again, ws.annotated.collect()) == ""
+    assert files == {f: f.stat().st_mtime_ns for f in files}
+    studies = [r.study_id for r in spark.read.parquet(f"{out}/manifest").collect()]
+    assert sorted(studies) == sorted(r.study_id for r in ws.tables.study_registry.collect())
+
+
+def test_running_stream_takes_up_new_evidence(spark):
+    registry = spark.createDataFrame([("S1", None, "hg19", "s1.txt", None, TS(2024, 1, 1))], STUDY_REGISTRY_SCHEMA)
+    v1 = "chr1:g.100A>G"
+    releases = iter([
+        Evidence(_records(spark, [(v1, "hg19", D(2024, n, 1), TS(2024, n, 2), _payload(v1, label))]))
+        for n, label in enumerate(["Benign", "Pathogenic"], 1)
+    ])
+    run = tempfile.mkdtemp(prefix="run-stream-new-")
+    for n in (2, 3):
+        line = ("S1", n, "1", 100, "A", "G", None, None, None, None, TS(2024, 5, 1))
+        spark.createDataFrame([line], VARIANT_CALLS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run}/in")
+    start_annotation_stream(spark, f"{run}/in", registry, lambda: next(releases), f"{run}/out", f"{run}/ckpt",
+                            max_files_per_trigger=1).awaitTermination()
+    assert {r.clinical_significance for r in read_stream_output(spark, f"{run}/out").collect()} == {"Benign", "Pathogenic"}
 
 
 def explore_categories(ws):
