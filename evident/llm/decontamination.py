@@ -1,16 +1,19 @@
 """Finding benchmark questions in documents, also with other numbers and names.
 
 Texts are turned into templates: numbers, units and names become typed
-placeholders, all other words are kept in lower case.  Windows of template
-words are hashed and joined between documents and benchmark.  Where they meet,
-the values behind the placeholders are compared: a question with other values
-must replace each value by the same one everywhere.
+placeholders, all other words are kept in lower case.  Windows of words are
+hashed, as they are written and as templates, and joined between documents and
+benchmark.  Windows with few words besides placeholders say little and are only
+hashed as they are written.  Where windows meet, the values behind the
+placeholders are compared: a question with other values must replace each value
+by the same one everywhere.
 """
 
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ from evident.llm.storage import saved, written
 WINDOW_WORDS = 8
 # A document contains an item if it has at least this share of the item's windows.
 MIN_SHARE = 0.5
-# Words of a window that must not be placeholders.
+# Words that must not be placeholders in a window that may have other values.
 MIN_LITERAL = 4
 
 # Units of measure and currency that are replaced by a placeholder.
@@ -47,6 +50,8 @@ REMEMBERED = 400_000
 # The filter of benchmark windows takes 2 ** 27 bits (16 MB) at most, however large the benchmark is.
 FILTER_BITS = 27
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Windows of a text that are hashed at once.
+STRETCH = 1 << 14
 
 
 def template_word(word: str) -> tuple[str, str]:
@@ -61,8 +66,8 @@ def template_word(word: str) -> tuple[str, str]:
     return bare.lower(), ""
 
 
-# What is known of a word: it is a placeholder inside or at the start of a sentence; it ends a sentence.
-OPEN_INSIDE, OPEN_FIRST, ENDS = 1, 2, 4
+# What is known of a word: it is a placeholder; it is a name unless it only begins a sentence; it ends a sentence.
+OPEN, NAME, ENDS = 1, 2, 4
 
 
 class Templates(dict):
@@ -75,70 +80,106 @@ class Templates(dict):
     def _forget(self) -> None:
         self.clear()
         self._values: dict[int, str] = {}
-        # Hashes of each word's template elsewhere and at the start of a sentence, where a capital doesn't make a name.
-        self._inside, self._first, self._flags = array("Q"), array("Q"), bytearray()
+        # Hashes of each word as it is written, and what its placeholder adds to that.
+        self._exact, self._change, self._flags = array("Q"), array("Q"), bytearray()
 
     def __missing__(self, word: str) -> int:
         number = self[word] = len(self._flags)
+        change = flags = 0
         if word.isalpha() and word.islower() and word not in UNIT_SET:
-            inside = first = xxh64_intdigest(word)
-            flags = 0
+            exact = xxh64_intdigest(word)
         else:
             template, value = template_word(word)
-            inside = first = xxh64_intdigest(template) if template else 0
-            flags = OPEN_INSIDE | OPEN_FIRST if value else 0
+            exact = xxh64_intdigest(value.lower() or template) if template else 0
+            if value:
+                change = (xxh64_intdigest(template) - exact) % (1 << 64)
+                flags = OPEN
             if template == "<name>":
-                first = xxh64_intdigest(value.lower())
-                flags = OPEN_INSIDE
-            if not word[-1].isalnum() and SENTENCE_END.search(word):
-                flags |= ENDS
+                flags |= NAME
             if value:
                 self._values[number] = value
-        self._inside.append(inside)
-        self._first.append(first)
+            if not word[-1].isalnum() and SENTENCE_END.search(word):
+                flags |= ENDS
+        self._exact.append(exact)
+        self._change.append(change)
         self._flags.append(flags)
         return number
 
-    def windows(self, text: str, length: int) -> tuple[np.ndarray, Callable[[int], list[str]] | None]:
-        """Hashes of all windows of ``length`` template words, and the values behind a window's placeholders.
-
-        Windows with too few other words have hash zero.
-        """
+    def template(self, text: str) -> Template:
+        """The template of ``text``, to be used before that of the next text is made."""
         if len(self) > REMEMBERED:
             self._forget()
         words = text.split()
         if not words:
-            return np.zeros(0, np.uint64), None
+            nothing = np.zeros(0, np.uint64)
+            return Template(nothing, nothing, nothing > 0, nothing > 0, [])
         numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         flags = np.frombuffer(self._flags, np.uint8)[numbers]
+        exact = np.frombuffer(self._exact, np.uint64)[numbers]
         first = np.ones(len(words), bool)
         first[1:] = (flags[:-1] & ENDS) > 0
-        hashes = np.where(first, np.frombuffer(self._first, np.uint64)[numbers], np.frombuffer(self._inside, np.uint64)[numbers])
-        opened = np.where(first, flags & OPEN_FIRST, flags & OPEN_INSIDE) > 0
-        kept = hashes != 0
-        numbers, hashes, opened = numbers[kept], hashes[kept], opened[kept]
-        n = len(numbers) - length + 1
-        if n < 1:
-            return np.zeros(0, np.uint64), None
-        mixed, literal = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-        for k in range(length):
-            mixed = (mixed ^ (mixed >> np.uint64(29))) * FACTOR + hashes[k : k + n]
-            literal += ~opened[k : k + n]
-        mixed[literal < min(MIN_LITERAL, length)] = 0
+        first &= (flags & NAME) > 0
+        kept = exact != 0
+        numbers, first = numbers[kept], first[kept]
+        opened = ((flags[kept] & OPEN) > 0) & ~first
+        return Template(exact[kept], np.frombuffer(self._change, np.uint64)[numbers], opened, first, numbers)
+
+    def values(self, template: Template, at: int, length: int) -> list[str]:
+        """The values in a window that placeholders can stand for, with empty strings for its other words."""
+        return [self._values.get(i, "") for i in template.numbers[at : at + length].tolist()]
+
 
-        def values(at: int) -> list[str]:
-            return [self._values[i] if o else "" for i, o in zip(numbers[at : at + length], opened[at : at + length])]
+class Template(NamedTuple):
+    """The words of a text: hashes, what placeholders add to them, where placeholders stand, capitals that begin sentences, numbers."""
 
-        return mixed, values
+    exact: np.ndarray
+    change: np.ndarray
+    opened: np.ndarray
+    first: np.ndarray
+    numbers: np.ndarray
 
+    def windows(self, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Places, hashes and word-for-word hashes of all windows of ``length`` words, in stretches of the text.
 
-WINDOWS = "id long, length int, window long, at long, slots array<string>"
+        Each window is read word for word and, if enough other words are left, with placeholders.
+        """
+        for start in range(0, len(self.exact) - length + 1, STRETCH):
+            part = slice(start, start + STRETCH + length - 1)
+            at, hashes, exact = _readings(self.exact[part], self.change[part], self.opened[part], self.first[part], length)
+            yield at + start, hashes, exact
+
+
+def _readings(exact, change, opened, first, length):
+    n = len(exact) - length + 1
+    words = np.stack([exact, exact + change * opened])
+    mixed = np.zeros((2, n), np.uint64)
+    for k in range(length):
+        mixed *= FACTOR
+        mixed += words[:, k : k + n]
+    plain, hashes = mixed
+    at, slots = np.arange(n), _inside(opened, length)
+    valued = np.flatnonzero(slots)
+    fits = (slots == 0) | (length - slots >= MIN_LITERAL)
+    at = np.concatenate([valued, at[fits]])
+    return at, np.concatenate([plain[valued], hashes[fits]]), plain[at]
+
+
+def _inside(marked: np.ndarray, length: int) -> np.ndarray:
+    """How many words of each window are marked."""
+    before = np.append(0, np.cumsum(marked))
+    return before[length:] - before[:-length]
 
 
-def _windows(texts: DataFrame, lengths: list[int], wanted: Broadcast | None = None) -> DataFrame:
-    """Windows of ``texts`` (id, text), only those that may be ``wanted`` if that filter is given."""
+WINDOWS = "id long, length int, window long, exact long, at long, slots array<string>"
+
+
+def _windows(texts: DataFrame, lengths: list[int] | None = None, window_words: int = WINDOW_WORDS, wanted: Broadcast | None = None) -> DataFrame:
+    """Windows of ``texts`` (id, text), only those that may be ``wanted`` if that filter is given.
+
+    Without ``lengths``, they have ``window_words`` words, or all words of a shorter text.
+    """
     schema = pa.schema(
-        [("id", pa.int64()), ("length", pa.int32()), ("window", pa.int64()), ("at", pa.int64()), ("slots", pa.list_(pa.string()))]
+        [("id", pa.int64()), ("length", pa.int32()), ("window", pa.int64()), ("exact", pa.int64()), ("at", pa.int64()), ("slots", pa.list_(pa.string()))]
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,14 +188,16 @@ def _windows(texts: DataFrame, lengths: list[int], wanted: Broadcast | None = No
 
         def rows():
             for i, text in cells(batches):
-                for length in lengths:
-                    hashes, values = templates.windows(text or "", length)
-                    found = hashes != 0
-                    if bits is not None:
-                        place = hashes & np.uint64(len(bits) * 8 - 1)
-                        found &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                    for at in np.flatnonzero(found).tolist():
-                        yield i, length, int(hashes[at].view(np.int64)), at, values(at)
+                template = templates.template(text or "")
+                size = len(template.exact)
+                for length in lengths or [min(size, window_words)] * (size > 0):
+                    for at, hashes, exact in template.windows(length):
+                        if bits is not None:
+                            place = hashes & np.uint64(len(bits) * 8 - 1)
+                            found = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                            at, hashes, exact = at[found], hashes[found], exact[found]
+                        for a, h, e in zip(at.tolist(), hashes.view(np.int64).tolist(), exact.view(np.int64).tolist()):
+                            yield i, length, h, e, a, templates.values(template, a, length)
 
         yield from gathered(rows(), schema)
 
@@ -190,18 +233,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int =
     spark = docs.sparkSession
     texts = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").alias("id"), "text")
     # Items too short for a full window have one window of their own length.
-    whole = _windows(texts, list(range(1, window_words + 1)))
-    longest = whole.groupBy("id").agg(F.max("length").alias("length"))
-    items = written(whole.join(longest, ["id", "length"]))
+    items = written(_windows(texts, window_words=window_words))
     lengths = [r.length for r in items.select("length").distinct().collect()]
     if not lengths:
         return spark.createDataFrame([], "doc_id long, item_id long, share double, verbatim boolean")
     wanted = spark.sparkContext.broadcast(_filter(items))
-    found = _windows(docs.select(F.col("doc_id").alias("id"), "text"), lengths, wanted)
+    found = _windows(docs.select(F.col("doc_id").alias("id"), "text"), lengths, wanted=wanted)
+    same = F.col("exact") == F.col("doc_exact")
     pairs = saved(
-        found.select(F.col("id").alias("doc_id"), "length", "window", (F.col("at")).alias("doc_at"), F.col("slots").alias("doc_slots"))
-        .join(items.select(F.col("id").alias("item_id"), "length", "window", "at", "slots"), ["length", "window"])
-        .select("doc_id", "item_id", "at", (F.col("doc_at") - F.col("at")).alias("shift"), "slots", "doc_slots")
+        found.select(F.col("id").alias("doc_id"), "length", "window", F.col("exact").alias("doc_exact"), F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"))
+        .join(items.select(F.col("id").alias("item_id"), "length", "window", "exact", "at", "slots"), ["length", "window"])
+        # Equal windows also meet with placeholders; once is enough.
+        .where(~same | (F.col("window") == F.col("exact")))
+        .select("doc_id", "item_id", "at", (F.col("doc_at") - F.col("at")).alias("shift"), same.alias("same"), "slots", "doc_slots")
     )
     # Where one value of the item stands for several values of the document, the question is another one.
     values = pairs.select("doc_id", "item_id", "shift", F.explode(F.arrays_zip("slots", "doc_slots")).alias("v")).where("v.slots <> ''")
@@ -213,7 +257,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int =
     sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("at").alias("windows"))
     return (
         pairs.join(mixed, ["doc_id", "item_id", "shift"], "left_anti")
-        .groupBy("doc_id", "item_id", "at").agg(F.max(F.col("slots") == F.col("doc_slots")).alias("same"))
+        .groupBy("doc_id", "item_id", "at").agg(F.max("same").alias("same"))
         .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.min("same").alias("verbatim"))
         .join(sizes, "item_id")
         .select("doc_id", "item_id", (F.col("n") / F.col("windows")).alias("share"), "verbatim")

@@ -85,6 +85,18 @@ def test_benchmark_questions_are_found_with_other_values(spark):
     assert decontamination.benchmark_matches(docs, items.where("false")).count() == 0
 
 
+def _matches(spark, texts, items):
+    docs, items = documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.verbatim for r in decontamination.benchmark_matches(docs, items).collect()}
+
+
+def test_short_and_number_heavy_questions_are_found_as_a_whole(spark):
+    # Made-up questions.
+    numbers = "What is 1 plus 2 plus 3 plus 4 plus 5 plus 6?"
+    texts = ["What is the weather like?", "Well, what is 15 plus 27? I know.", "What is 16 plus 27?", "So what is 1 plus 2 plus 8 plus 9?", numbers]
+    assert _matches(spark, texts, ["What is 15 plus 27?", numbers]) == {(1, 0): True, (4, 1): True}
+
+
 def test_shards_have_gapless_slots_and_grow_into_the_new_one(spark):
     docs = documents(spark, ODD_TEXTS + ["t"] * 3000)
     rows = sharding.sharded(docs, [1.0, 1.0, 2.0]).toPandas()
