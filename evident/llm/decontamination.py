@@ -151,6 +151,7 @@ class Template(NamedTuple):
 
 def _readings(exact, change, opened, first, length):
     n = len(exact) - length + 1
+    powers = FACTOR ** np.arange(length, dtype=np.uint64)
     words = np.stack([exact, exact + change * opened])
     mixed = np.zeros((2, n), np.uint64)
     for k in range(length):
@@ -159,6 +160,14 @@ def _readings(exact, change, opened, first, length):
     plain, hashes = mixed
     at, slots = np.arange(n), _inside(opened, length)
     valued = np.flatnonzero(slots)
+    # A capital at the start of a sentence may make a name: such words are read both ways, in all combinations.
+    places, before, most = np.flatnonzero(first), np.append(0, np.cumsum(first)), _inside(first, length)
+    for k in range(most.max()):
+        more = (most[at] > k) & (slots < length - MIN_LITERAL)
+        begin = at[more]
+        place = places[before[begin] + k]
+        hashes = np.concatenate([hashes, hashes[more] + change[place] * powers[begin + length - 1 - place]])
+        at, slots = np.concatenate([at, begin]), np.concatenate([slots, slots[more] + 1])
     fits = (slots == 0) | (length - slots >= MIN_LITERAL)
     at = np.concatenate([valued, at[fits]])
     return at, np.concatenate([plain[valued], hashes[fits]]), plain[at]

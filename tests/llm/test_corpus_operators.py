@@ -97,6 +97,25 @@ def test_short_and_number_heavy_questions_are_found_as_a_whole(spark):
     assert _matches(spark, texts, ["What is 15 plus 27?", numbers]) == {(1, 0): True, (4, 1): True}
 
 
+def test_names_that_begin_sentences_can_be_replaced(spark):
+    # Made-up questions.
+    question = "{0} has 5 apples. {0} buys 3 more apples. How many apples does {0} have?"
+    married = "Yesterday Mr. {0} sold some old books. {0} wants to buy a new car. What does it cost?"
+    texts = [question.format("Lisa"), "Then " + question.format("Tom"), married.format("Jones"), "the weather is fine. " * 5]
+    assert _matches(spark, texts, [question.format("Tom"), married.format("Smith")]) == {(0, 0): False, (1, 0): True, (2, 1): False}
+
+
+def test_words_that_begin_sentences_are_read_both_ways_in_all_combinations():
+    templates = decontamination.Templates()
+
+    def hashes(text):
+        return {h for _, found, _ in templates.template(text).windows(8) for h in found.tolist()}
+
+    # The second text joins the sentences of the first and has another name.
+    assert hashes("Tom has some apples. How many are left?") & hashes("and Lisa has some apples, how many are left?")
+    assert not hashes("Tom has some apples. How many are left?") & hashes("and Lisa has some apples, who knows what is left?")
+
+
 def test_shards_have_gapless_slots_and_grow_into_the_new_one(spark):
     docs = documents(spark, ODD_TEXTS + ["t"] * 3000)
     rows = sharding.sharded(docs, [1.0, 1.0, 2.0]).toPandas()
