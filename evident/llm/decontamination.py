@@ -5,7 +5,7 @@ placeholders, all other words are kept in lower case.  Windows of words are
 hashed, as they are written and as templates, and joined between documents and
 benchmark.  Windows with few words besides placeholders say little and are only
 hashed as they are written.  Where windows meet, the values behind the
-placeholders are compared: a question with other values must replace each value
+placeholders are compared: a question with other names must replace each name
 by the same one everywhere.
 """
 
@@ -79,7 +79,7 @@ class Templates(dict):
 
     def _forget(self) -> None:
         self.clear()
-        self._values: dict[int, str] = {}
+        self._names: dict[int, str] = {}
         # Hashes of each word as it is written, and what its placeholder adds to that.
         self._exact, self._change, self._flags = array("Q"), array("Q"), bytearray()
 
@@ -96,8 +96,7 @@ class Templates(dict):
                 flags = OPEN
             if template == "<name>":
                 flags |= NAME
-            if value:
-                self._values[number] = value
+                self._names[number] = value
             if not word[-1].isalnum() and SENTENCE_END.search(word):
                 flags |= ENDS
         self._exact.append(exact)
@@ -124,9 +123,9 @@ class Templates(dict):
         opened = ((flags[kept] & OPEN) > 0) & ~first
         return Template(exact[kept], np.frombuffer(self._change, np.uint64)[numbers], opened, first, numbers)
 
-    def values(self, template: Template, at: int, length: int) -> list[str]:
-        """The values in a window that placeholders can stand for, with empty strings for its other words."""
-        return [self._values.get(i, "") for i in template.numbers[at : at + length].tolist()]
+    def names(self, template: Template, at: int, length: int) -> list[str]:
+        """The names in a window, with empty strings for its other words."""
+        return [self._names.get(i, "") for i in template.numbers[at : at + length].tolist()]
 
 
 class Template(NamedTuple):
@@ -179,7 +178,7 @@ def _inside(marked: np.ndarray, length: int) -> np.ndarray:
     return before[length:] - before[:-length]
 
 
-WINDOWS = "id long, length int, window long, exact long, at long, slots array<string>"
+WINDOWS = "id long, length int, window long, exact long, at long, names array<string>"
 
 
 def _windows(texts: DataFrame, lengths: list[int] | None = None, window_words: int = WINDOW_WORDS, wanted: Broadcast | None = None) -> DataFrame:
@@ -188,7 +187,7 @@ def _windows(texts: DataFrame, lengths: list[int] | None = None, window_words: i
     Without ``lengths``, they have ``window_words`` words, or all words of a shorter text.
     """
     schema = pa.schema(
-        [("id", pa.int64()), ("length", pa.int32()), ("window", pa.int64()), ("exact", pa.int64()), ("at", pa.int64()), ("slots", pa.list_(pa.string()))]
+        [("id", pa.int64()), ("length", pa.int32()), ("window", pa.int64()), ("exact", pa.int64()), ("at", pa.int64()), ("names", pa.list_(pa.string()))]
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +205,7 @@ def _windows(texts: DataFrame, lengths: list[int] | None = None, window_words: i
                             found = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
                             at, hashes, exact = at[found], hashes[found], exact[found]
                         for a, h, e in zip(at.tolist(), hashes.view(np.int64).tolist(), exact.view(np.int64).tolist()):
-                            yield i, length, h, e, a, templates.values(template, a, length)
+                            yield i, length, h, e, a, templates.names(template, a, length)
 
         yield from gathered(rows(), schema)
 
@@ -250,22 +249,26 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int =
     found = _windows(docs.select(F.col("doc_id").alias("id"), "text"), lengths, wanted=wanted)
     same = F.col("exact") == F.col("doc_exact")
     pairs = saved(
-        found.select(F.col("id").alias("doc_id"), "length", "window", F.col("exact").alias("doc_exact"), F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"))
-        .join(items.select(F.col("id").alias("item_id"), "length", "window", "exact", "at", "slots"), ["length", "window"])
+        found.select(F.col("id").alias("doc_id"), "length", "window", F.col("exact").alias("doc_exact"), F.col("at").alias("doc_at"), F.col("names").alias("doc_names"))
+        .join(items.select(F.col("id").alias("item_id"), "length", "window", "exact", "at", "names"), ["length", "window"])
         # Equal windows also meet with placeholders; once is enough.
         .where(~same | (F.col("window") == F.col("exact")))
-        .select("doc_id", "item_id", "at", (F.col("doc_at") - F.col("at")).alias("shift"), same.alias("same"), "slots", "doc_slots")
+        .select("doc_id", "item_id", "at", (F.col("doc_at") - F.col("at")).alias("shift"), same.alias("same"), "names", "doc_names")
     )
-    # Where one value of the item stands for several values of the document, the question is another one.
-    values = pairs.select("doc_id", "item_id", "shift", F.explode(F.arrays_zip("slots", "doc_slots")).alias("v")).where("v.slots <> ''")
+    # Where one name of the item is replaced by several, the windows around these places tell of another question.
+    # Equal numbers may be equal by chance, so each of them may change by itself.
+    replaced = "filter(arrays_zip(names, doc_names), v -> v.names <> '' AND v.doc_names <> '' AND v.names <> v.doc_names)"
     mixed = (
-        values.groupBy("doc_id", "item_id", "shift", "v.slots")
-        .agg(F.min("v.doc_slots").alias("least"), F.max("v.doc_slots").alias("most"))
-        .where("least <> most").select("doc_id", "item_id", "shift").distinct()
+        pairs.where("NOT same").select("doc_id", "item_id", "shift", F.explode(F.expr(replaced)).alias("v"))
+        .groupBy("doc_id", "item_id", "shift", "v.names")
+        .agg(F.min("v.doc_names").alias("least"), F.max("v.doc_names").alias("most"))
+        .where("least <> most")
+        .groupBy("doc_id", "item_id", "shift").agg(F.collect_set("names").alias("mixed"))
     )
     sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("at").alias("windows"))
     return (
-        pairs.join(mixed, ["doc_id", "item_id", "shift"], "left_anti")
+        pairs.join(mixed, ["doc_id", "item_id", "shift"], "left")
+        .where(F.col("same") | F.col("mixed").isNull() | ~F.expr(f"exists({replaced}, v -> array_contains(mixed, v.names))"))
         .groupBy("doc_id", "item_id", "at").agg(F.max("same").alias("same"))
         .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.min("same").alias("verbatim"))
         .join(sizes, "item_id")

@@ -116,6 +116,14 @@ def test_words_that_begin_sentences_are_read_both_ways_in_all_combinations():
     assert not hashes("Tom has some apples. How many are left?") & hashes("and Lisa has some apples, who knows what is left?")
 
 
+def test_one_changed_value_does_not_hide_the_rest_of_a_question(spark):
+    # Made-up questions.
+    fruit = "If you pick {0} apples and then {1} pears how much fruit do you have in the end?"
+    people = "When Anna went to the market with 3 baskets she met {0} who had 3 more and was on the way home."
+    texts = [fruit.format(4, 5), fruit.format(3, 4), people.format("Carl"), people.format("Anna").replace("3 more", "4 more")]
+    assert _matches(spark, texts, [fruit.format(3, 3), people.format("Anna")]) == {(0, 0): False, (1, 0): False, (2, 1): False, (3, 1): False}
+
+
 def test_shards_have_gapless_slots_and_grow_into_the_new_one(spark):
     docs = documents(spark, ODD_TEXTS + ["t"] * 3000)
     rows = sharding.sharded(docs, [1.0, 1.0, 2.0]).toPandas()
