@@ -38,8 +38,10 @@ CHECKS = {
     "phone": "length(regexp_replace({m}, '[^0-9]', '')) BETWEEN 9 AND 15",
 }
 
-# Words that may be identifiers: with an at sign or this many digits.
-CANDIDATE = r"(?<![^\s])(?=[^\s0-9@]*+[0-9@])[^\s]++"
+# What may be an identifier: a word, or groups of digits with single spaces between them, with an at sign or this many
+# digits.  Later groups may have some capitals, as in account numbers.
+GROUP = r"(?:[(]?[0-9][0-9()-]*+|(?=[A-Z]*[0-9])[A-Z0-9]{2,4}+)(?![^\s]*[A-Za-z0-9@])"
+CANDIDATE = rf"(?<![^\s])(?:[^\s0-9@]*+[0-9][0-9()-]*+(?:\x20(?:[A-Z]{{4}}\x20)?+{GROUP})++|(?=[^\s0-9@]*+[0-9@])[^\s]++)"
 MIN_DIGITS = 5
 # Characters before a candidate in which its pattern, the last two words, is looked for.
 CONTEXT = 60
@@ -58,11 +60,12 @@ def _matches(pattern: str, needs: str, check: str, kind: int | None = None) -> C
     Only texts with a character of ``needs`` are searched.  Each span has the match in lower case as its value and the two words before it as its pattern.
     """
     edges = "[^A-Za-z0-9@]+" if kind is None else "^$"  # fixed patterns say exactly where a match ends
+    start = f"^(?![(][0-9]+[)][ -]?[0-9]){edges}"  # the bracket of an area code stays
     span = (
         f"struct({'cast(NULL AS int)' if kind is None else kind} AS kind,"
-        f" a.at + x.n + length(regexp_extract(x.m, '^{edges}', 0)) AS start,"
+        f" a.at + x.n + length(regexp_extract(x.m, '{start}', 0)) AS start,"
         f" a.at + x.n + length(regexp_replace(x.m, '{edges}$', '')) AS end,"
-        f" lower(regexp_replace(x.m, '^{edges}|{edges}$', '')) AS value,"
+        f" lower(regexp_replace(x.m, '{start}|{edges}$', '')) AS value,"
         r" lower(regexp_extract(x.p, '([^\\s]+\\s+[^\\s]+)\\s*$', 1)) AS pattern)"
     )
     quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
@@ -82,7 +85,7 @@ def base_spans() -> Column:
 
 
 def _candidates() -> Column:
-    """Words that may be identifiers, of no kind yet."""
+    """Words and groups of digits that may be identifiers, of no kind yet."""
     return _matches(CANDIDATE, "[0-9@]", f"(contains(x.m, '@') OR length(regexp_replace(x.m, '[^0-9]+', '')) >= {MIN_DIGITS})")
 
 

@@ -112,3 +112,13 @@ def test_context_discovers_and_masks_other_identifiers(spark):
     assert masked[3] == "Hello, my contact number: [PHONE] thanks"
     assert masked[10] == "so my contact number: [PHONE], bye"
     assert masked[11] is None
+
+
+@pytest.mark.parametrize("number", ["555 010 0999", "(555) 010-0999", "(555) 010 0999", "GB00 TEST 0000 1234 5678 90", "FR00 2004 1010 0505 0001 3M02 606"])
+def test_context_discovers_identifiers_written_in_groups(spark, number):
+    # Made-up phone and account numbers.
+    texts = [f"Hello, my contact number: +1 555 010 0{i:03d} thanks" for i in range(10)]
+    texts += [f"so my contact number: {number}, bye", f"my contact number: {number} 192.0.2.1", "my contact number: 12345 192.0.2.1"]
+    masked = {r.doc_id: r.text for r in personal_data.without_personal_data(documents(spark, texts)).collect()}
+    assert masked[10] == "so my contact number: [PHONE], bye"
+    assert masked[11] == masked[12] == "my contact number: [PHONE] [IP]"
