@@ -30,7 +30,8 @@ WINDOW_WORDS = 8
 
 # Shares that are judged, each with the least spread that counts as usual.
 SHARES = {"capital_share": 0.02, "mark_share": 0.02, "symbol_share": 0.01, "dup_line_share": 0.1}
-# A share is too high beyond the median plus this many times the distance from median to upper quartile.
+# A share is too high beyond the median plus this many times the distance from lower quartile to median.  Unlike the
+# upper quartile, these two stay among the usual documents if up to half of a source is junk.
 FENCE = 8.0
 # Documents that a sketch needs before its quantiles are used.
 MIN_DOCUMENTS = 100
@@ -131,8 +132,8 @@ def limits(measured: DataFrame) -> DataFrame:
     ).otherwise(F.col("of_all"))
 
     def fence(share: str) -> Column:
-        middle, upper = (F.kll_sketch_get_quantile_double(F.col(f"used.{share}"), F.lit(q)) for q in (0.5, 0.75))
-        return (middle + FENCE * F.greatest(upper - middle, F.lit(SHARES[share]))).alias(share)
+        lower, middle = (F.kll_sketch_get_quantile_double(F.col(f"used.{share}"), F.lit(q)) for q in (0.25, 0.5))
+        return (middle + FENCE * F.greatest(middle - lower, F.lit(SHARES[share]))).alias(share)
 
     return written(
         levels.select("lang", "source", used.alias("used")).select("lang", "source", F.struct(*map(fence, names)).alias("limits"))

@@ -76,6 +76,14 @@ def test_unusual_texts_fail_and_usual_ones_pass(spark):
     assert quality_rules.passing_documents(docs.where("false")).count() == 0
 
 
+def test_much_junk_in_a_source_does_not_lift_its_limits(spark):
+    draw = random.Random(7)
+    words = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(3000)]
+    texts = [" ".join(draw.sample(words, 60)).capitalize() + "." for _ in range(300)]
+    docs = documents(spark, [t.upper() if i < 120 else t for i, t in enumerate(texts)])
+    assert {r.doc_id for r in quality_rules.passing_documents(docs).collect()} == set(range(120, 300))
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
