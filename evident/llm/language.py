@@ -27,10 +27,12 @@ FACTOR = np.uint32(0x9E3779B1)
 LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
-# The classifier is fitted on about this many learning rows; the weights of n-grams come from all of them.
-FITTED_ROWS = 20_000
-# Tasks that each train a model on their share of those rows; the models are averaged.
+# The classifier is fitted on about this many learning rows of each language, or all if it has fewer; the weights of
+# n-grams come from all rows.
+FITTED_ROWS = 5_000
+# At least so many tasks each train a model on their share of those rows, about so many at most; the models are averaged.
 TRAINERS = 8
+TRAINER_ROWS = 2_500
 PASSES = 3
 ALPHA, BETA, L1, L2 = 1.0, 1.0, 0.02, 0.02
 # One fitted row in so many is kept for the temperature.
@@ -94,7 +96,7 @@ class LanguageModel:
                 squares[at] = grown
         return _leader(z, squares)
 
-    def fit(self, rows: DataFrame) -> LanguageModel:
+    def fit(self, rows: DataFrame, trainers: int = TRAINERS) -> LanguageModel:
         """Learn from ``rows``: text, label (a language's number), calibrates (boolean)."""
         k = len(self.languages)
 
@@ -103,7 +105,7 @@ class LanguageModel:
             weights = self.trained(learned) if learned else np.zeros((BUCKETS, k))
             return np.append(weights * len(learned), len(learned))
 
-        shares = rows.where("NOT calibrates").select("text", "label").repartition(TRAINERS)
+        shares = rows.where("NOT calibrates").select("text", "label").repartition(trainers)
         total = summed(shares, train, (BUCKETS * k + 1,))
         self._weights = total[:-1].reshape(BUCKETS, k) / max(total[-1], 1)
 
@@ -130,7 +132,7 @@ def predicted_languages(docs: DataFrame, held_out: Column, fitted_rows: int = FI
 
     ``docs`` has doc_id, text and lang; other columns are left out.  Learns from
     rows with text and lang for which ``held_out`` (an expression of doc_id) does
-    not hold.  Returns one row per input row: doc_id, held_out, lang_pred and
+    not hold, fitted on about ``fitted_rows`` of each language.  Returns one row per input row: doc_id, held_out, lang_pred and
     score.  Texts that are null or have no letter are ``und`` with score 0, as
     are all texts if there is nothing to learn from.
     """
@@ -150,12 +152,15 @@ def predicted_languages(docs: DataFrame, held_out: Column, fitted_rows: int = FI
         found = summed(learning.select("text"), frequencies, (BUCKETS,))
         draw = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(1_000_000)) / 1_000_000
         names = F.array(*map(F.lit, languages))
-        rows = learning.where(draw < fitted_rows / sum(counts.values())).select(
+        label = (F.array_position(names, F.col("lang")) - 1).cast("int")
+        shares = F.array(*(F.lit(fitted_rows / counts[lang]) for lang in languages))
+        trainers = max(TRAINERS, sum(min(fitted_rows, n) for n in counts.values()) // TRAINER_ROWS)
+        rows = learning.where(draw < F.get(shares, label)).select(
             "text",
-            (F.array_position(names, F.col("lang")) - 1).cast("int").alias("label"),
+            label.alias("label"),
             (F.pmod(F.xxhash64(F.lit(2), "doc_id"), F.lit(CALIBRATION_ROWS)) == 0).alias("calibrates"),
         )
-        model = LanguageModel(languages, np.log((1 + sum(counts.values())) / (1 + found))).fit(rows)
+        model = LanguageModel(languages, np.log((1 + sum(counts.values())) / (1 + found))).fit(rows, trainers)
     shared = context.broadcast(model)
     schema = pa.schema([("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
 
