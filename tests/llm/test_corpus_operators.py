@@ -165,6 +165,6 @@ def test_rare_languages_are_learned_from_all_their_rows(spark):
     langs = ["aa", "bb"] * 2000 + ["cc"] * 80
     rows = [(i, " ".join("".join(draw.choices(sets[lang], k=3)) for _ in range(20)), lang) for i, lang in enumerate(langs)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    found = language.predicted_languages(docs, F.col("doc_id") % 4 == 1, fitted_rows=60).where("held_out").collect()
+    found = language.predicted_languages(docs, F.col("doc_id") % 4 == 1, fitted_rows=15).where("held_out").collect()
     assert np.mean([r.lang_pred == "cc" for r in found if langs[r.doc_id] == "cc"]) > 0.9
     assert np.mean([r.lang_pred == langs[r.doc_id] for r in found]) > 0.97
