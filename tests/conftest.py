@@ -1,12 +1,7 @@
-"""Shared fixtures: one local Spark session and the test data folders.
-
-The folder holding sf0.001, sf0.01, sf0.1 and odd comes from the
-TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -16,12 +11,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-INPUT_TABLES = ("variant_calls", "study_registry", "annotation_records", "significance_categories")
-
-
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -48,14 +37,3 @@ def spark():
 @pytest.fixture(scope="session")
 def scratch_dir():
     return tempfile.mkdtemp(prefix="evident-scratch-")
-
-
-def duck(data_dir: Path):
-    """DuckDB connection with views named like the input tables."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in INPUT_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    return con

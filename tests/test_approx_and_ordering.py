@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_files import data_root
 from evident.operators import ordering
 from evident.plans import queries
 

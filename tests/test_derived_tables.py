@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_files import data_root
 from evident.plans import queries
 
 

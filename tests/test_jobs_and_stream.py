@@ -10,7 +10,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, duck
+from table_files import data_root, duck
 from evident.operators import annotate, inputs, snapshot
 from evident.operators.annotate import Evidence
 from evident.plans import jobs

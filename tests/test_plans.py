@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from table_files import data_root
 from evident.operators import annotate
 from evident.plans.workspace import Workspace
 

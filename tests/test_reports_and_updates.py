@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import data_root
+from table_files import data_root
 from evident.operators.annotate import Evidence, annotated_summary
 from evident.operators.report import variant_report
 from evident.operators.submission_changes import review_status_changes
