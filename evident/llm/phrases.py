@@ -198,7 +198,7 @@ def merged(stripes: DataFrame, least: int) -> DataFrame:
     """
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches, keys):
-            total = part.group_by(["lang", "prefix"]).aggregate([("total", "sum")])
+            total = part.filter(pc.greater(part["total"], 0)).group_by(["lang", "prefix"]).aggregate([("total", "sum")])  # in one share only
             words = part["words"].combine_chunks()
             of = pc.list_parent_indices(words)
             counts = pa.table(

@@ -48,6 +48,13 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch, top, crowded):
     assert sorted(got) == _plain(rows, 5, top)
 
 
+def test_shares_of_a_stripe_in_several_partitions_have_one_total(spark):
+    rows = [("en", "a b", share, 7 * (share == 0), [f"w{share}"], [5]) for share in range(50)]
+    stripes = spark.createDataFrame(rows, phrases.STRIPES)
+    apart = phrases.merged(stripes.repartition(20, "share"), 1).repartition(3)
+    assert [r.n for r in apart.where("word IS NULL").collect()] == [7] and apart.count() == 51
+
+
 def test_no_phrases_without_texts(spark):
     docs = spark.createDataFrame([("en", None), (None, ""), ("en", " . ")], "lang string, text string")
     assert phrases.collocations(docs).count() == phrases.collocations(docs.where("false")).count() == 0
