@@ -23,6 +23,7 @@ from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from evident.llm.batches import cells, gathered, whole_groups
 from evident.llm.components import component_roots
+from evident.llm.marks import is_marked, marks
 from evident.llm.storage import written
 
 WORDS = 5
@@ -201,20 +202,23 @@ def _possible_links(sets: DataFrame) -> DataFrame:
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(block, id, size, elements) of the documents ``wanted`` (first: doc_id and text_hash, block, id)."""
-    schema = pa.schema([("block", pa.int64()), ("id", pa.int64()), ("size", pa.int64()), ("elements", pa.binary())])
+    """(block, id, size, elements) of the documents ``wanted`` (doc_id, text_hash, block, id)."""
+    bits = docs.sparkSession.sparkContext.broadcast(marks(wanted.select("text_hash")))
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("size", pa.int64()), ("elements", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
-            for block, i, text in cells(batches):
-                found = shingles(text)
-                yield block, i, len(found), found.tobytes()
+            wanted = (b.filter(pa.array(is_marked(bits.value, b.column("text_hash").to_numpy().view(np.uint64)))) for b in batches)
+            for doc_id, text_hash, text in cells(wanted):
+                found = shingles(text or b"")
+                yield doc_id, text_hash, len(found), found.tobytes()
 
         yield from gathered(rows(), schema)
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
-    own = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    return texts.join(wanted, own).select("block", "id", "text").mapInArrow(cut, "block long, id long, size long, elements binary")
+    sets = texts.mapInArrow(cut, "doc_id long, text_hash long, size long, elements binary")
+    named = wanted.withColumnsRenamed({"doc_id": "d", "text_hash": "h"})
+    return sets.join(named, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h"))).select("block", "id", "size", "elements")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -235,7 +239,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         .withColumn("id", F.monotonically_increasing_id())
     )
     blocks = component_roots(_possible_links(sets))
-    wanted = written(blocks.join(sets, F.col("node") == F.col("id")).select("first", F.col("root").alias("block"), "id"))
+    wanted = written(blocks.join(sets, F.col("node") == F.col("id")).select("first.*", F.col("root").alias("block"), "id"))
     roots = component_roots(_links(written(_whole_sets(docs, wanted)), ["block"], np.uint64, NEED))
     rooted = sets.join(roots, F.col("id") == F.col("node"), "left").select("digest", "least_id", F.coalesce("root", "id").alias("root"))
     least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
