@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from evident.llm.batches import whole_groups
+from evident.llm.marks import is_marked, marks
 from evident.llm.storage import written
 
 MOST_WORDS = 4
@@ -33,14 +34,11 @@ SCALE = 2_000_000
 # A phrase is left out if a longer one around it has this share, in percent, of its occurrences.
 COVERED_PERCENT = 80
 
-# Bits of the bitmap of frequent phrases, and of its pieces that are put together in one task.
-MARKS = 1 << 26
-PIECE = 1 << 20
 # The stripes of words with more than one in so many occurrences are cut in as many shares.
 CROWDED = 1000
 SHARES = 64
 # Bytes of text that are counted at once.
-SLICE = 16 << 20
+SLICE = 4 << 20
 
 BLANK, BREAK = 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -51,7 +49,8 @@ LOWER[65:91] += 32
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 COUNTS = "lang string, prefix string, word string, n long"
-STRIPES = "lang string, prefix string, share int, total long, words array<string>, counts array<long>"
+# The following words are joined by blanks (null: none), their counts are 32-bit numbers.
+STRIPES = "lang string, prefix string, share int, total long, words string, counts binary"
 
 
 def split_words(texts: pa.StringArray) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
@@ -83,10 +82,6 @@ def _further(hashes: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (hashes ^ (hashes >> np.uint64(29))) * FACTOR + word
 
 
-def _mark(hashes: np.ndarray) -> np.ndarray:
-    return ((hashes ^ (hashes >> np.uint64(32))) % np.uint64(MARKS)).astype(np.int64)
-
-
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of (lang, text) in slices of about equal size."""
     for batch in batches:
@@ -115,34 +110,17 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def marked(phrases: DataFrame) -> np.ndarray:
-    """The bitmap in which every one of ``phrases`` (lang, phrase), all of as many words, has its mark."""
-    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def phrase_hashes(phrases: DataFrame) -> DataFrame:
+    """The hash of each of ``phrases`` (lang, phrase), all of as many words."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                words = pc.split_pattern(batch.column("phrase"), " ")
-                apart = _hashes(words.flatten()).reshape(batch.num_rows, -1)
                 hashes = _hashes(batch.column("lang"))
-                for word in apart.T:
+                for word in _hashes(pc.split_pattern(batch.column("phrase"), " ").flatten()).reshape(batch.num_rows, -1).T:
                     hashes = _further(hashes, word)
-                found = np.unique(_mark(hashes))
-                yield pa.RecordBatch.from_arrays([pa.array((found // PIECE).astype(np.int32)), pa.array((found % PIECE).astype(np.int32))], ["piece", "place"])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces: dict[int, np.ndarray] = {}
-        for batch in batches:
-            piece, place = (c.to_numpy() for c in batch.columns)
-            for p in np.unique(piece).tolist():
-                pieces.setdefault(p, np.zeros(PIECE, bool))[place[piece == p]] = True
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(pieces), pa.int32()), pa.array([np.packbits(b).tobytes() for b in pieces.values()], pa.binary())], ["piece", "bits"]
-        )
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["hash"])
 
-    bits = np.zeros(MARKS // 8, np.uint8)
-    packed = phrases.select("lang", "phrase").mapInArrow(marks, "piece int, place int").repartition("piece").mapInArrow(pack, "piece int, bits binary")
-    for piece, part in packed.collect():  # MARKS bits at most
-        bits[piece * PIECE // 8 : (piece + 1) * PIECE // 8] = np.frombuffer(part, np.uint8)
-    return bits
+    return phrases.select("lang", "phrase").mapInArrow(hashed, "hash long")
 
 
 def partial_stripes(part: pa.RecordBatch, length: int, bits: np.ndarray, crowded: set[tuple[str, str]]) -> pa.RecordBatch:
@@ -156,8 +134,7 @@ def partial_stripes(part: pa.RecordBatch, length: int, bits: np.ndarray, crowded
     hashes = hashes[:n]
     for k in range(length):
         hashes = _further(hashes, word_hashes[ids[k : n + k]])
-    places = _mark(hashes)
-    known = ((bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1).astype(bool) & (pieces[:n] == pieces[length - 1 : n + length - 1])
+    known = is_marked(bits, hashes) & (pieces[:n] == pieces[length - 1 : n + length - 1])
     at = np.flatnonzero(known)
     # A number for each prefix, and where it is found first.
     prefix = langs.indices.to_numpy()[rows[at]].astype(np.int64)
@@ -174,7 +151,8 @@ def partial_stripes(part: pa.RecordBatch, length: int, bits: np.ndarray, crowded
     order = np.argsort(prefix * SHARES + share, kind="stable")
     stripe = (prefix * SHARES + share)[order]
     stripes = np.union1d(np.arange(len(begins)) * SHARES, stripe)
-    bounds = pa.array(np.append(np.searchsorted(stripe, stripes), len(stripe)).astype(np.int32))
+    bounds = np.append(np.searchsorted(stripe, stripes), len(stripe)).astype(np.int32)
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), words.dictionary.take(pa.array(word[order]))), " ")
     owner = stripes // SHARES
     texts = [words.dictionary.take(pa.array(ids[begins[owner] + k])) for k in range(length)]
     return pa.RecordBatch.from_arrays(
@@ -183,8 +161,8 @@ def partial_stripes(part: pa.RecordBatch, length: int, bits: np.ndarray, crowded
             pc.binary_join_element_wise(*texts, " "),
             pa.array((stripes % SHARES).astype(np.int32)),
             pa.array(np.where(stripes % SHARES == 0, totals[owner], 0) if len(at) else stripes),
-            pa.ListArray.from_arrays(bounds, words.dictionary.take(pa.array(word[order]))),
-            pa.ListArray.from_arrays(bounds, pa.array(total[order])),
+            pc.if_else(pc.equal(joined, ""), None, joined),
+            pa.Array.from_buffers(pa.binary(), len(stripes), [None, pa.py_buffer(bounds * np.int32(4)), pa.py_buffer(total[order].astype("<i4"))]),
         ],
         ["lang", "prefix", "share", "total", "words", "counts"],
     )
@@ -199,10 +177,11 @@ def merged(stripes: DataFrame, least: int) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches, keys):
             total = part.filter(pc.greater(part["total"], 0)).group_by(["lang", "prefix"]).aggregate([("total", "sum")])  # in one share only
-            words = part["words"].combine_chunks()
+            words = pc.split_pattern(part["words"].combine_chunks(), " ")
             of = pc.list_parent_indices(words)
+            n = np.frombuffer(b"".join(part["counts"].to_pylist()), "<i4").astype(np.int64)
             counts = pa.table(
-                [part["lang"].take(of), part["prefix"].take(of), words.flatten(), part["counts"].combine_chunks().flatten()], ["lang", "prefix", "word", "n"]
+                [part["lang"].take(of), part["prefix"].take(of), words.flatten(), pa.array(n)], ["lang", "prefix", "word", "n"]
             ).group_by(["lang", "prefix", "word"]).aggregate([("n", "sum")])
             counts = counts.filter(pc.greater_equal(counts["n_sum"], least))
             names = ["lang", "prefix", "word", "n"]
@@ -223,7 +202,7 @@ def phrase_stripes(texts: DataFrame, words: DataFrame, least: int = LEAST_COUNT,
     frequent = words.where(F.col("n") >= least).select("lang", F.col("word").alias("phrase"))
     found = None
     for length in range(1, most_words):
-        bits = spark.sparkContext.broadcast(marked(frequent))
+        bits = spark.sparkContext.broadcast(marks(phrase_hashes(frequent)))
 
         def count(batches: Iterator[pa.RecordBatch], length: int = length, bits=bits) -> Iterator[pa.RecordBatch]:
             for part in _slices(batches):

@@ -49,7 +49,7 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch, top, crowded):
 
 
 def test_shares_of_a_stripe_in_several_partitions_have_one_total(spark):
-    rows = [("en", "a b", share, 7 * (share == 0), [f"w{share}"], [5]) for share in range(50)]
+    rows = [("en", "a b", share, 7 * (share == 0), f"w{share}", b"\x05\0\0\0") for share in range(50)]
     stripes = spark.createDataFrame(rows, phrases.STRIPES)
     apart = phrases.merged(stripes.repartition(20, "share"), 1).repartition(3)
     assert [r.n for r in apart.where("word IS NULL").collect()] == [7] and apart.count() == 51
