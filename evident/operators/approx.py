@@ -1,6 +1,7 @@
-"""Approximate distinct counts for sizing very large releases and cohorts.
+"""Distinct counts for sizing very large releases and cohorts.
 
-HyperLogLog++ sketches (``approx_count_distinct``) are fixed-size per group
+Evidence is stored by variant, so that variants per group are made distinct where
+they lie and counted exactly.  Lines are not: there, HyperLogLog++ sketches (``approx_count_distinct``) are fixed-size per group
 and merge map-side, so a heavy group (a placeholder condition, a biobank
 study) costs one sketch per task instead of a shuffle of all its ids.  The
 relative standard deviation of 1% keeps estimates well inside 5%.
@@ -16,12 +17,9 @@ TOP_N = 25
 
 
 def approx_variants_by(evidence_rows: DataFrame, group: str) -> DataFrame:
-    """Estimated distinct hgvs_id per (build, group), NULL groups dropped."""
-    return (
-        evidence_rows.where(F.col(group).isNotNull())
-        .groupBy("build", group)
-        .agg(F.approx_count_distinct("hgvs_id", RSD).alias("approx_variants"))
-    )
+    """Distinct hgvs_id per (build, group), NULL groups dropped."""
+    pairs = evidence_rows.where(F.col(group).isNotNull()).select("build", "hgvs_id", group).distinct()
+    return pairs.groupBy("build", group).agg(F.count(F.lit(1)).alias("approx_variants"))
 
 
 def approx_distinct_variants_per_study(lines: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ def display_labels(evidence: Evidence) -> DataFrame:
 
 
 def variant_display(evidence: Evidence, partitions: int | None = None) -> DataFrame:
-    """Per variant with evidence: distinct display verdict texts (fan-out kept).
+    """Per variant with evidence: distinct display verdicts and their texts (fan-out kept).
 
     With ``partitions`` the result is hash-partitioned by variant into that
     many partitions (the layout of the evidence rows), so it joins other
@@ -112,7 +112,8 @@ def variant_display(evidence: Evidence, partitions: int | None = None) -> DataFr
     return (
         verdicts
         .join(anyp, on=VARIANT, how="left")
-        .select(*VARIANT, display_text(verdict_display(F.col("clinical_significance"), F.col("any_pathogenic_label"))).alias("vdisp"))
+        .select(*VARIANT, verdict_display(F.col("clinical_significance"), F.col("any_pathogenic_label")).alias("verdict_display"))
+        .withColumn("vdisp", display_text(F.col("verdict_display")))
         .distinct()
     )
 
@@ -179,13 +180,13 @@ def group_counts(annotated: DataFrame, evidence: Evidence, dimension: DataFrame,
         _pairs(annotated, pairs)
         .join(per_variant_group, on=VARIANT)
         .join(display if display is not None else variant_display(evidence), on=VARIANT)
-        .select("study_id", *VARIANT, out, "vdisp")
+        .select("study_id", *VARIANT, out, "verdict_display")
         .distinct()
     )
-    n = d.groupBy("study_id", out, "vdisp").agg(F.count(F.lit(1)).alias("n"))
+    n = d.groupBy("study_id", out, "verdict_display").agg(F.count(F.lit(1)).alias("n"))
     with_total = n.withColumn("total", F.sum("n").over(Window.partitionBy("study_id", out)))
     return (
-        lookup_category(with_total, "vdisp", dimension).groupBy("study_id", out, "category", "sort_order", "total")
+        lookup_category(with_total, "verdict_display", dimension).groupBy("study_id", out, "category", "sort_order", "total")
         .agg(F.sum("n").alias("n_variants"))
         .select("study_id", out, "category", "sort_order", "n_variants", "total")
     )
@@ -374,6 +375,8 @@ def pinned_condition_order(condition_counts: DataFrame) -> DataFrame:
 def dataset_summary(annotated: DataFrame, evidence: Evidence, pairs: DataFrame | None = None) -> DataFrame:
     """Per study: input variants, found / not found, distinct conditions and genes.
 
+    A study none of whose lines has an id has 0 variants.
+
     A variant is found when it has evidence rows (one row in the per-variant
     statistics).  Conditions and genes are counted in one pass: each
     variant's distinct (kind, value) facets are joined to the study's
@@ -401,7 +404,8 @@ def dataset_summary(annotated: DataFrame, evidence: Evidence, pairs: DataFrame |
             F.count(F.when(F.col("kind") == "gene", True)).alias("n_gene"),
         )
     )
-    wide = ids.join(per_study, on="study_id", how="left")
+    studies = annotated.select("study_id").distinct()
+    wide = studies.join(ids, on="study_id", how="left").fillna(0, ["total", "n_rep"]).join(per_study, on="study_id", how="left")
 
     def entry(category, label, n, order_index):
         return F.struct(

@@ -31,10 +31,11 @@ SUMMARY_COLUMNS = annotate.SUMMARY_COLUMNS
 PASS_THROUGH = list(inputs.PASS_THROUGH_COLUMNS.values())
 MANIFEST_COLUMNS = ["study_id", "build", "n_lines", "n_invalid", "n_variants", "n_reported", "n_pathogenic_any"]
 
-# A large annotation run finishes its studies in groups of about this many lines, but in no more
-# groups than this: each group reads the annotated lines once.
+# A large annotation run finishes its studies in groups of about this many lines.
 GROUP_LINES = 1_000_000_000
-MAX_GROUPS = 8
+
+# Missing columns that are named in the log, the most requested first.
+MOST_WARNINGS = 100
 
 # Exploration tables written per study, in writing order.
 EXPLORATION_TABLES = (
@@ -60,6 +61,21 @@ DISPLAY_HEADERS = {
     },
 }
 
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("study_id", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("build", T.StringType()),
+    T.StructField("hgvs_id", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("clinical_significance", T.StringType()),
+    T.StructField("rule", T.IntegerType()),
+    T.StructField("labels", T.ArrayType(T.StringType())),
+    T.StructField("dbsnp_id", T.StringType()),
+    T.StructField("consequence", T.StringType()),
+    T.StructField("p_value", T.DoubleType()),
+    T.StructField("odds_ratio", T.DoubleType()),
+])
+
 LINE_SCHEMA = T.StructType([
     T.StructField("study_id", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -145,7 +161,8 @@ def annotate_studies(ws: Workspace, out_dir: str, text_copy: bool = False, group
     """Annotate every registered study and write its tables under ``out_dir``.
 
     Writes for each study the quarantine of its invalid lines, its variant
-    summary (rows in genome order: chromosome rank, position, line) and the
+    summary (rows in genome order: chromosome rank, position, line; with the
+    pass-through columns that the study requested) and the
     evidence of its variants, then its manifest row.  Studies are finished in
     groups, and those that have a manifest row are skipped: a restart after a
     stop repeats one group at most.  Lines of unregistered studies are counted
@@ -156,6 +173,8 @@ def annotate_studies(ws: Workspace, out_dir: str, text_copy: bool = False, group
     spark = ws.spark
     t = ws.tables
     inputs.check_required_columns(t.variant_calls)
+    warn_if_nothing_found(ws.lines, t.annotation_records)
+    warn_of_missing_columns(t.study_registry)
     n_unregistered = ws.unregistered_line_count()
     if n_unregistered:
         log.warning("skipped %d lines of unregistered studies", n_unregistered)
@@ -167,7 +186,7 @@ def annotate_studies(ws: Workspace, out_dir: str, text_copy: bool = False, group
         if pending.isEmpty():
             return read_summary(spark, f"{out_dir}/summary")
     evidence = materialize(annotate.annotated_evidence(ws.evidence, inputs.lookup_found(ws.lines, t.annotation_records)))
-    groups = min(MAX_GROUPS, ws.lines.count() // group_lines + 1)
+    groups = ws.lines.count() // group_lines + 1
     for group in range(groups):
         studies = pending.where(F.pmod(F.xxhash64("study_id"), F.lit(groups)) == group)
         _annotate_group(ws, studies, evidence, out_dir, text_copy)
@@ -181,8 +200,9 @@ def _annotate_group(ws: Workspace, studies: DataFrame, evidence: DataFrame, out_
 
     lines = of_studies(ws.lines)
     write_partitioned(inputs.invalid_call_rows(lines), f"{out_dir}/quarantine", ["study_id"], within=["line_no"])
-    ordered = genome_ordered(of_studies(ws.annotated_lines))
-    write_partitioned(ordered.select(*SUMMARY_COLUMNS), f"{out_dir}/summary", ["study_id"], presorted=True)
+    annotated = ws.annotated_lines.join(inputs.requested_columns(studies), on="study_id")
+    ordered = genome_ordered(annotated.withColumns({c: F.when(F.col(f"want_{c}"), F.col(c)) for c in PASS_THROUGH}))
+    write_partitioned(ordered.select(*SUMMARY_COLUMNS, *PASS_THROUGH), f"{out_dir}/summary", ["study_id"], presorted=True)
     carried = evidence.join(of_studies(ws.study_pairs), on=VARIANT)
     write_partitioned(carried, f"{out_dir}/evidence", ["study_id"], within=VARIANT)
     if text_copy:
@@ -195,7 +215,7 @@ def _annotate_group(ws: Workspace, studies: DataFrame, evidence: DataFrame, out_
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
     """The variant summary table written by :func:`annotate_studies`."""
-    return spark.read.parquet(path).select(*SUMMARY_COLUMNS)
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(path).select(*SUMMARY_COLUMNS)
 
 
 def with_pass_through(annotated: DataFrame, registry: DataFrame) -> DataFrame:
@@ -213,9 +233,34 @@ def with_pass_through(annotated: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def study_annotations(ws: Workspace) -> DataFrame:
-    """Study summaries with requested pass-through columns, for every study."""
-    return with_pass_through(ws.annotated_lines, ws.tables.study_registry)
+def warn_if_nothing_found(lines: DataFrame, records: DataFrame) -> bool:
+    """Whether there are variants and none has an evidence record of its build, which usually means a wrong input; logged."""
+    nothing = inputs.lookup_found(lines, records).isEmpty() and not inputs.lookup_keys(lines).isEmpty()
+    if nothing:
+        log.warning("none of the input variants has an evidence record: are their builds and columns right?")
+    return nothing
+
+
+def warn_of_missing_columns(registry: DataFrame) -> int:
+    """Log each requested column that files lack, once, with the number of studies; returns how many there are."""
+    missing = inputs.input_column_projection(registry).where(~F.col("present"))
+    by_name = missing.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "column_name")
+    for row in by_name.limit(MOST_WARNINGS).collect():
+        log.warning("column %r is requested by %d studies but not in their files", row.column_name, row.n)
+    n = by_name.count()
+    if n > MOST_WARNINGS:
+        log.warning("%d further requested columns are missing", n - MOST_WARNINGS)
+    return n
+
+
+def write_study_annotations(ws: Workspace, out_dir: str) -> DataFrame:
+    """Write every study's summary, with the columns it requested, and its evidence; returns the summaries."""
+    warn_of_missing_columns(ws.tables.study_registry)
+    result = with_pass_through(ws.annotated_lines, ws.tables.study_registry)
+    write_partitioned(result, f"{out_dir}/summary", ["study_id"], within=["line_no"])
+    evidence = annotate.annotated_evidence(ws.evidence, inputs.lookup_found(ws.lines, ws.tables.annotation_records))
+    write_partitioned(evidence.join(ws.study_pairs, on=VARIANT), f"{out_dir}/evidence", ["study_id"], within=VARIANT)
+    return result
 
 
 def annotate_study(spark: SparkSession, tables: InputTables, study_id: str, build: str | None = None,

@@ -29,7 +29,7 @@ from evident.functions.variants import chromosome_rank as chromosome_rank_of
 from evident import session
 from evident.plans import jobs
 from evident.plans.workspace import workspace
-from evident.sources.sinks import genome_ordered
+from evident.sources.sinks import genome_ordered, write_table
 from evident.sources.tables import read_table
 
 VARIANT = ["build", "hgvs_id"]
@@ -42,7 +42,10 @@ def study_file_format(spark, data_dir):
 
 
 def input_column_projection(spark, data_dir):
-    return inputs.input_column_projection(workspace(spark, data_dir).tables.study_registry)
+    """Requested columns and whether the files have them; those that no file has are logged."""
+    registry = workspace(spark, data_dir).tables.study_registry
+    jobs.warn_of_missing_columns(registry)
+    return inputs.input_column_projection(registry)
 
 
 def chromosome_rank(spark, data_dir):
@@ -72,7 +75,9 @@ def lookup_found(spark, data_dir):
 
 
 def lookup_not_found(spark, data_dir):
+    """Ids without a record; a lookup that finds nothing at all is logged as a warning."""
     ws = workspace(spark, data_dir)
+    jobs.warn_if_nothing_found(ws.lines, ws.tables.annotation_records)
     return inputs.lookup_not_found(ws.lines, ws.tables.annotation_records)
 
 
@@ -83,7 +88,11 @@ def current_snapshot(spark, data_dir):
 
 
 def snapshot_validation(spark, data_dir):
-    return snapshot.snapshot_validation(workspace(spark, data_dir).evidence.current)
+    """Checks of every current record, after writing the invalid ones to a quarantine table."""
+    current = workspace(spark, data_dir).evidence.current
+    _, invalid = snapshot.split_valid(current)
+    write_table(invalid, f"{session.new_run_dir(spark, 'snapshot-validation')}/quarantine")
+    return snapshot.snapshot_validation(current)
 
 
 def verdict_changes_between_releases(spark, data_dir):
@@ -227,14 +236,10 @@ def condition_gene_pairs(spark, data_dir):
         F.col("condition").isNotNull() & F.col("gene_symbol").isNotNull()
         & ~F.col("condition").isin("not provided", "not specified")
     )
-    per_variant = rows.groupBy("build", "condition", "gene_symbol", "hgvs_id").agg(
-        F.size(F.collect_set("accession")).alias("n_acc"),
-        F.bool_or(F.col("label") == "Pathogenic").alias("patho"),
-    )
-    return per_variant.groupBy("build", "condition", "gene_symbol").agg(
-        F.count(F.lit(1)).alias("n_variants"),
-        F.sum("n_acc").cast("bigint").alias("n_accessions"),
-        F.count(F.when(F.col("patho"), True)).alias("n_pathogenic"),
+    return rows.groupBy("build", "condition", "gene_symbol").agg(
+        F.count_distinct("hgvs_id").alias("n_variants"),
+        F.count_distinct("accession").alias("n_accessions"),
+        F.count_distinct(F.when(F.col("label") == "Pathogenic", F.col("hgvs_id"))).alias("n_pathogenic"),
     )
 
 
@@ -290,8 +295,8 @@ def annotate_studies(spark, data_dir):
 
 
 def annotate_study(spark, data_dir):
-    """Every study's summary with the pass-through columns it requested."""
-    return jobs.study_annotations(workspace(spark, data_dir))
+    """Every study's summary with the pass-through columns it requested, after writing it with its evidence."""
+    return jobs.write_study_annotations(workspace(spark, data_dir), session.new_run_dir(spark, "annotate-study"))
 
 
 def run_manifest(spark, data_dir):

@@ -26,12 +26,14 @@ def refresh_study_summaries(summary: DataFrame, records: DataFrame, batch: DataF
     touched = batch.select(*VARIANT).distinct()
     evidence = Evidence(records.unionByName(batch).join(touched, on=VARIANT, how="left_semi"), materialize=True)
     before = summary.join(touched, on=VARIANT, how="left_semi")
-    lines = before.select("study_id", "line_no", *VARIANT).distinct()
-    after = annotate.annotate_lines(lines, evidence.per_variant)
+    # Pass-through columns of the lines stay as they are.
+    carried = [c for c in summary.columns if c not in annotate.SUMMARY_COLUMNS]
+    lines = before.select("study_id", "line_no", *VARIANT, *carried).distinct()
+    after = annotate.annotate_lines(lines, evidence.per_variant, carried)
 
     write_table(summary_changes(before, after, lines), f"{out_dir}/changes")
     kept = summary.join(touched, on=VARIANT, how="left_anti")
-    write_partitioned(kept.select(*annotate.SUMMARY_COLUMNS).unionByName(after), f"{out_dir}/summary", ["study_id"],
+    write_partitioned(kept.select(*annotate.SUMMARY_COLUMNS, *carried).unionByName(after), f"{out_dir}/summary", ["study_id"],
                       replace_all=True)
     return spark.read.parquet(f"{out_dir}/changes")
 

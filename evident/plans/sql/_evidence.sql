@@ -246,7 +246,7 @@ vdisp AS (
 ),
 -- Sentence-cased display text ('/ likely' restored to '/ Likely').
 vtext AS (
-    SELECT build, hgvs_id, clinical_significance,
+    SELECT build, hgvs_id, clinical_significance, verdict_display,
            replace(upper(substr(verdict_display, 1, 1)) || lower(substr(verdict_display, 2)), '/ likely', '/ Likely') AS vd
     FROM vdisp
 )

@@ -5,7 +5,8 @@
     SELECT i.study_id, count(DISTINCT e.condition) AS n_cond, count(DISTINCT e.gene_symbol) AS n_gene
     FROM ids i JOIN ev e USING (build, hgvs_id) GROUP BY i.study_id
 ), t AS (
-    SELECT study_id, count(*) AS total, count(*) FILTER (WHERE rep) AS n_rep FROM ids GROUP BY study_id
+    SELECT a.study_id, count(ids.hgvs_id) AS total, count(*) FILTER (WHERE rep) AS n_rep
+    FROM (SELECT DISTINCT study_id FROM annotated) a LEFT JOIN ids USING (study_id) GROUP BY a.study_id
 ), rows AS (
     SELECT study_id, 'Input variants' AS category, 'Total #' AS label, total AS n, 1 AS order_index FROM t
     UNION ALL SELECT study_id, 'Input variants', '# in database', n_rep, 2 FROM t WHERE n_rep > 0

@@ -129,7 +129,7 @@ def test_annotate_study_matches_all_study_rows_and_rejects_unknown(spark):
     ws = Workspace(spark, data_dir)
     study = tables.study_registry.orderBy("study_id").first()["study_id"]
     got = jobs.annotate_study(spark, tables, study).collect()
-    want = jobs.study_annotations(ws).where(F.col("study_id") == study).collect()
+    want = jobs.with_pass_through(ws.annotated_lines, ws.tables.study_registry).where(F.col("study_id") == study).collect()
     assert got and difference(got, want) == ""
     with pytest.raises(ValueError, match="NO_SUCH_STUDY"):
         jobs.annotate_study(spark, tables, "NO_SUCH_STUDY")
