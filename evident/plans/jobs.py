@@ -19,6 +19,7 @@ from evident.functions.labels import UNREPORTED
 from evident.functions.variants import chromosome_rank, invalid_reason
 from evident.operators import annotate, explore, inputs, snapshot
 from evident.operators.annotate import Evidence
+from evident.operators.verdict import verdict_sets
 from evident.plans.workspace import Workspace
 from evident.session import materialize
 from evident.sources.sinks import genome_ordered, read_if_exists, text_columns, write_partitioned, write_table
@@ -432,14 +433,6 @@ def verdict_changes_between_releases(records: DataFrame, current: Evidence | Non
     return out.where(F.col("old_verdicts") != F.col("new_verdicts"))
 
 
-def verdict_sets(verdicts: DataFrame, name: str) -> DataFrame:
-    """Sorted distinct non-null verdicts per variant; none reads NULL."""
-    s = F.array_sort(F.collect_set("clinical_significance"))
-    return verdicts.groupBy(*VARIANT).agg(s.alias("_s")).select(
-        *VARIANT, F.when(F.size("_s") > 0, F.col("_s")).alias(name)
-    )
-
-
 def studies_affected_by_release(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """Studies with lines whose variant changed verdict in the latest release."""
     changed = changes.select(*VARIANT).distinct()

@@ -12,15 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evident.operators import (
+    alleles,
     annotate,
     approx,
+    as_of,
+    cohorts,
+    condition_names,
     explore,
     flatten,
     inputs,
+    nearby,
     ordering,
+    payload_fields,
     report,
     snapshot,
     submission_changes,
+    subtotals,
     summary,
     verdict,
 )
@@ -81,6 +88,16 @@ def lookup_not_found(spark, data_dir):
     return inputs.lookup_not_found(ws.lines, ws.tables.annotation_records)
 
 
+def allele_matched_lookup(spark, data_dir):
+    ws = workspace(spark, data_dir)
+    return alleles.allele_matched_lookup(ws.lines, ws.evidence.current, ws.evidence.verdicts)
+
+
+def nearby_evidence(spark, data_dir):
+    ws = workspace(spark, data_dir)
+    return nearby.nearby_evidence(ws.lines, ws.evidence.current, ws.evidence.verdicts, session.materialize)
+
+
 # -- snapshot ---------------------------------------------------------------------
 
 def current_snapshot(spark, data_dir):
@@ -283,6 +300,20 @@ def approx_distinct_variants_per_study(spark, data_dir):
     return approx.approx_distinct_variants_per_study(workspace(spark, data_dir).lines)
 
 
+def condition_entities(spark, data_dir):
+    return condition_names.condition_entities(workspace(spark, data_dir).evidence.condition_rows, session.materialize)
+
+
+def similar_condition_names(spark, data_dir):
+    return condition_names.similar_condition_names(workspace(spark, data_dir).evidence.rows, session.materialize)
+
+
+def undeclared_payload_fields(spark, data_dir):
+    """Fields in the payloads of the snapshot and of the release that arrived after it."""
+    records = workspace(spark, data_dir).tables.annotation_records
+    return payload_fields.undeclared_payload_fields(records.unionByName(read_table(spark, data_dir, "evidence_updates")))
+
+
 # -- annotation of studies ---------------------------------------------------------------
 
 def annotated_summary(spark, data_dir):
@@ -376,6 +407,31 @@ def verdicts_by_chromosome(spark, data_dir):
     )
 
 
+def evidence_as_of_submission(spark, data_dir):
+    ws = workspace(spark, data_dir)
+    return as_of.evidence_as_of_submission(ws.study_pairs, ws.tables.study_registry, ws.tables.annotation_records, ws.evidence, session.materialize)
+
+
+def summary_subtotals(spark, data_dir):
+    ws = workspace(spark, data_dir)
+    return subtotals.summary_subtotals(ws.lines, ws.evidence.per_variant)
+
+
+def study_intake_report(spark, data_dir):
+    ws = workspace(spark, data_dir)
+    return cohorts.study_intake_report(ws.tables.variant_calls, ws.lines, ws.tables.study_registry, ws.evidence.current)
+
+
+def pooled_associations(spark, data_dir):
+    ws = workspace(spark, data_dir)
+    return cohorts.pooled_associations(ws.lines, ws.evidence.current, ws.evidence.per_variant)
+
+
+def cohort_overlap_sketches(spark, data_dir):
+    """Overlap of all studies, from the sketches that are stored for them."""
+    return cohorts.cohort_overlap(session.materialize(cohorts.study_sketches(workspace(spark, data_dir).lines)))
+
+
 # -- exploration ---------------------------------------------------------------------------
 
 def alias_dimension(spark, data_dir):
