@@ -187,24 +187,30 @@ def annotate_studies(ws: Workspace, out_dir: str, text_copy: bool = False, group
         if pending.isEmpty():
             return read_summary(spark, f"{out_dir}/summary")
     evidence = materialize(annotate.annotated_evidence(ws.evidence, inputs.lookup_found(ws.lines, t.annotation_records)))
-    groups = ws.lines.count() // group_lines + 1
+    groups = min(ws.lines.count() // group_lines + 1, pending.count())
+    group_of = F.pmod(F.xxhash64("study_id"), F.lit(groups)).cast("int")
+
+    def by_group(rows: DataFrame) -> DataFrame:
+        # Stored by group, so that each group reads its own rows only.
+        own = rows.join(pending.select("study_id"), on="study_id", how="left_semi").withColumn("group", group_of)
+        return materialize(own, ("group",)) if groups > 1 else own
+
+    tables = [by_group(rows) for rows in (ws.lines, ws.annotated_lines, ws.study_pairs)] if groups else []
     for group in range(groups):
-        studies = pending.where(F.pmod(F.xxhash64("study_id"), F.lit(groups)) == group)
-        _annotate_group(ws, studies, evidence, out_dir, text_copy)
+        studies = pending.where(group_of == group)
+        if not studies.isEmpty():
+            _annotate_group(ws, studies, *(t.where(F.col("group") == group).drop("group") for t in tables), evidence, out_dir, text_copy)
     return read_summary(spark, f"{out_dir}/summary")
 
 
-def _annotate_group(ws: Workspace, studies: DataFrame, evidence: DataFrame, out_dir: str, text_copy: bool) -> None:
-    """Write the tables of some ``studies`` (registry rows), their manifest rows last."""
-    def of_studies(rows: DataFrame) -> DataFrame:
-        return rows.join(studies.select("study_id"), on="study_id", how="left_semi")
-
-    lines = of_studies(ws.lines)
+def _annotate_group(ws: Workspace, studies: DataFrame, lines: DataFrame, annotated: DataFrame, pairs: DataFrame,
+                    evidence: DataFrame, out_dir: str, text_copy: bool) -> None:
+    """Write the tables of some ``studies`` (registry rows) from their rows, their manifest rows last."""
     write_partitioned(inputs.invalid_call_rows(lines), f"{out_dir}/quarantine", ["study_id"], within=["line_no"])
-    annotated = ws.annotated_lines.join(inputs.requested_columns(studies), on="study_id")
+    annotated = annotated.join(inputs.requested_columns(studies), on="study_id")
     ordered = genome_ordered(annotated.withColumns({c: F.when(F.col(f"want_{c}"), F.col(c)) for c in PASS_THROUGH}))
     write_partitioned(ordered.select(*SUMMARY_COLUMNS, *PASS_THROUGH), f"{out_dir}/summary", ["study_id"], presorted=True)
-    carried = evidence.join(of_studies(ws.study_pairs), on=VARIANT)
+    carried = evidence.join(pairs, on=VARIANT)
     write_partitioned(carried, f"{out_dir}/evidence", ["study_id"], within=VARIANT)
     if text_copy:
         write_summary_text(ordered, f"{out_dir}/summary_text", presorted=True)

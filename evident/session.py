@@ -108,15 +108,16 @@ def layout_partitions(df) -> int:
     return max(1, spark.sparkContext.defaultParallelism, by_size)
 
 
-def materialize(df):
+def materialize(df, partition_by: tuple[str, ...] = ()):
     """``df`` computed once, as a Parquet table in the shared checkpoint folder.
 
     Plans that reuse it start there, also after executors are lost.  They read
-    only the columns and row groups they need, and know the table's size.
+    only the columns and row groups they need, and know the table's size.  Plans
+    that want some values of the columns ``partition_by`` read only their files.
     """
     spark = df.sparkSession
     path = _new_table_path(spark)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
