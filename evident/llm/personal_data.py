@@ -43,8 +43,8 @@ CHECKS = {
 GROUP = r"(?:[(]?[0-9][0-9()-]*+|(?=[A-Z]*[0-9])[A-Z0-9]{2,4}+)(?![^\s]*[A-Za-z0-9@])"
 CANDIDATE = rf"(?<![^\s])(?:[^\s0-9@]*+[0-9][0-9()-]*+(?:\x20(?:[A-Z]{{4}}\x20)?+{GROUP})++|(?=[^\s0-9@]*+[0-9@])[^\s]++)"
 MIN_DIGITS = 5
-# Characters before a candidate in which its pattern, the last two words, is looked for.
-CONTEXT = 60
+# Matches of a text that are worked on together, so that the time stays in proportion to their number.
+BLOCK = 128
 TURNS = 3
 # Different known values that a pattern needs, and the mean score of all values after it.
 MIN_VALUES = 4
@@ -54,6 +54,23 @@ MIN_SCORE = 0.8
 SPAN = "struct<kind:int,start:int,end:int,value:string,pattern:string>"
 
 
+def _blocks(items: str) -> str:
+    """The array ``items`` in pieces of bounded length, at least one."""
+    return f"transform(array({items}), s -> transform(sequence(0, greatest(size(s) - 1, 0) DIV {BLOCK}), i -> slice(s, int(i) * {BLOCK} + 1, {BLOCK})))[0]"
+
+
+def _by_block(items: str, further: str, result: str) -> str:
+    """``result`` for each block ``b`` of ``items``, given ``a0``: how far the text was read before it.
+
+    ``further`` says how far it is read after the block.
+    """
+    before = (
+        f"aggregate(z, struct(0 AS a0, cast(array() AS array<int>) AS all), (t, b) -> struct(transform(array(t.a0), a0 -> {further})[0] AS a0,"
+        " concat(t.all, array(t.a0)) AS all), t -> t.all)"
+    )
+    return f"transform(array({_blocks(items)}), z -> zip_with(z, {before}, (b, a0) -> {result}))[0]"
+
+
 def _matches(pattern: str, needs: str, check: str, kind: int | None = None) -> Column:
     """The spans of the matches of ``pattern`` in the column text that pass ``check``, without marks at their ends.
 
@@ -69,14 +86,16 @@ def _matches(pattern: str, needs: str, check: str, kind: int | None = None) -> C
         r" lower(regexp_extract(x.p, '([^\\s]+\\s+[^\\s]+)\\s*$', 1)) AS pattern)"
     )
     quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
-    pieces = f"transform(split(text, '{quoted}', -1), p -> struct(length(p) AS n, right(p, {CONTEXT}) AS p))"
-    return F.expr(
-        f"CASE WHEN text RLIKE '{needs}' THEN aggregate(zip_with({pieces}, regexp_extract_all(text, '{quoted}', 0), (p, m) -> struct(p.n, p.p, m)),"
-        f" struct(0 AS at, cast(array() AS array<{SPAN}>) AS found),"
+    # Of the text before a match its last two words are kept, whole.
+    pieces = rf"transform(split(text, '{quoted}', -1), p -> struct(length(p) AS n, regexp_extract(p, '(?<![^\\s])[^\\s]++\\s++[^\\s]++\\s*+$', 0) AS p))"
+    zipped = f"zip_with({pieces}, regexp_extract_all(text, '{quoted}', 0), (p, m) -> struct(p.n, p.p, m))"
+    found = (
+        f"aggregate(b, struct(a0 AS at, cast(array() AS array<{SPAN}>) AS found),"
         f" (a, x) -> struct(a.at + x.n + coalesce(length(x.m), 0) AS at,"
-        f" CASE WHEN x.m IS NOT NULL AND {check} THEN concat(a.found, array({span})) ELSE a.found END AS found),"
-        f" a -> a.found) ELSE cast(array() AS array<{SPAN}>) END"
+        f" CASE WHEN x.m IS NOT NULL AND {check} THEN concat(a.found, array({span})) ELSE a.found END AS found), a -> a.found)"
     )
+    further = "aggregate(b, a0, (n, x) -> n + x.n + coalesce(length(x.m), 0))"
+    return F.expr(f"CASE WHEN text RLIKE '{needs}' THEN flatten({_by_block(zipped, further, found)}) ELSE cast(array() AS array<{SPAN}>) END")
 
 
 def base_spans() -> Column:
@@ -122,7 +141,12 @@ def found_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     read = saved(texts.select("doc_id", F.xxhash64("text").alias("digest"), base_spans().alias("base"), _candidates().alias("candidates")))
-    unknown = F.expr("filter(candidates, c -> NOT exists(base, b -> b.start < c.end AND b.end > c.start))")
+    # Blocks of known spans are passed over as a whole where they lie elsewhere.
+    blocks = f"transform({_blocks('base')}, b -> struct(b, array_min(b.start) AS start, array_max(b.end) AS end))"
+    unknown = F.expr(
+        f"transform(array({blocks}), known -> filter(candidates, c -> NOT coalesce(exists(known, k -> k.start < c.end AND k.end > c.start"
+        " AND exists(k.b, b -> b.start < c.end AND b.end > c.start)), false)))[0]"
+    )
     mentions = read.select("doc_id", "digest", F.explode(F.concat("base", unknown)).alias("m")).select("doc_id", "digest", "m.*")
     trusted = trusted_patterns(mentions.select("pattern", "value", "kind"))
     added = (
@@ -167,12 +191,15 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     _, added = found_spans(docs)
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"), base_spans().alias("base"))
     kinds = ", ".join(f"'[{k.upper()}]'" for k in KINDS)
-    masked = F.expr(
-        "CASE WHEN size(spans) > 0 THEN"
-        " aggregate(array_sort(transform(spans, s -> struct(s.start, s.end, s.kind))), struct(0 AS at, '' AS said),"
+    further = "greatest(a0, array_max(b.end))"
+    said = (
+        f"transform(array(substr(text, a0 + 1, {further} - a0)), part -> aggregate(b, struct(a0 AS at, '' AS said),"
         " (a, s) -> CASE WHEN s.start < a.at THEN struct(greatest(a.at, s.end) AS at, a.said AS said)"
-        f" ELSE struct(s.end AS at, concat(a.said, substr(text, a.at + 1, s.start - a.at), array({kinds})[s.kind]) AS said) END,"
-        " a -> concat(a.said, substr(text, a.at + 1))) ELSE text END"
+        f" ELSE struct(s.end AS at, concat(a.said, substr(part, a.at - a0 + 1, s.start - a.at), array({kinds})[s.kind]) AS said) END, a -> a.said))[0]"
+    )
+    ordered = "array_sort(transform(spans, s -> struct(s.start, s.end, s.kind)))"
+    masked = F.expr(
+        f"CASE WHEN size(spans) > 0 THEN concat(array_join({_by_block(ordered, further, said)}, ''), substr(text, array_max(spans.end) + 1)) ELSE text END"
     )
     columns = [masked.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
     return _with_added(rows, added).select(columns)

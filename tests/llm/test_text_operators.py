@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -130,3 +131,24 @@ def test_context_discovers_identifiers_written_in_groups(spark, number):
     masked = {r.doc_id: r.text for r in personal_data.without_personal_data(documents(spark, texts)).collect()}
     assert masked[10] == "so my contact number: [PHONE], bye"
     assert masked[11] == masked[12] == "my contact number: [PHONE] [IP]"
+
+
+def test_many_matches_in_one_text_take_time_in_proportion(spark):
+    # Made-up addresses.
+    def seconds(n):
+        texts = [" ".join(f"write to us user{i}@example.org or 10.0.{i % 256}.7;" for i in range(n))]
+        start = time.time()
+        (masked,) = personal_data.without_personal_data(documents(spark, texts)).collect()
+        assert masked.text == " ".join(["write to us [EMAIL] or [IP];"] * n)
+        return time.time() - start
+
+    seconds(10)
+    assert seconds(20_000) < 3.5 * seconds(10_000) + 5
+
+
+def test_patterns_are_two_whole_words(spark):
+    # Made-up phone numbers behind words that end alike.
+    long = "x" * 80
+    texts = [f"Hello, contact a{long} +1 555 010 0{i:03d} thanks" for i in range(10)] + [f"so contact b{long} 555-010-0999, bye", f"so contact a{long} 555-010-0999, bye"]
+    masked = {r.doc_id: r.text for r in personal_data.without_personal_data(documents(spark, texts)).collect()}
+    assert masked[10] == texts[10] and masked[11] == f"so contact a{long} [PHONE], bye"
