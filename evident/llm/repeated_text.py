@@ -222,14 +222,15 @@ def _matched(suffixes: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(doc_id, digest, spans) of the rows of ``texts`` (doc_id, digest, text) with bytes to remove."""
     with interim(all_stretches(texts)) as every:
-        shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+        # Written first: Spark can split a common anchor only in a join of two tables, not beside an aggregate.
+        shared = written(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
         recurring = written(every.join(shared, "anchor", "left_semi"))
     place = F.struct("doc_id", "digest", "start", "strings")
     contents = written(recurring.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")))
     whole = recurring.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi").select(
         "doc_id", "digest", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end")
     )
-    differing = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("different")).where("different > 1")
+    differing = written(contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("different")).where("different > 1"))
     wanted = (
         contents.join(differing, "anchor")
         .select(
@@ -256,8 +257,8 @@ def without_repeated_text(docs: DataFrame) -> DataFrame:
     character).  Null texts count as empty; shorter texts stay whole.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    # The digest need only tell rows of one doc_id apart; a short one takes less space in the shuffles.
-    texts = docs.select("doc_id", F.hash("text").cast("long").alias("digest"), text.alias("text"))
+    # The digest tells rows of one doc_id, and those without any, apart.
+    texts = docs.select("doc_id", F.xxhash64("text").alias("digest"), text.alias("text"))
     spans = written(repeated_spans(texts)).withColumnsRenamed({"doc_id": "d", "digest": "h"})
     schema = pa.schema([("doc_id", pa.int64()), *((n, pa.int64()) for n in ("n_bytes", "n_removed", "n_spans")), ("kept", pa.binary())])
 

@@ -72,6 +72,17 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, crowded):
     assert [got[i] for i in range(len(texts))] == _without_repeats(texts)
 
 
+def test_rows_without_id_keep_their_own_text(spark):
+    texts = spark.range(200_000).select(F.repeat(F.sha2(F.col("id").cast("string"), 256), 2).alias("start"), F.sha2((-F.col("id")).cast("string"), 512).alias("end"))
+    texts = texts.select(F.lit(None).cast("long").alias("doc_id"), F.concat("start", "end").alias("text")).withColumn("hash", F.hash("text"))
+    alike = texts.join(texts.groupBy("hash").count().where("count > 1"), "hash").select("doc_id", "text").limit(2).collect()
+    assert len(alike) == 2  # different texts of equal 32-bit hashes
+    # A copy of the first within another text takes it away, and leaves the second as it is.
+    docs = spark.createDataFrame([*alike, (1, alike[0].text + "z")], "doc_id long, text string")
+    kept = [bytes(r.kept).decode() for r in repeated_text.without_repeated_text(docs).collect()]
+    assert sorted(kept) == ["", alike[1].text, "z"]
+
+
 def test_benchmark_questions_are_found_with_other_values(spark):
     # Made-up questions.
     question = "If {0} has {1} apples and buys {2} kg of pears from {3} in Paris then how much is it?"
