@@ -121,14 +121,16 @@ class Workspace:
         return explore.with_category(self.all_condition_counts)
 
 
-_WORKSPACES: dict[tuple[str, str], tuple[tuple[int, int], Workspace]] = {}
+_WORKSPACES: dict[tuple[str, str], tuple[tuple, Workspace]] = {}
 
 
-def _contents(spark: SparkSession, folder: str) -> tuple[int, int]:
-    """Bytes and files under ``folder``, which change when its tables do."""
+def _contents(spark: SparkSession, folder: str) -> tuple:
+    """Bytes and files under ``folder`` and the times its tables were written, which change when they do."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path)
-    return found.getLength(), found.getFileCount()
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = system.getContentSummary(path)
+    times = sorted((table.getPath().getName(), table.getModificationTime()) for table in system.listStatus(path))
+    return found.getLength(), found.getFileCount(), *times
 
 
 def workspace(spark: SparkSession, data_dir: str) -> Workspace:

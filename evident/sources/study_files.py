@@ -87,10 +87,10 @@ def _read_format(spark: SparkSession, folder: str, registry: DataFrame, sep: str
     _check_headers(headers, requests)
     lines = (
         spark.read.schema(T.StructType([*cells, T.StructField("study_id", T.StringType())]))
-        .option("pathGlobFilter", FORMATS[sep]).option("sep", sep).option("escape", '"').option("multiLine", True)
+        .option("pathGlobFilter", FORMATS[sep]).option("sep", sep).option("escape", '"').option("multiLine", True).option("header", True)
         .csv(folder).select("study_id", _texts("", cells).alias("texts"))
     )
-    named = lines.join(headers, on="study_id").where(~F.col("texts").eqNullSafe(F.col("names")))
+    named = lines.join(headers, on="study_id")
     chrom, pos, ref, alt = (_value(F.lit(c)) for c in VARIANT_COLUMNS)
     asked = F.array_distinct(F.coalesce("pass_through", F.array().cast("array<string>")))
     numbers = F.array(*[F.lit(c) for c in NUMBER_COLUMNS])
