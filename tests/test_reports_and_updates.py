@@ -124,3 +124,11 @@ def test_study_files_by_their_own_headers(spark, tmp_path):
     _study(tmp_path, "d", "d.csv", "LINE,CHR,POS,REF\n2,1,10,A\n")
     with pytest.raises(ValueError, match="d: ALT"):
         read_study_files(spark, str(tmp_path), registry)
+
+
+def test_a_data_line_that_equals_the_header_stays(spark, tmp_path):
+    # A made-up file that was put together from two, each with its header.
+    _study(tmp_path, "A", "a.txt", "LINE\tCHR\tPOS\tREF\tALT\n2\t1\t5\tA\tG\nLINE\tCHR\tPOS\tREF\tALT\n4\t1\t6\tA\tG\n")
+    registry = spark.createDataFrame([("A", "hg19", None)], "study_id string, build string, pass_through array<string>")
+    rows = read_study_files(spark, str(tmp_path), registry).collect()
+    assert sorted((r.line_no or 0, r.hgvs_id) for r in rows if r.hgvs_id) == [(2, "chr1:g.5A>G"), (4, "chr1:g.6A>G")] and len(rows) == 3
