@@ -6,7 +6,8 @@ hashed, as they are written and as templates, and joined between documents and
 benchmark.  Windows with few words besides placeholders say little and are only
 hashed as they are written.  Where windows meet, the values behind the
 placeholders are compared: a question with other names must replace each name
-by the same one everywhere.
+by the same one everywhere.  Documents and items are first paired by the rarest
+windows of each item, so that a phrase which many of both have costs little.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -40,6 +41,13 @@ UNITS = (
     "cent cents dollar dollars euro euros percent degree degrees"
 ).split()
 UNIT_SET = frozenset(UNITS)
+# Numbers written as words; "second" is a unit.
+NUMBER_WORDS = frozenset(
+    (
+        "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
+        "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen"
+    ).split()
+)
 NUMBER = regex.compile(r"\d+(?:[.,:/]\d+)*")
 NUMBER_WITH_UNIT = regex.compile(rf"(<num>)(?:{'|'.join(UNITS)}|[%°$€£])$|^[$€£](<num>)")
 EDGES = regex.compile(r"^[^\p{L}\p{N}$€£%°]+|[^\p{L}\p{N}$€£%°]+$")
@@ -61,6 +69,8 @@ def template_word(word: str) -> tuple[str, str]:
         return NUMBER_WITH_UNIT.sub(lambda m: f"{m[1] or m[2]}<unit>", numbered.lower()), bare.lower()
     if bare.lower() in UNIT_SET:
         return "<unit>", bare.lower()
+    if NUMBER_WORDS.issuperset(bare.lower().split("-")):
+        return "<num>", bare.lower()
     if bare[:1].isupper() and bare[1:].islower():
         return "<name>", bare
     return bare.lower(), ""
@@ -86,7 +96,7 @@ class Templates(dict):
     def __missing__(self, word: str) -> int:
         number = self[word] = len(self._flags)
         change = flags = 0
-        if word.isalpha() and word.islower() and word not in UNIT_SET:
+        if word.isalpha() and word.islower() and word not in UNIT_SET and word not in NUMBER_WORDS:
             exact = xxh64_intdigest(word)
         else:
             template, value = template_word(word)
@@ -228,6 +238,25 @@ def _filter(windows: DataFrame) -> bytes:
     return bytes(bitmap)
 
 
+def _candidates(found: DataFrame, items: DataFrame, min_share: float) -> DataFrame:
+    """(doc_id, item_id) of all documents that may have ``min_share`` of an item's windows.
+
+    Such a document has at least one of the item's windows even if all but the
+    needed number, less one, are left out.  The most common ones are left out.
+    """
+    common = found.groupBy("length", "window").agg(F.count(F.lit(1)).alias("n"))
+    windows = items.select("item_id", "at", "length", "window").distinct()
+    places = windows.join(common, ["length", "window"], "left").groupBy("item_id", "at").agg(F.sum(F.coalesce("n", F.lit(0))).alias("n"))
+    item = Window.partitionBy("item_id")
+    needed = F.ceil(min_share * F.count(F.lit(1)).over(item) - 1e-9)  # never one more by rounding
+    rare = (
+        places.select("item_id", "at", "n", F.row_number().over(item.orderBy("n", "at")).alias("rank"), (F.count(F.lit(1)).over(item) - needed).alias("spare"))
+        .where((F.col("rank") <= F.col("spare") + 1) & (F.col("n") > 0))
+    )
+    chosen = windows.join(rare.select("item_id", "at"), ["item_id", "at"]).select("item_id", "length", "window").distinct()
+    return found.select("doc_id", "length", "window").join(chosen, ["length", "window"]).select("doc_id", "item_id").distinct()
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, min_share: float = MIN_SHARE) -> DataFrame:
     """Documents that contain benchmark items, word for word or with other values.
 
@@ -241,16 +270,22 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int =
     spark = docs.sparkSession
     texts = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").alias("id"), "text")
     # Items too short for a full window have one window of their own length.
-    items = written(_windows(texts, window_words=window_words))
+    items = written(_windows(texts, window_words=window_words).withColumnRenamed("id", "item_id"))
     lengths = [r.length for r in items.select("length").distinct().collect()]
     if not lengths:
         return spark.createDataFrame([], "doc_id long, item_id long, share double, verbatim boolean")
     wanted = spark.sparkContext.broadcast(_filter(items))
-    found = _windows(docs.select(F.col("doc_id").alias("id"), "text"), lengths, wanted=wanted)
+    found = written(
+        _windows(docs.select(F.col("doc_id").alias("id"), "text"), lengths, wanted=wanted)
+        .join(items.select("length", "window").distinct(), ["length", "window"], "left_semi")
+        .select(F.col("id").alias("doc_id"), "length", "window", F.col("exact").alias("doc_exact"), F.col("at").alias("doc_at"), F.col("names").alias("doc_names"))
+        .distinct()  # copies of one text may share their doc_id
+    )
     same = F.col("exact") == F.col("doc_exact")
     pairs = saved(
-        found.select(F.col("id").alias("doc_id"), "length", "window", F.col("exact").alias("doc_exact"), F.col("at").alias("doc_at"), F.col("names").alias("doc_names"))
-        .join(items.select(F.col("id").alias("item_id"), "length", "window", "exact", "at", "names"), ["length", "window"])
+        written(_candidates(found, items, min_share))
+        .join(items, "item_id")
+        .join(found.withColumnsRenamed({"doc_id": "d", "length": "l", "window": "w"}), F.expr("doc_id <=> d AND length = l AND window = w"))
         # Equal windows also meet with placeholders; once is enough.
         .where(~same | (F.col("window") == F.col("exact")))
         .select("doc_id", "item_id", "at", (F.col("doc_at") - F.col("at")).alias("shift"), same.alias("same"), "names", "doc_names")
@@ -265,7 +300,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int =
         .where("least <> most")
         .groupBy("doc_id", "item_id", "shift").agg(F.collect_set("names").alias("mixed"))
     )
-    sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("at").alias("windows"))
+    sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("windows"))
     return (
         pairs.join(mixed, ["doc_id", "item_id", "shift"], "left")
         .where(F.col("same") | F.col("mixed").isNull() | ~F.expr(f"exists({replaced}, v -> array_contains(mixed, v.names))"))
@@ -278,9 +313,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item, with all their columns."""
-    found = written(benchmark_matches(docs, benchmark).select("doc_id").distinct())
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that contain no benchmark item, with all their columns.
+
+    Each row is judged by its own text, also where rows share a doc_id or have none.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = written(benchmark_matches(texts, benchmark).select(F.col("doc_id").alias("digest")).distinct())
+    return docs.join(found, F.xxhash64(docs["text"]) == found["digest"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

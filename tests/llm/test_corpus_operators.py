@@ -179,3 +179,68 @@ def test_rare_languages_are_learned_from_all_their_rows(spark):
     found = language.predicted_languages(docs, F.col("doc_id") % 4 == 1, fitted_rows=15).where("held_out").collect()
     assert np.mean([r.lang_pred == "cc" for r in found if langs[r.doc_id] == "cc"]) > 0.9
     assert np.mean([r.lang_pred == langs[r.doc_id] for r in found]) > 0.97
+
+
+def test_numbers_written_as_words_can_be_replaced(spark):
+    # Made-up questions.
+    question = "If you pick {0} apples and then {1} pears how much fruit do you have in the end?"
+    texts = [question.format("twenty-five", "Six"), question.format(7, 9), question.format("some", "more")]
+    assert _matches(spark, texts, [question.format("three", "four")]) == {(0, 0): False, (1, 0): False}
+
+
+def test_a_phrase_of_many_questions_and_documents_pairs_none_of_them(spark):
+    phrase = "read the following text with care and then answer the question below"
+
+    def texts(kind):
+        own = F.transform(F.sequence(F.lit(0), F.lit(30)), lambda i: F.translate(F.concat(F.lit(kind), F.col("id"), F.lit("x"), i), "0123456789", "abcdefghij"))
+        return spark.range(1000).select("id", F.concat(F.lit(phrase + " "), F.array_join(own, " ")).alias("text"))
+
+    items = decontamination._windows(texts("q")).withColumnRenamed("id", "item_id")
+    found = decontamination._windows(texts("d")).withColumnRenamed("id", "doc_id")
+    assert found.join(items, ["length", "window"]).count() > 1_000_000
+    assert decontamination._candidates(found, items, decontamination.MIN_SHARE).count() == 0
+    own = items.where("item_id < 3").withColumnRenamed("item_id", "doc_id")
+    assert {tuple(r) for r in decontamination._candidates(own, items, decontamination.MIN_SHARE).collect()} == {(i, i) for i in range(3)}
+
+
+def _share_by_brute_force(text, item, size=8):
+    """The share of the item's windows in ``text``, for texts in lower case without units, and whether all are word for word."""
+
+    def read(words):
+        slots = ["<num>" if w.isdigit() else w for w in words]
+        return {tuple(words)} | ({tuple(slots)} if size - slots.count("<num>") >= decontamination.MIN_LITERAL else set())
+
+    def windows(t):
+        return [t.split()[i : i + size] for i in range(len(t.split()) - size + 1)]
+
+    have = set().union(*map(read, windows(text)))
+    found = [w for w in windows(item) if read(w) & have]
+    return len(found) / len(windows(item)), all(tuple(w) in have and w in windows(text) for w in found)
+
+
+@pytest.mark.parametrize("min_share", [0.1, 0.5, 0.7, 1.0])
+def test_matches_equal_brute_force(spark, min_share):
+    draw = random.Random(11)
+    parts = [" ".join(draw.choice(["red", "blue", "tree", "bird", "sings", "loud", "3", "47"]) for _ in range(draw.randint(6, 14))) for _ in range(9)]
+
+    def text():
+        chosen = " ".join(draw.choices(parts, k=draw.randint(2, 5)))
+        return " ".join(draw.choice("123456") if w.isdigit() and draw.random() < 0.3 else w for w in chosen.split())
+
+    texts, items = [text() for _ in range(60)], [text() for _ in range(40)]
+    want = {(d, i): r for d, t in enumerate(texts) for i, q in enumerate(items) if (r := _share_by_brute_force(t, q))[0] >= min_share}
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = decontamination.benchmark_matches(documents(spark, texts), table, min_share=min_share).collect()
+    assert {(r.doc_id, r.item_id): (r.share, r.verbatim) for r in got} == want and want
+
+
+def test_rows_without_id_are_judged_by_their_own_text(spark):
+    # Made-up question.
+    question = "how many red apples are left on the table when two of them roll off?"
+    docs = spark.createDataFrame([(None, question), (None, "a clean text"), (1, question), (1, "another clean text"), (None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(5, question)], "item_id long, text string")
+    kept = decontamination.without_benchmark(docs, items)
+    assert sorted(map(str, (r.text for r in kept.collect()))) == ["None", "a clean text", "another clean text"]
+    found = decontamination.benchmark_matches(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(None, 5), (1, 5)}
+    assert decontamination.benchmark_matches(docs.where("false"), items).isEmpty()
