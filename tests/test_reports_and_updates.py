@@ -12,10 +12,11 @@ from table_files import data_root
 from evident.operators.annotate import Evidence, annotated_summary
 from evident.operators.report import variant_report
 from evident.operators.submission_changes import review_status_changes
-from evident.plans import queries
+from evident.plans import queries, refresh
 from evident.plans.refresh import refresh_study_summaries
 from evident.plans.workspace import Workspace
-from evident.sources.sinks import write_table
+from evident.session import materialize
+from evident.sources.sinks import write_partitioned
 from evident.sources.study_files import read_study_files
 from evident.sources.tables import ANNOTATION_RECORDS_SCHEMA
 
@@ -80,16 +81,25 @@ def test_chart_tables_give_every_bar_every_category(spark):
     assert len(got) == len(want) and all(r.color_rgb for r in got)
 
 
+def _files(folder):
+    """Names and times of the data files of each study."""
+    return {study.name: {(f.name, f.stat().st_mtime_ns) for f in study.glob("*.parquet")} for study in folder.glob("study_id=*")}
+
+
 def test_refreshed_summaries_equal_new_ones(spark, tmp_path):
     ws = Workspace(spark, str(data_root() / "odd"))
     records, cut = ws.tables.annotation_records, "ingested_at < timestamp'2025-07-01'"
     early, late = records.where(cut), records.where(f"not ({cut})")
-    write_table(annotated_summary(ws.lines, Evidence(early)), f"{tmp_path}/first")
-    before = spark.read.parquet(f"{tmp_path}/first")
-    changes = refresh_study_summaries(before, early, late, f"{tmp_path}/second").collect()
-    after = spark.read.parquet(f"{tmp_path}/second/summary").select(*before.columns)
-    whole = annotated_summary(ws.lines, Evidence(records))
-    assert after.exceptAll(whole).isEmpty() and whole.exceptAll(after).isEmpty()
+    folder = f"{tmp_path}/summary"
+    before = materialize(annotated_summary(ws.lines, Evidence(early)))
+    write_partitioned(before, folder, ["study_id"])
+    changes = refresh_study_summaries(spark, folder, early, late, f"{tmp_path}/first").collect()
+    whole = materialize(annotated_summary(ws.lines, Evidence(records)))
+
+    def written():
+        return spark.read.schema(before.schema).parquet(folder).select(*before.columns)
+
+    assert written().exceptAll(whole).isEmpty() and whole.exceptAll(written()).isEmpty()
 
     def findings(summary):
         found = defaultdict(set)
@@ -99,7 +109,39 @@ def test_refreshed_summaries_equal_new_ones(spark, tmp_path):
 
     old, new = findings(before), findings(whole)
     assert sorted((r.study_id, r.hgvs_id) for r in changes) == sorted(k for k in old if old[k] != new[k])
-    assert refresh_study_summaries(after, records, late, f"{tmp_path}/third").isEmpty()
+    # The batch arrives again: no study is written.
+    files = _files(tmp_path / "summary")
+    assert refresh_study_summaries(spark, folder, records, late, f"{tmp_path}/second").isEmpty()
+    assert _files(tmp_path / "summary") == files
+
+
+def test_refresh_writes_changed_studies_only_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    def record(label):
+        return {"rcv": {"accession": "RCV1", "clinical_significance": label, "conditions": {"name": "A"}}}
+
+    early = _records(spark, ("v1", EARLY, record("Benign")), ("v2", EARLY, record("Benign")))
+    late = _records(spark, ("v1", LATE, record("Pathogenic")))
+    lines = spark.createDataFrame(
+        [("007", 1, "hg19", "v1"), ("007", 2, "hg19", "v2"), ("8", 1, "hg19", "v2"), ("9", 1, "hg19", None)],
+        "study_id string, line_no long, build string, hgvs_id string",
+    ).selectExpr("*", "'rs' dbsnp_id", "'c' consequence", "0.5D p_value", "2D odds_ratio")
+    folder = f"{tmp_path}/summary"
+    write_partitioned(annotated_summary(lines, Evidence(early)), folder, ["study_id"])
+    files = _files(tmp_path / "summary")
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "write_partitioned", stop)
+        with pytest.raises(RuntimeError):
+            refresh_study_summaries(spark, folder, early, late, f"{tmp_path}/run")
+    assert _files(tmp_path / "summary") == files
+    for _ in range(2):  # the second run finds the summaries replaced already
+        log = refresh_study_summaries(spark, folder, early, late, f"{tmp_path}/run").collect()
+        assert [(r.study_id, r.hgvs_id, r.old_verdicts, r.new_verdicts) for r in log] == [("007", "v1", ["Benign"], ["Pathogenic"])]
+        now = _files(tmp_path / "summary")
+        assert {s for s in files if files[s] != now[s]} == {"study_id=007"} and set(now) == set(files)
 
 
 def _study(folder, study, name, text):
