@@ -25,6 +25,8 @@ CONTROL = r"(\\*</?turn>)"
 ESCAPED = regex.compile(r"\\(\\*</?turn>)")
 TURN = regex.compile(r"<turn>(.*)\n")
 TRAINED_ROLE = "assistant"
+# Bytes that are copied at once; each needs 24 bytes of indices.
+COPIED = 1 << 20
 
 FORMATTED = "conv_id long, n_turns long, formatted string, loss_starts array<long>, loss_ends array<long>"
 _SCHEMA = pa.schema([
@@ -46,9 +48,13 @@ def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _scatter(buffer: np.ndarray, data: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> None:
-    """Copy each piece of ``data`` to its place in ``buffer``."""
-    lengths = np.diff(offsets)
-    buffer[np.arange(len(data)) + np.repeat(places - offsets[:-1], lengths)] = data
+    """Copy each piece of ``data`` to its place in ``buffer``, with indices for ``COPIED`` bytes at once."""
+    shifts = places - offsets[:-1]
+    for start in range(0, len(data), COPIED):
+        end = min(start + COPIED, len(data))
+        first, last = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, end)
+        lengths = np.diff(np.clip(offsets[first : last + 1], start, end))
+        buffer[np.arange(start, end) + np.repeat(shifts[first:last], lengths)] = data[start:end]
 
 
 def assembled(turns: pa.Table) -> pa.RecordBatch:

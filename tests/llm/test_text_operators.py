@@ -6,6 +6,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from rows import ODD_TEXTS, documents
 from tokenizers import Tokenizer
@@ -47,6 +48,16 @@ def test_conversations_are_read_back_exactly(spark):
     assert chat.formatted_conversations(turns.where("false")).count() == 0
 
 
+def test_turns_copied_in_small_pieces_give_the_same_texts(monkeypatch):
+    # Made-up turns, empty ones among them.
+    texts = ["", "Good morning", "", "é" * 30, "x", ""]
+    turns = pa.table({"conv_id": pa.array([1, 1, 1, 2, 2, None], pa.int64()), "role": ["user", "assistant"] * 3, "text": texts})
+    at_once = chat.assembled(turns)
+    for size in (1, 7, 64):
+        monkeypatch.setattr(chat, "COPIED", size)
+        assert chat.assembled(turns).equals(at_once)
+
+
 def _counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     places = {}
