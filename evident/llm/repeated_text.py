@@ -10,7 +10,7 @@ that exist; arrays of like size are merged, so that each suffix is merged a
 logarithmic number of times.
 
 Suffixes are ordered by a 64-bit hash of their first 200 bytes, which is all that
-matters for a match.
+matters for a match; a second hash, made independently, has to agree.
 """
 
 from __future__ import annotations
@@ -21,14 +21,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh3_128_digest
 
 from evident.llm.batches import cells, gathered
 from evident.llm.storage import interim, written
 
 LENGTH = 200
 ANCHOR = 32
-FACTOR = np.uint64(0x9E3779B97F4A7C15)
+FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 SHIFT = np.uint64(32)
 PLACE_BITS = np.uint64(31)
 PLACE_MASK = np.uint64((1 << 31) - 1)
@@ -42,24 +42,24 @@ CROWDED = 20_000
 ADDED = 1 << 18
 
 
-def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    mixed = (a ^ (a >> SHIFT)) * FACTOR
+def _mixed(a: np.ndarray, b: np.ndarray, factor: np.uint64) -> np.ndarray:
+    mixed = (a ^ (a >> SHIFT)) * factor
     mixed += b
     return mixed
 
 
-def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+def string_hashes(data: np.ndarray, length: int, factor: np.uint64 = FACTORS[0]) -> np.ndarray:
     """Hashes of all strings of ``length`` bytes, put together from those of half the length."""
     whole, at = None, 0
-    part, size = (data.astype(np.uint64) + np.uint64(1)) * FACTOR, 1
+    part, size = (data.astype(np.uint64) + np.uint64(1)) * factor, 1
     n = len(data) - length + 1
     while size <= length:
         if length & size:
             piece = part[at : at + n]
-            whole = piece if whole is None else _mixed(whole, piece)
+            whole = piece if whole is None else _mixed(whole, piece, factor)
             at += size
         if size * 2 <= length:
-            part = _mixed(part[:-size], part[size:])
+            part = _mixed(part[:-size], part[size:], factor)
         size *= 2
     return whole ^ (whole >> SHIFT)
 
@@ -74,7 +74,7 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:])
 
 
-def stretches(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def stretches(text: bytes) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]]:
     """(anchor, content, start, strings) of each stretch: strings that start one after the other and share an anchor.
 
     The last of equal anchors in a string counts, so that no string comes twice in a stretch.
@@ -87,13 +87,15 @@ def stretches(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray,
         start = np.flatnonzero(np.concatenate([[True], leading[1:] != leading[:-1]]))
         anchors = hashes[(PLACE_MASK - (leading[start] & PLACE_MASK)).astype(np.int64)]
         ends = np.append(start[1:], len(leading))
-        contents = np.array([xxh64_intdigest(part[a : b + LENGTH - 1]) for a, b in zip(start.tolist(), ends.tolist())], np.uint64)
-        yield anchors.view(np.int64), contents.view(np.int64), start + offset, ends - start
+        contents = [xxh3_128_digest(part[a : b + LENGTH - 1]) for a, b in zip(start.tolist(), ends.tolist())]
+        yield anchors.view(np.int64), contents, start + offset, ends - start
 
 
 def all_stretches(texts: DataFrame) -> DataFrame:
     """The stretches of every row of ``texts`` (doc_id, digest, text)."""
-    schema = pa.schema([(n, pa.int64()) for n in ("doc_id", "digest", "anchor", "content")] + [("start", pa.int32()), ("strings", pa.int32())])
+    schema = pa.schema([
+        *((n, pa.int64()) for n in ("doc_id", "digest", "anchor")), ("content", pa.binary()), ("start", pa.int32()), ("strings", pa.int32()),
+    ])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -113,36 +115,46 @@ def all_stretches(texts: DataFrame) -> DataFrame:
         if held:
             yield ready()
 
-    return texts.mapInArrow(cut, "doc_id long, digest long, anchor long, content long, start int, strings int")
+    return texts.mapInArrow(cut, "doc_id long, digest long, anchor long, content binary, start int, strings int")
+
+
+def suffix_hashes(data: np.ndarray) -> np.ndarray:
+    """Both hashes of the suffixes of ``data``, one row each."""
+    return np.stack([string_hashes(data, LENGTH, factor) for factor in FACTORS])
 
 
 class SuffixIndex:
-    """Suffix arrays of growing size that tell which suffixes have been seen twice."""
+    """Suffix arrays of growing size that tell which suffixes have been seen twice.
+
+    A suffix is given by two hashes: the first orders the arrays, and suffixes
+    match if both are equal.
+    """
 
     def __init__(self):
-        self._levels: list[tuple[np.ndarray, np.ndarray]] = []  # hashes in order, and the suffixes' numbers
+        self._levels: list[tuple[np.ndarray, np.ndarray]] = []  # hashes in order of the first, and the suffixes' numbers
         self.twice = np.zeros(0, bool)
 
     def add(self, hashes: np.ndarray) -> None:
         """Number the new suffixes on from the last, and mark them and those that they match."""
-        numbers = len(self.twice) + np.arange(len(hashes))
-        self.twice = np.append(self.twice, np.zeros(len(hashes), bool))
-        order = np.argsort(hashes, kind="stable")
-        hashes, numbers = hashes[order], numbers[order]
-        same = hashes[1:] == hashes[:-1]
+        n = hashes.shape[1]
+        numbers = len(self.twice) + np.arange(n)
+        self.twice = np.append(self.twice, np.zeros(n, bool))
+        order = np.argsort(hashes[0], kind="stable")
+        hashes, numbers = hashes[:, order], numbers[order]
+        same = (hashes[:, 1:] == hashes[:, :-1]).all(axis=0)
         self.twice[numbers[1:][same]] = self.twice[numbers[:-1][same]] = True
         new = np.concatenate([[True], ~same])  # one suffix stands for all equal ones
         for level, known in self._levels:
-            at = np.minimum(np.searchsorted(level, hashes), len(level) - 1)
-            match = level[at] == hashes
+            at = np.minimum(np.searchsorted(level[0], hashes[0]), level.shape[1] - 1)
+            match = (level[:, at] == hashes).all(axis=0)
             self.twice[numbers[match]] = self.twice[known[at[match]]] = True
             new &= ~match
-        self._levels.append((hashes[new], numbers[new]))
-        while len(self._levels) > 1 and len(self._levels[-2][0]) <= 2 * len(self._levels[-1][0]):
-            hashes, numbers = (np.concatenate(pair) for pair in zip(self._levels.pop(), self._levels.pop()))
-            order = np.argsort(hashes, kind="stable")
-            self._levels.append((hashes[order], numbers[order]))
-        self._levels = [level for level in self._levels if len(level[0])]
+        self._levels.append((hashes[:, new], numbers[new]))
+        while len(self._levels) > 1 and len(self._levels[-2][1]) <= 2 * len(self._levels[-1][1]):
+            hashes, numbers = (np.concatenate(pair, axis=-1) for pair in zip(self._levels.pop(), self._levels.pop()))
+            order = np.argsort(hashes[0], kind="stable")
+            self._levels.append((hashes[:, order], numbers[order]))
+        self._levels = [level for level in self._levels if len(level[1])]
 
 
 SUFFIXES = "anchor long, share int, doc_id long, digest long, single boolean, start int, piece binary, places binary, hashes binary"
@@ -168,11 +180,11 @@ def _suffixes(texts: DataFrame) -> DataFrame:
                     if w["shares"] == 1:
                         yield w["anchor"], 0, doc_id, digest, w["single"], start, text[start : start + size], None, None
                         continue
-                    hashes = string_hashes(np.frombuffer(text, np.uint8, size, start), LENGTH)
-                    shares = hashes % np.uint64(w["shares"])
+                    hashes = suffix_hashes(np.frombuffer(text, np.uint8, size, start))
+                    shares = hashes[0] % np.uint64(w["shares"])
                     for share in np.unique(shares):
                         places = np.flatnonzero(shares == share).astype(np.int32)
-                        yield w["anchor"], int(share), doc_id, digest, w["single"], start, None, places.tobytes(), hashes[places].tobytes()
+                        yield w["anchor"], int(share), doc_id, digest, w["single"], start, None, places.tobytes(), hashes[:, places].tobytes()
 
         yield from gathered(rows(), schema)
 
@@ -199,18 +211,18 @@ def _matched(suffixes: DataFrame) -> DataFrame:
             index, owners, waiting, size, last = SuffixIndex(), [], [], 0, None
             for anchor, share, doc_id, digest, single, start, piece, places, hashes in cells(batches):
                 if size >= ADDED or (len(index.twice) >= ADDED and (anchor, share) != last):
-                    index.add(np.concatenate(waiting))
+                    index.add(np.concatenate(waiting, axis=1))
                     waiting, size = [], 0
                     if (anchor, share) != last:  # nothing to come can match what is in the index
                         yield from results(index, owners)
                         index, owners = SuffixIndex(), []
-                new = np.frombuffer(hashes, np.uint64) if piece is None else string_hashes(np.frombuffer(piece, np.uint8), LENGTH)
+                new = np.frombuffer(hashes, np.uint64).reshape(2, -1) if piece is None else suffix_hashes(np.frombuffer(piece, np.uint8))
                 waiting.append(new)
-                size += len(new)
-                owners.append((doc_id, digest, single, start, places, len(new)))
+                size += new.shape[1]
+                owners.append((doc_id, digest, single, start, places, new.shape[1]))
                 last = anchor, share
             if waiting:
-                index.add(np.concatenate(waiting))
+                index.add(np.concatenate(waiting, axis=1))
             yield from results(index, owners)
 
         yield from gathered(rows(), schema)

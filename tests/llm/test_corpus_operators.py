@@ -72,6 +72,16 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, crowded):
     assert [got[i] for i in range(len(texts))] == _without_repeats(texts)
 
 
+def test_suffixes_that_share_only_one_hash_do_not_match():
+    index = repeated_text.SuffixIndex()
+    index.add(np.array([[5, 5, 7], [1, 2, 3]], np.uint64))
+    assert not index.twice.any()
+    index.add(np.array([[7, 7], [4, 3]], np.uint64)[:, :1])
+    assert not index.twice.any()
+    index.add(np.array([[9, 7], [9, 4]], np.uint64))
+    assert index.twice.tolist() == [False, False, False, True, False, True]
+
+
 def test_rows_without_id_keep_their_own_text(spark):
     texts = spark.range(200_000).select(F.repeat(F.sha2(F.col("id").cast("string"), 256), 2).alias("start"), F.sha2((-F.col("id")).cast("string"), 512).alias("end"))
     texts = texts.select(F.lit(None).cast("long").alias("doc_id"), F.concat("start", "end").alias("text")).withColumn("hash", F.hash("text"))
