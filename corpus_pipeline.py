@@ -8,6 +8,8 @@ the columns of ``documents``; the last returns the encoded documents.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from evident.llm.bpe import encode_documents, word_tokenizer_file
@@ -15,7 +17,7 @@ from evident.llm.decontamination import without_benchmark
 from evident.llm.personal_data import without_personal_data
 from evident.llm.quality_rules import passing_documents
 from evident.llm.simhash import without_near_duplicates
-from evident.llm.storage import written
+from evident.llm.storage import in_succession
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +51,6 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages on the table ``documents``; each one's result is written before the next reads it."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES[:-1]:
-        docs = written(stage(spark, docs, sf_dir))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    docs = in_succession(spark.read.parquet(f"{sf_dir}/documents.parquet"), steps[:-1])
+    return steps[-1](docs)

@@ -176,11 +176,10 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 def passing_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with all their columns.
 
-    Texts are measured again rather than shuffled together with their verdicts.
+    Rows are written once with their measures, which the limits and the verdicts then read.
     """
-    measured = with_measures(docs).select("row", "row.lang", "row.source", "counts", "shares")
-    usual = limits(with_measures(docs.select("text", "lang", "source")).select("row.lang", "row.source", "shares"))
-    return _judged(measured, usual).where("kept").select("row.*")
+    measured = written(with_measures(docs).select("row", "row.lang", "row.source", "counts", "shares"))
+    return _judged(measured, limits(measured)).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

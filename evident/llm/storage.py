@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from evident.session import require_checkpoint_dir
 
+# Tables written so far by the step that runs now.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder.
@@ -42,13 +46,38 @@ def interim(df: DataFrame) -> Iterator[DataFrame]:
     try:
         yield table
     finally:
-        spark = df.sparkSession
-        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        _remove(df.sparkSession, path)
+
+
+def in_succession(df: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """``df`` after all ``steps``; each one's result is written before the next reads it.
+
+    Once a result is written, the tables that only it was made from go: the
+    result before it and those that its step kept on the way.
+    """
+    last: list[str] = []
+    for step in steps:
+        made: list[str] = []
+        around = _made.set(made)
+        try:
+            df, _ = _write(step(df))
+        finally:
+            _made.reset(around)
+        for path in last + made[:-1]:
+            _remove(df.sparkSession, path)
+        last = made[-1:]
+    return df
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def _write(df: DataFrame) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = f"{require_checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if (made := _made.get()) is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path), path
