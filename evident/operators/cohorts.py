@@ -12,6 +12,8 @@ from evident.functions.variants import invalid_reason
 VARIANT = ["build", "hgvs_id"]
 # A sketch keeps at most 2 ** SKETCH_SIZE hashes: exact up to there, then within about 1 % of the union.
 SKETCH_SIZE = 14
+# Studies are compared in groups of about this size, each two groups by themselves.
+STUDY_GROUP = 32
 
 
 def study_intake_report(calls: DataFrame, lines: DataFrame, registry: DataFrame, current: DataFrame) -> DataFrame:
@@ -89,13 +91,29 @@ def study_sketches(lines: DataFrame) -> DataFrame:
 
 
 def cohort_overlap(sketches: DataFrame) -> DataFrame:
-    """Estimated common and joint variants of every two studies of one build, from :func:`study_sketches` alone."""
-    a, b = (sketches.select("build", F.col("study_id").alias(f"study_{side}"), F.col("sketch").alias(f"sketch_{side}")) for side in "ab")
+    """Estimated common and joint variants of every two studies of one build, from :func:`study_sketches` alone.
+
+    ``sketches`` should be stored, as it is read twice.  Each two groups of studies meet
+    under a key of their own, so that the pairs are spread over many tasks
+    and a sketch is sent once for each group, not for each study.
+    """
+    groups = sketches.count() // STUDY_GROUP + 1
+    own = F.pmod(F.xxhash64("study_id"), F.lit(groups)).cast("int").alias("own")
+    every = F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("other")
+    cell = [F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")]
+    placed = sketches.select("*", own).select("*", every).select("build", *cell, "own", "study_id", "sketch")
+    a, b = (
+        placed.select("build", "first", "second", *[F.col(c).alias(f"{name}_{side}") for c, name in (("own", "own"), ("study_id", "study"), ("sketch", "sketch"))])
+        for side in "ab"
+    )
 
     def estimate(sketch):
         return F.theta_sketch_estimate(sketch).cast("bigint")
 
-    return a.join(b, on="build").where("study_a < study_b").select(
+    pairs = a.join(b, on=["build", "first", "second"]).where(
+        "study_a < study_b and least(own_a, own_b) = first and greatest(own_a, own_b) = second"
+    )
+    return pairs.select(
         "study_a", "study_b", "build", estimate(F.theta_intersection("sketch_a", "sketch_b")).alias("approx_shared"),
         estimate(F.theta_union("sketch_a", "sketch_b", SKETCH_SIZE)).alias("approx_either"),
     )

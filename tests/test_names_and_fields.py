@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from evident.operators import cohorts
 from evident.operators.components import connected
 from evident.plans import queries
 from evident.plans.workspace import workspace
@@ -102,3 +103,19 @@ def test_cohort_overlaps_are_close_to_exact_counts(spark):
         got = {(r.study_a, r.study_b): (r.approx_shared, r.approx_either) for r in queries.cohort_overlap_sketches(spark, str(folder)).collect()}
         assert got.keys() == want.keys()
         assert all(abs(g - w) <= 0.05 * want[k][1] for k in want for g, w in zip(got[k], want[k]))
+
+
+def test_pairs_of_many_studies_are_complete_and_shared_out(spark):
+    lines = spark.range(300).selectExpr("concat('S', id % 100) as study_id", "if(id < 300, 'hg19', 'hg38') as build", "concat('v', id % 7) as hgvs_id")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "64"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        pairs = cohorts.cohort_overlap(cohorts.study_sketches(lines)).select("study_a", "study_b", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    names = sorted(f"S{n}" for n in range(100))
+    assert sorted((p.study_a, p.study_b) for p in pairs) == [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
+    assert max(Counter(p.task for p in pairs).values()) < len(pairs) / 2
