@@ -76,3 +76,17 @@ def test_layout_partitions_grow_with_the_input(spark):
         assert 9 * one <= ten <= 11 * one
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_variant_layout_follows_the_size_of_decoded_payloads(spark, scratch_dir):
+    # Made-up payloads that, like real ones, repeat the same field names and take little room in files.
+    payload = F.concat(F.lit('{"_id":"'), F.col("id").cast("string"), F.lit('","rcv":"' + "clinical significance " * 40 + '"}'))
+    path = f"{scratch_dir}/compressible-records"
+    spark.range(0, 40_000, 1, 1).select(F.col("id").cast("string").alias("hgvs_id"), F.lit("hg19").alias("build"), payload.alias("payload")).write.parquet(path)
+    records = spark.read.parquet(path)
+    decoded = records.agg(F.sum(F.length("payload"))).first()[0]
+    try:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+        assert decoded / annotate.Evidence(records).partitions < 4 * 2**20
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
