@@ -78,6 +78,15 @@ def test_layout_partitions_grow_with_the_input(spark):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
+def test_payloads_are_not_decoded_again_in_filters(spark):
+    from evident.operators import flatten
+
+    records = spark.createDataFrame([("a", "hg19", "{}")], "hgvs_id string, build string, payload string").repartition(2)
+    plan = _plan(flatten.condition_rows(flatten.submissions(flatten.parse_payloads(records))))
+    assert "from_json" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line], plan
+
+
 def test_variant_layout_follows_the_size_of_decoded_payloads(spark, scratch_dir):
     # Made-up payloads that, like real ones, repeat the same field names and take little room in files.
     payload = F.concat(F.lit('{"_id":"'), F.col("id").cast("string"), F.lit('","rcv":"' + "clinical significance " * 40 + '"}'))
