@@ -14,9 +14,8 @@ from evident.session import materialize
 KEY = ["release_date", "build", "hgvs_id"]
 
 
-def _json_type(value: Column) -> Column:
-    """JSON type of a variant value."""
-    kind = F.schema_of_variant(value)
+def _json_type(kind: Column) -> Column:
+    """JSON type of a variant value, from its schema text."""
     return (
         F.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").when(kind == "STRING", "string")
         .when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null").otherwise("number")
@@ -30,13 +29,17 @@ def undeclared_payload_fields(records: DataFrame) -> DataFrame:
     Payloads that are no JSON object are left out.
     """
     payload = F.try_parse_json("payload")
-    level = records.select(*KEY, payload.alias("value")).where(_json_type(F.col("value")) == "object").withColumn("path", F.lit(None).cast("string"))
+    level = records.select(*KEY, payload.alias("value")).where(F.schema_of_variant("value").startswith("OBJECT")).withColumn("path", F.lit(None).cast("string"))
     found = None
     while not level.isEmpty():  # one round for each level of nesting
         inner = level.lateralJoin(records.sparkSession.tvf.variant_explode(F.col("value").outer()).toDF("pos", "step", "inner"))
         step = F.coalesce("step", F.lit("[]"))
-        values = materialize(inner.select(*KEY, F.concat_ws("/", "path", step).alias("path"), _json_type(F.col("inner")).alias("type"), F.col("inner").alias("value")))
-        fields = values.select(*KEY, "path", "type").distinct()
+        # The schema text is a column of its own, so that it is made once for each value.
+        inner = inner.select(*KEY, F.concat_ws("/", "path", step).alias("path"), F.schema_of_variant("inner").alias("kind"), "inner")
+        kind = F.col("kind")
+        opened = F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.col("inner"))
+        values = materialize(inner.select(*KEY, "path", _json_type(kind).alias("type"), opened.alias("value")))
+        fields = values.select(*KEY, "path", "type")
         found = fields if found is None else found.unionByName(fields)
         level = values.where(F.col("type").isin("object", "array")).select(*KEY, "value", "path")
     if found is None:
