@@ -364,7 +364,8 @@ def shared_variants_across_studies(spark, data_dir):
 
 
 def counts_by_study_label(spark, data_dir):
-    return annotate.counts_by_study_label(workspace(spark, data_dir).annotated)
+    ws = workspace(spark, data_dir)
+    return annotate.counts_by_study_label(ws.annotated_variants, ws.study_pairs)
 
 
 def strongest_hits_with_verdict(spark, data_dir):
@@ -452,27 +453,27 @@ def exploration_table_manifest(spark, data_dir):
 
 def dataset_summary(spark, data_dir):
     ws = workspace(spark, data_dir)
-    return explore.dataset_summary(ws.annotated, ws.evidence, ws.study_pairs)
+    return explore.dataset_summary(ws.lines, ws.evidence, ws.study_pairs)
 
 
 def pathogenic_variants(spark, data_dir):
     ws = workspace(spark, data_dir)
-    return explore.pathogenic_variants(ws.annotated, ws.evidence)
+    return explore.pathogenic_variants(ws.annotated_variants, ws.evidence)
 
 
 def pathogenic_details(spark, data_dir):
     ws = workspace(spark, data_dir)
-    return explore.pathogenic_details(ws.annotated, ws.evidence, pairs=ws.study_pairs)
+    return explore.pathogenic_details(ws.annotated_variants, ws.evidence, pairs=ws.study_pairs)
 
 
 def counts_by_variant_label(spark, data_dir):
     ws = workspace(spark, data_dir)
-    return explore.counts_by_variant_label(ws.annotated, ws.evidence, ws.dimension, ws.study_pairs, ws.variant_display)
+    return explore.counts_by_variant_label(ws.annotated_variants, ws.evidence, ws.dimension, ws.study_pairs, ws.variant_display)
 
 
 def counts_by_rcv_label(spark, data_dir):
     ws = workspace(spark, data_dir)
-    return explore.counts_by_rcv_label(ws.annotated, ws.evidence, ws.dimension, ws.study_pairs)
+    return explore.counts_by_rcv_label(ws.annotated_variants, ws.evidence, ws.dimension, ws.study_pairs)
 
 
 def counts_by_gene(spark, data_dir):
@@ -522,7 +523,7 @@ def top_gene_categories(spark, data_dir):
 
 def label_shares(spark, data_dir):
     ws = workspace(spark, data_dir)
-    counts = explore.counts_by_variant_label(ws.annotated, ws.evidence, ws.dimension, ws.study_pairs, ws.variant_display)
+    counts = explore.counts_by_variant_label(ws.annotated_variants, ws.evidence, ws.dimension, ws.study_pairs, ws.variant_display)
     return explore.label_shares(counts, ws.dimension)
 
 

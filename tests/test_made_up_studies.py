@@ -63,3 +63,11 @@ def test_invalid_payloads_are_quarantined(spark, tmp_path):
     finally:
         spark.conf.set("evident.output.root", root)
     assert [r.hgvs_id for r in spark.read.parquet(str(next((tmp_path / "out").iterdir()) / "quarantine")).collect()] == ["b"]
+
+
+def test_variants_are_counted_without_annotating_every_line(spark, tmp_path):
+    folder = write_folder(spark, tmp_path / "in", [call("S", 2), call("S", 3), call("S", 4, pos=7)], [study("S")],
+                          [record("chr1:g.100A>G", submission("RCV1", "Benign"))])
+    rows = queries.counts_by_study_label(spark, folder).collect()
+    assert {(r.clinical_significance, r.n_variants, r.share) for r in rows} == {("Benign", 1, 0.5), ("UNREPORTED", 1, 0.5)}
+    assert "annotated_lines" not in vars(workspace(spark, folder))
