@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
+from made_up import call, record, study, submission, write_folder
 from table_files import data_root
-from evident.operators import annotate
+from evident.operators import annotate, explore
 from evident.plans.workspace import Workspace
 
 
@@ -99,3 +102,14 @@ def test_variant_layout_follows_the_size_of_decoded_payloads(spark, scratch_dir)
         assert decoded / annotate.Evidence(records).partitions < 4 * 2**20
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def _one_study(spark, tmp_path) -> str:
+    return write_folder(spark, tmp_path / "in", [call("S", 2)], [study("S")], [record("chr1:g.100A>G", submission("RCV1", "Benign"))])
+
+
+def test_variants_of_a_group_are_not_gathered_again_to_count_them(spark, tmp_path):
+    ws = Workspace(spark, _one_study(spark, tmp_path), materialize=True)
+    plan = _plan(explore.group_counts(ws.lines, ws.evidence, ws.dimension, "condition", "condition", ws.study_pairs, ws.variant_display))
+    assert "keys=[study_id#" in plan
+    assert not re.search(r"keys=\[study_id#\d+, build#", plan), plan
