@@ -113,3 +113,10 @@ def test_variants_of_a_group_are_not_gathered_again_to_count_them(spark, tmp_pat
     plan = _plan(explore.group_counts(ws.lines, ws.evidence, ws.dimension, "condition", "condition", ws.study_pairs, ws.variant_display))
     assert "keys=[study_id#" in plan
     assert not re.search(r"keys=\[study_id#\d+, build#", plan), plan
+
+
+def test_submissions_of_a_label_are_counted_once_for_all_studies(spark, tmp_path):
+    ws = Workspace(spark, _one_study(spark, tmp_path), materialize=True)
+    plan = _plan(explore.counts_by_rcv_label(ws.lines, ws.evidence, ws.dimension, ws.study_pairs))
+    assert "collect_set" in plan
+    assert not re.search(r"keys=\[[^]]*study_id#[^]]*\], functions=\[[^]]*collect_set", plan), plan
