@@ -10,6 +10,7 @@ from made_up import call, record, study, submission, write_folder
 from table_files import data_root
 from evident.operators import annotate, explore
 from evident.plans.workspace import Workspace
+from evident.session import layout_partitions
 
 
 def _plan(df) -> str:
@@ -120,3 +121,14 @@ def test_submissions_of_a_label_are_counted_once_for_all_studies(spark, tmp_path
     plan = _plan(explore.counts_by_rcv_label(ws.lines, ws.evidence, ws.dimension, ws.study_pairs))
     assert "collect_set" in plan
     assert not re.search(r"keys=\[[^]]*study_id#[^]]*\], functions=\[[^]]*collect_set", plan), plan
+
+
+def test_tasks_of_the_variant_layout_have_room_for_payloads_and_what_is_decoded(spark, scratch_dir):
+    path = f"{scratch_dir}/records-to-lay-out"
+    spark.range(0, 100_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("payload")).write.parquet(path)
+    records = spark.read.parquet(path)
+    try:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+        assert annotate.Evidence(records).partitions > 1.9 * layout_partitions(records, 12)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
