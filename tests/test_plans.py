@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from made_up import call, record, study, submission, write_folder
 from table_files import data_root
-from evident.operators import annotate, explore
+from evident.operators import annotate, explore, snapshot
 from evident.plans.workspace import Workspace
 from evident.session import layout_partitions
 
@@ -132,3 +132,12 @@ def test_tasks_of_the_variant_layout_have_room_for_payloads_and_what_is_decoded(
         assert annotate.Evidence(records).partitions > 1.9 * layout_partitions(records, 12)
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_release_pairs_shuffle_the_payloads_once(spark):
+    records = spark.range(100).select(
+        F.expr("string(id DIV 2)").alias("hgvs_id"), F.expr("concat('hg', id % 3)").alias("build"),
+        F.expr("date_from_unix_date(int(id))").alias("release_date"), F.timestamp_seconds("id").alias("ingested_at"),
+        F.expr("concat('{', id, '}')").alias("payload"))
+    plan = _plan(snapshot.latest_release_pairs(records)).split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1, plan
