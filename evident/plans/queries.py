@@ -445,10 +445,14 @@ def explore_annotations(spark, data_dir):
 
 
 def exploration_table_manifest(spark, data_dir):
-    """Rows per study of each exploration table, after the tables were written."""
+    """Rows per study of each exploration table, after the tables were written.
+
+    Each table is made once, stored, and read for its files and its count.
+    """
     ws = workspace(spark, data_dir)
-    jobs.explore_annotations(ws, session.new_run_dir(spark, "explore-annotations"))
-    return jobs.exploration_table_manifest(ws)
+    tables = {name: session.materialize(table) for name, table in jobs.exploration_tables(ws).items()}
+    jobs.explore_annotations(ws, session.new_run_dir(spark, "explore-annotations"), tables=tables)
+    return jobs.exploration_table_manifest(ws, tables)
 
 
 def dataset_summary(spark, data_dir):

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import functions as F
 
+from evident.operators import explore
 from evident.plans import jobs, queries
 from evident.plans.workspace import workspace
 from made_up import call, record, study, submission, write_folder
@@ -71,3 +72,12 @@ def test_variants_are_counted_without_annotating_every_line(spark, tmp_path):
     rows = queries.counts_by_study_label(spark, folder).collect()
     assert {(r.clinical_significance, r.n_variants, r.share) for r in rows} == {("Benign", 1, 0.5), ("UNREPORTED", 1, 0.5)}
     assert "annotated_lines" not in vars(workspace(spark, folder))
+
+
+def test_exploration_tables_are_made_once_for_their_files_and_counts(spark, tmp_path, monkeypatch):
+    made, details = [], explore.pathogenic_details
+    monkeypatch.setattr(explore, "pathogenic_details", lambda *args, **more: made.append(1) or details(*args, **more))
+    folder = write_folder(spark, tmp_path / "in", [call("S", 2)], [study("S")], [record("chr1:g.100A>G", submission("RCV1", "Pathogenic"))])
+    rows = {r.table_name: r.n_rows for r in queries.exploration_table_manifest(spark, folder).collect()}
+    assert (rows["pathogenic_details"], rows["condition_counts"], rows["gene_counts"]) == (1, 1, 0)
+    assert len(made) == 1
