@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from made_up import call, record, study, submission, write_folder
 from table_files import data_root
-from evident.operators import annotate, explore, snapshot
+from evident.operators import annotate, explore, snapshot, summary
 from evident.plans.workspace import Workspace
 from evident.session import layout_partitions
+from evident.sources.sinks import write_partitioned
 
 
 def _plan(df) -> str:
@@ -22,7 +23,7 @@ def _plan(df) -> str:
 def test_per_variant_work_does_not_reshuffle_materialized_evidence(spark):
     ws = Workspace(spark, str(data_root() / "odd"), materialize=True)
     ev = ws.evidence
-    from evident.operators import summary, verdict
+    from evident.operators import verdict
 
     for df in (verdict.variant_verdict(ev.rows), summary.flag_conflicting_condition(ev.rows),
                summary.variant_history(ev.rows), ev.label_sets.join(ev.stats, on=["build", "hgvs_id"])):
@@ -141,3 +142,10 @@ def test_release_pairs_shuffle_the_payloads_once(spark):
         F.expr("concat('{', id, '}')").alias("payload"))
     plan = _plan(snapshot.latest_release_pairs(records)).split("Initial Plan")[0]
     assert plan.count("Exchange hashpartitioning") == 1, plan
+
+
+def test_variant_layout_follows_the_number_of_records_whatever_their_files_take(spark, scratch_dir):
+    # Made-up payloads that are all alike, so that their file is far smaller than the records.
+    path = f"{scratch_dir}/records-alike"
+    spark.range(0, 200_000, 1, 1).select(F.lit("{}").alias("payload")).write.parquet(path)
+    assert annotate.Evidence(spark.read.parquet(path)).partitions == 10
