@@ -149,3 +149,9 @@ def test_variant_layout_follows_the_number_of_records_whatever_their_files_take(
     path = f"{scratch_dir}/records-alike"
     spark.range(0, 200_000, 1, 1).select(F.lit("{}").alias("payload")).write.parquet(path)
     assert annotate.Evidence(spark.read.parquet(path)).partitions == 10
+
+
+def test_repeated_conditions_are_found_without_a_join(spark, tmp_path):
+    ws = Workspace(spark, _one_study(spark, tmp_path), materialize=True)
+    plan = _plan(summary.flag_duplicated_condition(ws.evidence.rows))
+    assert "Join" not in plan and "Exchange" not in plan, plan
