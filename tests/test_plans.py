@@ -155,3 +155,15 @@ def test_repeated_conditions_are_found_without_a_join(spark, tmp_path):
     ws = Workspace(spark, _one_study(spark, tmp_path), materialize=True)
     plan = _plan(summary.flag_duplicated_condition(ws.evidence.rows))
     assert "Join" not in plan and "Exchange" not in plan, plan
+
+
+def test_pathogenic_rows_are_not_gathered_by_study_to_drop_copies(spark, tmp_path):
+    ws = Workspace(spark, _one_study(spark, tmp_path), materialize=True)
+    try:
+        # As with tables that are too large to broadcast.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        for table in (explore.pathogenic_variants(ws.annotated_variants, ws.evidence),
+                      explore.pathogenic_details(ws.annotated_variants, ws.evidence, pairs=ws.study_pairs)):
+            assert "hashpartitioning(study_id" not in _plan(table)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
