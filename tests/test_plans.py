@@ -167,3 +167,10 @@ def test_pathogenic_rows_are_not_gathered_by_study_to_drop_copies(spark, tmp_pat
             assert "hashpartitioning(study_id" not in _plan(table)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_files_of_a_partitioned_table_follow_its_partitions_not_the_tasks(spark, tmp_path):
+    rows = spark.range(0, 4_000, 1, 8).select(F.concat(F.lit("S"), F.col("id") % 20).alias("study_id"), F.col("id").alias("line_no"))
+    write_partitioned(rows, f"{tmp_path}/lines", ["study_id"])
+    assert len(list(tmp_path.glob("lines/study_id=*/*.parquet"))) == 20
+    assert spark.read.parquet(f"{tmp_path}/lines").count() == 4_000
