@@ -31,7 +31,8 @@ VARIANT = ["build", "hgvs_id"]
 
 
 def deduplicated_line_stream(spark: SparkSession, source_path: str, registry: DataFrame,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None,
+                             max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of newly arrived lines, each (study_id, line_no) once.
 
     Every key seen stays in the state store, which is exact for any arrival
@@ -41,6 +42,8 @@ def deduplicated_line_stream(spark: SparkSession, source_path: str, registry: Da
     reader = spark.readStream.schema(VARIANT_CALLS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     calls = reader.parquet(source_path)
     inputs.check_required_columns(calls)
     return inputs.with_build_and_id(calls, registry).dropDuplicates(LINE_KEY)
@@ -57,7 +60,8 @@ def start_annotation_stream(spark: SparkSession, source_path: str, registry: Dat
                             evidence: Evidence | Callable[[], Evidence],
                             output_path: str, checkpoint_path: str, available_now: bool = True,
                             max_files_per_trigger: int | None = None,
-                            processing_time: str = "1 minute") -> StreamingQuery:
+                            processing_time: str = "1 minute",
+                            max_bytes_per_trigger: int | None = None) -> StreamingQuery:
     """Start annotating files arriving under ``source_path`` into ``output_path``.
 
     ``evidence`` should be materialized (its per-variant table is read by
@@ -65,9 +69,13 @@ def start_annotation_stream(spark: SparkSession, source_path: str, registry: Dat
     evidence to use, so that new releases reach a running stream.  With
     ``available_now`` the query processes what has arrived and stops; otherwise
     it runs every ``processing_time``.
+
+    A micro-batch takes at most ``max_files_per_trigger`` files or about
+    ``max_bytes_per_trigger`` bytes of them, not both.  Each has a fixed cost for
+    the state of all lines seen, so where many small files arrive, limit the bytes.
     """
     use_disk_backed_state(spark)
-    lines = deduplicated_line_stream(spark, source_path, registry, max_files_per_trigger)
+    lines = deduplicated_line_stream(spark, source_path, registry, max_files_per_trigger, max_bytes_per_trigger)
     latest = evidence if callable(evidence) else lambda: evidence
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -396,3 +396,17 @@ def test_single_study_build_override_changes_the_lookup(spark):
     found = {r.hgvs_id for r in records.collect()}
     # Evidence is looked up in the overriding build only.
     assert all(r.hgvs_id in found for r in overridden if r.status == "reported")
+
+
+def test_small_files_share_a_batch_of_the_stream(spark):
+    registry = spark.createDataFrame([("S1", "t", "hg19", "s1.txt", None, TS(2024, 1, 1))], STUDY_REGISTRY_SCHEMA)
+    run = tempfile.mkdtemp(prefix="run-small-files-")
+    lines = [("S1", n, "1", 100 + n, "A", "G", None, None, None, None, TS(2024, 5, 1)) for n in range(6)]
+    spark.createDataFrame(lines, VARIANT_CALLS_SCHEMA).repartition(6, "line_no").write.parquet(f"{run}/in")
+    evidence = Evidence(_records(spark, []), materialize=True)
+    for limit, batches in ((2**30, 1), (1, None)):
+        start_annotation_stream(spark, f"{run}/in", registry, evidence, f"{run}/out-{limit}", f"{run}/ckpt-{limit}",
+                                max_bytes_per_trigger=limit).awaitTermination()
+        written = list(Path(f"{run}/out-{limit}").glob("batch_id=*"))
+        assert len(written) == batches if batches else len(written) > 1
+        assert read_stream_output(spark, f"{run}/out-{limit}").count() == 6
