@@ -161,7 +161,8 @@ def variant_history(spark, data_dir):
 
 def variant_collapse(spark, data_dir):
     ev = workspace(spark, data_dir).evidence
-    return summary.variant_collapse(ev.rows, ev.condition_rows)
+    conditions = ev.condition_rows
+    return summary.variant_collapse(ev.rows, conditions)
 
 
 def condition_synonyms(spark, data_dir):

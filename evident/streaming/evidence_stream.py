@@ -38,10 +38,11 @@ def reclassified(updates: DataFrame, evidence: Evidence) -> DataFrame:
     keys = updates.select(*VARIANT).distinct()
     before = evidence.current.join(keys, on=VARIANT, how="left_semi")
     after = Evidence(snapshot.merge_snapshot(before, updates), materialize=True)
+    merged = after.current.select(*VARIANT, "release_date")
     old = verdict_sets(evidence.verdicts.join(keys, on=VARIANT, how="left_semi"), "old_verdicts")
     new = verdict_sets(after.verdicts, "new_verdicts")
     unreported = F.array(F.lit(UNREPORTED))
-    return after.current.select(*VARIANT, "release_date").join(old, on=VARIANT, how="left").join(new, on=VARIANT, how="left").select(
+    return merged.join(old, on=VARIANT, how="left").join(new, on=VARIANT, how="left").select(
         *VARIANT, "release_date", F.coalesce("old_verdicts", unreported).alias("old_verdicts"), F.coalesce("new_verdicts", unreported).alias("new_verdicts")
     )
 

@@ -174,3 +174,32 @@ def test_files_of_a_partitioned_table_follow_its_partitions_not_the_tasks(spark,
     write_partitioned(rows, f"{tmp_path}/lines", ["study_id"])
     assert len(list(tmp_path.glob("lines/study_id=*/*.parquet"))) == 20
     assert spark.read.parquet(f"{tmp_path}/lines").count() == 4_000
+
+
+def test_chart_tables_store_neither_lines_nor_payloads(spark, tmp_path):
+    ws = Workspace(spark, _one_study(spark, tmp_path), materialize=True)
+    charts = explore.study_chart_tables(ws.gene_counts, ws.condition_counts, ws.dimension)
+    assert [(r.chart, r.n_variants) for r in charts.collect()] == [("condition", 1)]
+    assert "all_lines" not in vars(ws) and not {"current", "per_variant"} & set(vars(ws.evidence))
+
+
+def test_counts_of_a_group_and_their_total_come_from_one_shuffle(spark, tmp_path):
+    ws = Workspace(spark, _one_study(spark, tmp_path), materialize=True)
+    plan = _plan(explore.group_counts(ws.study_pairs, ws.evidence, ws.dimension, "condition", "condition", ws.study_pairs, ws.variant_display))
+    assert plan.split("Initial Plan")[0].count("Exchange hashpartitioning(study_id") == 1, plan
+
+
+def test_charts_send_only_the_leading_groups_of_a_study(spark):
+    counts = spark.range(3_000).select(
+        F.expr("concat('S', id DIV 1500)").alias("study_id"), F.format_string("G%04d", F.expr("id DIV 3")).alias("gene"), F.format_string("c%d", F.col("id") % 3).alias("category"),
+        (F.col("id") % 3).cast("int").alias("sort_order"), F.lit(1).cast("bigint").alias("n_variants"), F.lit(3).cast("bigint").alias("total"))
+    dimension = spark.createDataFrame([(f"c{i}", f"c{i}", i, "0,0,0") for i in range(3)], "lookup_key string, label string, sort_order int, color_rgb string")
+    try:
+        # As with tables that are too large to broadcast.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        charts = explore.study_chart_tables(counts, counts.withColumnRenamed("gene", "condition"), dimension)
+        plan = _plan(charts)
+        assert "hashpartitioning(study_id#" in plan and not re.search(r"hashpartitioning\(study_id#\d+, (gene|condition)#", plan), plan
+        assert charts.count() == 2 * 2 * 25 * 3
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
